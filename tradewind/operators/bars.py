@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tradewind.functions.numeric import div, r2, roll
 from tradewind.sources.tables import BAR_COLUMNS
 
-BY_QUOTE = Window.partitionBy("quote").orderBy("date")
+def by_quote() -> Window:
+    """Each symbol's bars in date order."""
+    return Window.partitionBy("quote").orderBy("date")
 
 
 def latest_load(daily_bars: DataFrame) -> DataFrame:
@@ -98,9 +100,9 @@ def traded_value(bars: DataFrame) -> DataFrame:
     return bars.select("quote", "date", traded_value_col().alias("value_m"))
 
 
-def change_pct_col(k: int, order: Window = BY_QUOTE) -> Column:
+def change_pct_col(k: int, order: Window | None = None) -> Column:
     """Percent change of the close over ``k`` bars: ``r2((close - lag_k) / lag_k * 100)``."""
-    lagged = F.lag("close", k).over(order)
+    lagged = F.lag("close", k).over(order or by_quote())
     return r2(div(F.col("close") - lagged, lagged) * F.lit(100.0))
 
 
@@ -118,12 +120,12 @@ def volume_indicators(bars: DataFrame) -> DataFrame:
     """2-bar volume average, 20-bar average of those, and the 5-bar volume high."""
     step = bars.select(
         "quote", "date", "volume",
-        roll("avg", "volume", 2, BY_QUOTE).alias("volume_sma_s"),
-        roll("max", "volume", 5, BY_QUOTE).alias("volume_break_h"),
+        roll("avg", "volume", 2, by_quote()).alias("volume_sma_s"),
+        roll("max", "volume", 5, by_quote()).alias("volume_break_h"),
     )
     return step.select(
         "quote", "date", "volume_sma_s",
-        roll("avg", "volume_sma_s", 20, BY_QUOTE).alias("volume_sma_l"),
+        roll("avg", "volume_sma_s", 20, by_quote()).alias("volume_sma_l"),
         "volume_break_h",
     )
 
@@ -169,7 +171,7 @@ def support_resistance(snapshot: DataFrame) -> DataFrame:
 def trend_line(snapshot: DataFrame) -> DataFrame:
     """Straight line from the oldest to the newest close of each quote's snapshot."""
     whole = Window.partitionBy("quote")
-    pos = F.row_number().over(BY_QUOTE) - 1
+    pos = F.row_number().over(by_quote()) - 1
     m = F.count(F.lit(1)).over(whole)
     c_old = F.min_by("close", "date").over(whole)
     c_new = F.max_by("close", "date").over(whole)

@@ -296,18 +296,30 @@ def indicators_long(
     presets: list[Preset],
     partition_cols: tuple[str, ...] = ("quote",),
     keep_extra: tuple[str, ...] = (),
+    per_preset: list[str] = PER_PRESET,
+    shared: list[str] = SHARED,
+    whole_stats: bool = True,
+    stats_window: int | None = None,
+    null_after: int | None = None,
 ) -> DataFrame:
-    """Long indicator frame: one row per preset and bar, all 27 indicators plus
-    ``close_avg``, ``n_bars`` and the preset's settings (``p_*`` columns).
+    """Long indicator frame: one row per preset and bar, the 27 indicators plus
+    ``close_avg``, ``n_bars``, ``prev_volume_break_h`` and the preset's settings
+    (``p_*`` columns). ``per_preset`` and ``shared`` narrow the indicators carried.
 
     Presets are processed in groups of ``PRESET_GROUP`` and unioned.
     """
-    base = [c for c in bars.columns]
+    base = list(bars.columns)
+    stats = ["close_avg", "n_bars"] if (whole_stats or stats_window is not None) else []
     out = None
     for start in range(0, len(presets), PRESET_GROUP):
         group = presets[start:start + PRESET_GROUP]
-        wide = indicator_frame_wide(bars, group, partition_cols)
-        keep = base + [c for c in SHARED if c not in base] + ["close_avg", "n_bars", *keep_extra]
-        part = unpivot_presets(wide, group, keep)
+        wide = indicator_frame_wide(bars, group, partition_cols, whole_stats, stats_window)
+        keep = base + [c for c in shared if c not in base] + stats + ["prev_volume_break_h", *keep_extra]
+        if not (whole_stats or stats_window is not None):
+            per = [c for c in per_preset if c not in ("gl_ratio_avg", "max_drawdown_pct")]
+            keep = [c for c in keep if c != "volume_avg"]
+        else:
+            per = per_preset
+        part = unpivot_presets(wide, group, keep, per, null_after)
         out = part if out is None else out.unionByName(part)
     return out
