@@ -16,43 +16,29 @@ def float_text(x: Column | str) -> Column:
 
     Plain positional notation with at least one digit after the point for
     magnitudes from 1e-4 up to 1e16 (``11.5``, ``13.0``, ``12000000.0``), and
-    ``1e-05`` / ``1e+16`` style outside that range. Null and NaN are written
+    ``1e-05`` / ``1.5e+16`` style outside that range. Null and NaN are written
     ``nan``; infinities ``inf`` / ``-inf``.
     """
     x = col_(x)
-    s = x.cast("string")  # shortest round-trip digits, JVM style (``1.2E7``)
-    pat = r"^(-?)(\d)(?:\.(\d+))?E(-?\d+)$"
-    sign = F.regexp_extract(s, pat, 1)
-    lead = F.regexp_extract(s, pat, 2)
-    frac = F.regexp_extract(s, pat, 3)
-    frac = F.when(frac == F.lit("0"), F.lit("")).otherwise(frac)
-    exp = F.regexp_extract(s, pat, 4).cast("int")
-    digits = F.concat(lead, frac)
-    n_digits = F.length(digits)
-    # positional form for a non-negative exponent: pad the digits with zeros
-    padded = F.concat(digits, F.repeat(F.lit("0"), F.greatest(exp + 1 - n_digits, F.lit(0))))
-    int_part = F.substring(padded, 1, exp + 1)
-    tail = padded.substr(exp + 2, F.lit(1_000_000))
-    frac_part = F.when(F.length(tail) > 0, tail).otherwise(F.lit("0"))
-    positive_exp = F.concat(sign, int_part, F.lit("."), frac_part)
-    negative_exp = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), F.abs(exp) - 1), digits)
-    sci_mantissa = F.when(frac == F.lit(""), lead).otherwise(F.concat(lead, F.lit("."), frac))
-    sci_exp = F.concat(
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
-    )
-    sci = F.concat(sign, sci_mantissa, F.lit("e"), sci_exp)
-    converted = (
-        F.when((exp >= 0) & (exp < 16), positive_exp)
-        .when((exp < 0) & (exp >= -4), negative_exp)
-        .otherwise(sci)
+    # a double cast to decimal keeps its shortest round-trip digits
+    plain = F.regexp_replace(x.try_cast("decimal(38,20)").cast("string"), "0+$", "")
+    plain = F.regexp_replace(plain, r"\.$", ".0")
+    # outside the plain range, rewrite the JVM form (``1.5E16``) in the short exponent style
+    jvm = x.cast("string")
+    mantissa = F.regexp_replace(F.regexp_extract(jvm, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
+    exponent = F.regexp_extract(jvm, r"E(-?[0-9]+)$", 1).cast("int")
+    sci = F.concat(
+        mantissa, F.lit("e"), F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
     )
+    mag = F.abs(x)
     return (
         F.when(x.isNull() | F.isnan(x), F.lit("nan"))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
-        .when(F.instr(s, "E") > 0, converted)
-        .otherwise(s)
+        .when(x == F.lit(0.0), F.lit("0.0"))
+        .when((mag >= F.lit(1e-4)) & (mag < F.lit(1e16)), plain)
+        .otherwise(sci)
     )
 
 
