@@ -52,8 +52,9 @@ def session_filter(ticks: DataFrame, sessions=SESSIONS) -> DataFrame:
 
 def watchlist(log: DataFrame) -> DataFrame:
     """Entry rows of the latest batch, one per (quote, preset): the greatest ``seq``."""
-    batch = latest_batch(dedup_log(log)).where(F.col("signal") == "Entry")
     cols = ["rec_date", "date", "close", *LEVEL_COLUMNS, "seq"]
+    needed = log.select(*KEY, "signal", *cols)
+    batch = latest_batch(dedup_log(needed)).where(F.col("signal") == "Entry")
     best = batch.groupBy(*KEY).agg(F.max_by(F.struct(*cols), "seq").alias("r"))
     return best.select(*KEY, *[F.col(f"r.{c}").alias(c) for c in cols])
 
