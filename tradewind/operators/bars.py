@@ -24,15 +24,13 @@ def by_quote() -> Window:
 def latest_load(daily_bars: DataFrame) -> DataFrame:
     """One row per (quote, date): the row with the greatest ``loaded_at``.
 
-    A hash aggregate with ``max_by`` combines map-side, so repeats and restated
-    rows collapse before the shuffle instead of sorting whole partitions.
+    The store is partitioned by symbol once; choosing the latest load is a
+    window over (quote, date) inside those partitions, so every later window
+    by symbol reuses the same exchange instead of shuffling again.
     """
-    value_cols = [c for c in BAR_COLUMNS if c not in ("quote", "date")] + ["loaded_at"]
-    latest = (
-        daily_bars.groupBy("quote", "date")
-        .agg(F.max_by(F.struct(*value_cols), "loaded_at").alias("r"))
-    )
-    return latest.select("quote", "date", *[F.col(f"r.{c}").alias(c) for c in value_cols])
+    w = Window.partitionBy("quote", "date").orderBy(F.col("loaded_at").desc())
+    ranked = daily_bars.repartition("quote").withColumn("_load_rank", F.row_number().over(w))
+    return ranked.where(F.col("_load_rank") == 1).select(*BAR_COLUMNS, "loaded_at")
 
 
 def clean_bars(daily_bars: DataFrame) -> DataFrame:

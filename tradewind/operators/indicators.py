@@ -16,12 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from tradewind.functions.numeric import (
-    div, exact_mean, frame, r1, r2, r6, roll, roll_exact_mean, scaled,
-)
+from pyspark.sql import DataFrame
 
 # Presets whose columns are built in one pass; more presets are processed in
 # groups of this size and the results unioned, so the width of a row stays bounded.
@@ -86,34 +81,86 @@ def load_presets(presets: DataFrame, max_presets: int = MAX_PRESETS) -> list[Pre
     ]
 
 
-class _Frames:
-    """Builds and de-duplicates window columns for one dependency level."""
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _p(name: str, i: int) -> str:
+    return f"{name}__{i}"
+
+
+def _lit(value) -> str:
+    """A SQL literal for a preset setting."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return f"{value}"
+    if isinstance(value, float):
+        return f"CAST('{value!r}' AS DOUBLE)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _r(expr: str, places: int) -> str:
+    """Half-even rounding of the computed value at ``places`` decimals."""
+    scale = f"{float(10 ** places)!r}D"
+    return f"(rint(({expr}) * {scale}) / {scale})"
+
+
+class _Level:
+    """Window columns of one dependency level, as SQL expressions, de-duplicated by name.
+
+    Expressions are strings so that a level is added with one ``selectExpr``.
+    """
+
+    def __init__(self, partition_cols: tuple[str, ...]):
+        self.part = ", ".join(_q(c) for c in partition_cols)
+        self.cols: dict[str, str] = {}
+
+    def frame(self, n: int) -> str:
+        return f"(PARTITION BY {self.part} ORDER BY `date` ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+    def ordered(self) -> str:
+        return f"(PARTITION BY {self.part} ORDER BY `date`)"
 
-    def __init__(self, order: Window):
-        self.order = order
-        self.cols: dict[str, Column] = {}
+    def whole(self) -> str:
+        return f"(PARTITION BY {self.part})"
 
-    def add(self, name: str, column: Column) -> str:
-        self.cols.setdefault(name, column.alias(name))
+    def add(self, name: str, expr: str) -> str:
+        self.cols.setdefault(name, f"{expr} AS {_q(name)}")
         return name
 
-    def roll(self, fn: str, src: str, n: int) -> str:
-        return self.add(f"_{fn}_{src}_{n}", roll(fn, src, n, self.order))
+    def roll(self, fn: str, src: str, n: int, name: str | None = None) -> str:
+        w = self.frame(n)
+        expr = f"CASE WHEN count({_q(src)}) OVER {w} = {n} THEN {fn}({_q(src)}) OVER {w} END"
+        return self.add(name or f"_{fn}_{src}_{n}", expr)
 
-    def exact(self, src: str, n: int, scale: int, rounded: bool) -> str:
-        tag = "rmean" if rounded else "emean"
-        return self.add(f"_{tag}{scale}_{src}_{n}", roll_exact_mean(src, n, self.order, scale, rounded))
+    def units(self, src: str, n: int, scale: int, name: str | None = None) -> str:
+        """Sum over the last ``n`` rows of ``src`` on a 1/scale grid (null unless all present)."""
+        w = self.frame(n)
+        units = f"CAST(rint({_q(src)} * {float(scale)!r}D) AS BIGINT)"
+        expr = f"CASE WHEN count({_q(src)}) OVER {w} = {n} THEN sum({units}) OVER {w} END"
+        return self.add(name or f"_units{scale}_{src}_{n}", expr)
 
-    def lag(self, src: str, k: int) -> str:
-        return self.add(f"_lag_{src}_{k}", F.lag(src, k).over(self.order))
+    def lag(self, src: str, k: int, name: str | None = None) -> str:
+        return self.add(name or f"_lag_{src}_{k}", f"lag({_q(src)}, {k}) OVER {self.ordered()}")
 
+    def apply(self, df: DataFrame) -> DataFrame:
+        return df.selectExpr("*", *self.cols.values()) if self.cols else df
 
-def _step(df: DataFrame, frames: _Frames) -> DataFrame:
-    return df.select("*", *frames.cols.values()) if frames.cols else df
 
+def _half_even_mean(total: str, n: int, scale: int) -> str:
+    """``total / n`` rounded half to even on the 1/scale grid, for integer ``total``."""
+    t = _q(total)
+    q = f"(({t} - pmod({t}, {n})) div {n})"
+    twice = f"(2 * pmod({t}, {n}))"
+    up = f"({twice} > {n} OR ({twice} = {n} AND pmod({q}, 2) = 1))"
+    return f"(CAST(CASE WHEN {up} THEN {q} + 1 ELSE {q} END AS DOUBLE) / {float(scale)!r}D)"
 
-def _p(name: str, i: int) -> str:
-    return f"{name}__{i}"
+
+def _project(df: DataFrame, exprs: dict[str, str]) -> DataFrame:
+    return df.selectExpr("*", *[f"{e} AS {_q(n)}" for n, e in exprs.items()])
 
 
 def indicator_frame_wide(
@@ -130,15 +177,13 @@ def indicator_frame_wide(
     the whole partition; with ``stats_window = n`` they span the trailing ``n``
     rows instead (the walk-forward view of an ``n``-bar slice).
     """
-    order = Window.partitionBy(*partition_cols).orderBy("date")
-    df = bars.select(
-        "*",
-        r2(F.col("volume") / F.lit(1e6) * F.col("close")).alias("value_m"),
-        (F.lit(100.0) * div(F.col("high") - F.col("low"), F.col("high"))).alias("_range_pct"),
-    )
+    df = _project(bars, {
+        "value_m": _r("`volume` / 1000000.0D * `close`", 2),
+        "_range_pct": "(100.0D * try_divide(`high` - `low`, `high`))",
+    })
 
     # Level 1: windows over stored columns.
-    l1 = _Frames(order)
+    l1 = _Level(partition_cols)
     for k in (1, 5, 20):
         l1.lag("close", k)
     l1.roll("avg", "volume", 2)
@@ -149,104 +194,91 @@ def indicator_frame_wide(
         l1.roll("max", "high", p.breakout_h)
         l1.roll("min", "low", p.breakout_l)
         l1.roll("max", "high", p.breakout_l)
-        l1.exact("close", p.sma_s, 100, rounded=True)
-        l1.exact("close", p.sma_l, 100, rounded=True)
+        l1.units("close", p.sma_s, 100)
+        l1.units("close", p.sma_l, 100)
         l1.roll("max", "_range_pct", p.breakout_l)
-    df = _step(df, l1)
+    df = l1.apply(df)
 
     # Projections on level 1.
-    proj = [
-        r2(div(F.col("close") - F.col(f"_lag_close_{k}"), F.col(f"_lag_close_{k}")) * F.lit(100.0)).alias(name)
-        for k, name in ((1, "chg_d_pct"), (5, "chg_w_pct"), (20, "chg_m_pct"))
-    ]
-    proj += [F.col("_avg_volume_2").alias("volume_sma_s"), F.col("_max_volume_5").alias("volume_break_h")]
+    proj: dict[str, str] = {}
+    for k, name in ((1, "chg_d_pct"), (5, "chg_w_pct"), (20, "chg_m_pct")):
+        lag = _q(f"_lag_close_{k}")
+        proj[name] = _r(f"try_divide(`close` - {lag}, {lag}) * 100.0D", 2)
+    proj["volume_sma_s"] = "`_avg_volume_2`"
+    proj["volume_break_h"] = "`_max_volume_5`"
     for i, p in enumerate(presets):
-        lo, hi = f"_min_low_{p.sto_fast}", f"_max_high_{p.sto_fast}"
-        proj.append(div(F.lit(100.0) * (F.col("close") - F.col(lo)), F.col(hi) - F.col(lo)).alias(_p("_raw", i)))
-        bh, bl = F.col(f"_max_high_{p.breakout_h}"), F.col(f"_min_low_{p.breakout_l}")
-        bm = r2((bl + bh) * F.lit(0.5))
-        proj += [
-            bh.alias(_p("breakout_h", i)), bl.alias(_p("breakout_l", i)), bm.alias(_p("breakout_m", i)),
-            ((bm + bh) * F.lit(0.5)).alias(_p("breakout_mh", i)),
-            ((bl + bm) * F.lit(0.5)).alias(_p("breakout_ml", i)),
-            F.col(f"_rmean100_close_{p.sma_s}").alias(_p("sma_s", i)),
-            F.col(f"_rmean100_close_{p.sma_l}").alias(_p("sma_l", i)),
-        ]
-        g = div(F.col("close"), F.col(f"_min_low_{p.breakout_l}")) - F.lit(1.0)
-        s = F.lit(1.0) - div(F.col("close"), F.col(f"_max_high_{p.breakout_l}"))
-        proj += [g.alias(_p("_g", i)), s.alias(_p("_s", i))]
-        proj.append((F.lit(100.0) * div(bh - F.col("low"), bh)).alias(_p("drawdown_pct", i)))
-        proj.append(r1(F.col(f"_max__range_pct_{p.breakout_l}")).alias(_p("nday_range_pct", i)))
-    df = df.select("*", *proj)
+        lo, hi = _q(f"_min_low_{p.sto_fast}"), _q(f"_max_high_{p.sto_fast}")
+        bh, bl = _q(f"_max_high_{p.breakout_h}"), _q(f"_min_low_{p.breakout_l}")
+        bm = _r(f"({bl} + {bh}) * 0.5D", 2)
+        proj[_p("_raw", i)] = f"try_divide(100.0D * (`close` - {lo}), {hi} - {lo})"
+        proj[_p("breakout_h", i)] = bh
+        proj[_p("breakout_l", i)] = bl
+        proj[_p("breakout_m", i)] = bm
+        proj[_p("breakout_mh", i)] = f"(({bm} + {bh}) * 0.5D)"
+        proj[_p("breakout_ml", i)] = f"(({bl} + {bm}) * 0.5D)"
+        proj[_p("sma_s", i)] = _half_even_mean(f"_units100_close_{p.sma_s}", p.sma_s, 100)
+        proj[_p("sma_l", i)] = _half_even_mean(f"_units100_close_{p.sma_l}", p.sma_l, 100)
+        proj[_p("_g", i)] = f"(try_divide(`close`, {bl}) - 1.0D)"
+        proj[_p("_s", i)] = f"(1.0D - try_divide(`close`, {_q(f'_max_high_{p.breakout_l}')}))"
+        proj[_p("drawdown_pct", i)] = f"(100.0D * try_divide({bh} - `low`, {bh}))"
+        proj[_p("nday_range_pct", i)] = _r(_q(f"_max__range_pct_{p.breakout_l}"), 1)
+    df = _project(df, proj)
 
     # Level 2: windows over level-1 results.
-    l2 = _Frames(order)
-    l2.roll("avg", "volume_sma_s", 20)
-    l2.add("prev_volume_break_h", F.lag("volume_break_h", 1).over(order))
+    l2 = _Level(partition_cols)
+    l2.roll("avg", "volume_sma_s", 20, "volume_sma_l")
+    l2.lag("volume_break_h", 1, "prev_volume_break_h")
     for i, p in enumerate(presets):
-        l2.add(_p("_k", i), roll("avg", _p("_raw", i), p.sto_slow, order))
-        l2.add(_p("_avg_g", i), roll("avg", _p("_g", i), p.breakout_l, order))
-        l2.add(_p("_avg_s", i), roll("avg", _p("_s", i), p.breakout_l, order))
-        l2.add(_p("nday_drawdown_pct", i), r1(roll("max", _p("drawdown_pct", i), min(p.breakout_h, 30), order)))
-        l2.add(_p("atr_pct", i), roll_exact_mean(_p("nday_range_pct", i), p.breakout_h, order, 10, rounded=True))
-    df = _step(df, l2)
-
-    proj = [F.col("_avg_volume_sma_s_20").alias("volume_sma_l")]
-    for i, _ in enumerate(presets):
-        a, b = F.col(_p("_avg_g", i)), F.col(_p("_avg_s", i))
-        ratio = F.when(b == F.lit(0.0), F.when(a != F.lit(0.0), F.lit(0.0))).otherwise(r2(div(a, b)))
-        proj += [
-            ratio.alias(_p("gl_ratio", i)),
-            r6(_p("_g", i)).alias(_p("gain", i)),
-            r6(_p("_s", i)).alias(_p("loss", i)),
-            r2(_p("_k", i)).alias(_p("sto_k", i)),
-        ]
-    df = df.select("*", *proj)
+        l2.roll("avg", _p("_raw", i), p.sto_slow, _p("_k", i))
+        l2.roll("avg", _p("_g", i), p.breakout_l, _p("_avg_g", i))
+        l2.roll("avg", _p("_s", i), p.breakout_l, _p("_avg_s", i))
+        l2.roll("max", _p("drawdown_pct", i), min(p.breakout_h, 30), _p("_ndd", i))
+        l2.units(_p("nday_range_pct", i), p.breakout_h, 10, _p("_atr_units", i))
+    df = l2.apply(df)
+
+    proj = {}
+    for i, p in enumerate(presets):
+        a, b = _q(_p("_avg_g", i)), _q(_p("_avg_s", i))
+        proj[_p("gl_ratio", i)] = (
+            f"CASE WHEN {b} = 0.0D THEN (CASE WHEN {a} <> 0.0D THEN 0.0D END) ELSE {_r(f'try_divide({a}, {b})', 2)} END"
+        )
+        proj[_p("gain", i)] = _r(_q(_p("_g", i)), 6)
+        proj[_p("loss", i)] = _r(_q(_p("_s", i)), 6)
+        proj[_p("sto_k", i)] = _r(_q(_p("_k", i)), 2)
+        proj[_p("nday_drawdown_pct", i)] = _r(_q(_p("_ndd", i)), 1)
+        proj[_p("atr_pct", i)] = _half_even_mean(_p("_atr_units", i), p.breakout_h, 10)
+    df = _project(df, proj)
 
     # Level 3: smoothing of level-2 results.
-    l3 = _Frames(order)
+    l3 = _Level(partition_cols)
     for i, p in enumerate(presets):
-        l3.add(_p("_d", i), roll("avg", _p("_k", i), p.sto_slow, order))
-        l3.add(_p("_gl_units3", i), _units_sum(_p("gl_ratio", i), 3, 100, order))
-    df = _step(df, l3)
+        l3.roll("avg", _p("_k", i), p.sto_slow, _p("_d", i))
+        l3.units(_p("gl_ratio", i), 3, 100, _p("_gl_units3", i))
+    df = l3.apply(df)
 
-    proj = []
+    proj = {}
     for i, _ in enumerate(presets):
-        proj += [
-            r2(_p("_d", i)).alias(_p("sto_d", i)),
-            (F.col(_p("_gl_units3", i)).cast("double") / F.lit(300.0)).alias(_p("gl_ratio_slow", i)),
-        ]
-    df = df.select("*", *proj)
+        proj[_p("sto_d", i)] = _r(_q(_p("_d", i)), 2)
+        # the exact sum of three hundredths over 300: the mean as the nearest double
+        proj[_p("gl_ratio_slow", i)] = f"(CAST({_q(_p('_gl_units3', i))} AS DOUBLE) / 300.0D)"
+    df = _project(df, proj)
 
+    if not (whole_stats or stats_window is not None):
+        return df
     # Series statistics: over the whole partition, or a trailing slice.
-    if stats_window is None:
-        stats_w = Window.partitionBy(*partition_cols)
-    else:
-        stats_w = frame(order, stats_window)
-    cents = scaled("close", 100)
-    stats = [
-        F.avg("volume").over(stats_w).alias("volume_avg"),
-        F.count(F.lit(1)).over(stats_w).cast("int").alias("n_bars"),
-        F.count("close").over(stats_w).alias("_n_close"),
-        F.sum(cents).over(stats_w).alias("_close_units"),
-    ]
+    stats = _Level(partition_cols)
+    w = stats.whole() if stats_window is None else stats.frame(stats_window)
+    stats.add("volume_avg", f"avg(`volume`) OVER {w}")
+    stats.add("n_bars", f"CAST(count(1) OVER {w} AS INT)")
+    stats.add("_n_close", f"count(`close`) OVER {w}")
+    stats.add("_close_units", f"sum(CAST(rint(`close` * 100.0D) AS BIGINT)) OVER {w}")
     for i, _ in enumerate(presets):
-        stats += [
-            F.avg(_p("gl_ratio", i)).over(stats_w).alias(_p("gl_ratio_avg", i)),
-            r2(F.max(_p("drawdown_pct", i)).over(stats_w)).alias(_p("max_drawdown_pct", i)),
-        ]
-    if whole_stats or stats_window is not None:
-        df = df.select("*", *stats)
-        df = df.withColumn(
-            "close_avg",
-            F.when(F.col("_n_close") > 0, exact_mean(F.col("_close_units"), F.col("_n_close"), 100)),
-        )
-    return df
-
-
-def _units_sum(src: str, n: int, scale: int, order: Window) -> Column:
-    w = frame(order, n)
-    return F.when(F.count(src).over(w) == n, F.sum(scaled(src, scale)).over(w))
+        stats.add(_p("gl_ratio_avg", i), f"avg({_q(_p('gl_ratio', i))}) OVER {w}")
+        stats.add(_p("max_drawdown_pct", i), _r(f"max({_q(_p('drawdown_pct', i))}) OVER {w}", 2))
+    df = stats.apply(df)
+    return _project(df, {
+        "close_avg": "CASE WHEN `_n_close` > 0 THEN CAST(`_close_units` AS DOUBLE) / (CAST(`_n_close` AS DOUBLE) * 100.0D) END"
+    })
 
 
 PER_PRESET = [
@@ -276,19 +308,17 @@ def unpivot_presets(
     for i, p in enumerate(presets):
         warm = p.warmup()
         fields = [
-            F.lit(p.preset).alias("preset"),
-            F.lit(p.value).alias("p_value"),
-            F.lit(p.price_min).alias("p_price_min"),
-            F.lit(p.price_max).alias("p_price_max"),
+            ("preset", _lit(p.preset)), ("p_value", _lit(p.value)),
+            ("p_price_min", _lit(p.price_min)), ("p_price_max", _lit(p.price_max)),
         ]
-        fields += [F.lit(getattr(p, n)).cast("int").alias(f"p_{n}") for n in PRESET_LENGTHS]
+        fields += [(f"p_{n}", _lit(getattr(p, n))) for n in PRESET_LENGTHS]
         for name in per_preset:
-            c = F.col(_p(name, i))
             if null_after is not None and warm.get(name, 0) > null_after:
-                c = F.lit(None).cast("double")
-            fields.append(c.alias(name))
-        structs.append(F.struct(*fields))
-    return wide.select(*keep, F.inline(F.array(*structs)))
+                fields.append((name, "CAST(NULL AS DOUBLE)"))
+            else:
+                fields.append((name, _q(_p(name, i))))
+        structs.append("named_struct(" + ", ".join(f"'{n}', {e}" for n, e in fields) + ")")
+    return wide.selectExpr(*[_q(c) for c in keep], f"inline(array({', '.join(structs)}))")
 
 
 def indicators_long(
