@@ -49,10 +49,8 @@ def merge_log(log: DataFrame, new_rows: DataFrame, rec_date, cap: int = 6000) ->
     """
     day = F.lit(rec_date).cast("date")
     kept = log.where(F.col("rec_date") != day)
-    base = kept.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_base"))
-    numbered = new_rows.crossJoin(F.broadcast(base)).withColumn(
-        "seq", (F.col("_base") + F.col("seq")).cast("long")
-    ).drop("_base")
+    base = kept.agg(F.max("seq")).first()[0] or 0
+    numbered = new_rows.withColumn("seq", (F.lit(base) + F.col("seq")).cast("long"))
     merged = kept.unionByName(numbered, allowMissingColumns=True).select(*SIGNAL_LOG_COLUMNS)
     return retain_last(dedup_log(merged), cap, ["seq"])
 
