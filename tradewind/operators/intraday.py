@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.joins import bounded_side
 from tradewind.functions.numeric import div, r2
-from tradewind.functions.scan import DEFAULT_BUCKET, last_before, max_before, with_bucket
+from tradewind.functions.scan import DEFAULT_BUCKET, last_before, max_before, partition_by_bucket
 from tradewind.functions.text import float_text, yes_no
 from tradewind.operators.signal_log import dedup_log, latest_batch
 from tradewind.sources.tables import LEVEL_COLUMNS, TICK_COLUMNS, TICK_LOG_COLUMNS
@@ -47,7 +47,14 @@ def in_session(ts: Column | str = "ts", sessions=SESSIONS) -> Column:
 
 
 def session_filter(ticks: DataFrame, sessions=SESSIONS) -> DataFrame:
-    return dedup_ticks(ticks).where(in_session("ts", sessions)).select(*TICK_COLUMNS)
+    """In-session polls, one per ``seq`` (filtered before the repeats are dropped)."""
+    return dedup_ticks(ticks.where(in_session("ts", sessions))).select(*TICK_COLUMNS)
+
+
+def session_ticks(ticks: DataFrame, sessions=SESSIONS) -> DataFrame:
+    """In-session polls with repeats kept: for steps that drop repeats themselves
+    or are not affected by them (a repeated poll is an identical row)."""
+    return ticks.where(in_session("ts", sessions)).select(*TICK_COLUMNS)
 
 
 def watchlist(log: DataFrame) -> DataFrame:
@@ -102,7 +109,7 @@ def latch_state(tick_log: DataFrame, watch: DataFrame) -> DataFrame:
 
 def _scan_signals(signals: DataFrame, bucket_size: int) -> DataFrame:
     """Marks late ticks and finds each valid signal's predecessor per (quote, preset)."""
-    s = with_bucket(signals, "seq", bucket_size)
+    s = partition_by_bucket(signals, KEY, "seq", bucket_size)
     s = max_before(s, KEY, "seq", "ts", "_prev_max_ts")
     late = F.coalesce(F.col("ts") <= F.col("_prev_max_ts"), F.lit(False))
     s = s.withColumn("late", late)
@@ -222,12 +229,13 @@ def alert_summary(alerts: DataFrame) -> DataFrame:
 
 def validate_ticks(ticks: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Every distinct poll with its flags: repeated, late (an earlier-arrived poll has a
-    later stamp), out of session, no trade, missing low, missing volume or value."""
-    others = [c for c in TICK_COLUMNS if c != "seq"]
-    distinct = ticks.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in others]
-    )
-    scanned = max_before(with_bucket(distinct, "seq", bucket_size), [], "seq", "ts", "_prev_max_ts")
+    later stamp), out of session, no trade, missing low, missing volume or value.
+
+    Polls are partitioned by ranges of ``seq``; copies of a poll meet in one
+    partition, and lateness is a two-level running maximum over the ranges.
+    """
+    distinct = partition_by_bucket(ticks.select(*TICK_COLUMNS), [], "seq", bucket_size)
+    scanned = max_before(distinct, [], "seq", "ts", "_prev_max_ts")
     return scanned.select(
         "seq", "quote", "ts",
         (F.col("_copies") > 1).alias("repeated"),

@@ -23,8 +23,10 @@ def _watch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched in-session polls with their tick signal; repeated polls are kept here
+    and dropped by the steps that need one row per poll."""
     t = Tables(spark, folder)
-    return I.with_signal(I.enrich(I.session_filter(t.quote_ticks), _watch(spark, folder)))
+    return I.with_signal(I.enrich(I.session_ticks(t.quote_ticks), _watch(spark, folder)))
 
 
 def _state(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +48,8 @@ def enrich_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tick_signal(spark: SparkSession, folder: str) -> DataFrame:
-    return _signals(spark, folder).select("seq", "preset", "quote", "ts", "last", "low", "signal")
+    signals = _signals(spark, folder).dropDuplicates(["seq", "preset"])
+    return signals.select("seq", "preset", "quote", "ts", "last", "low", "signal")
 
 
 def latch_state(spark: SparkSession, folder: str) -> DataFrame:
