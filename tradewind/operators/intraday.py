@@ -19,6 +19,7 @@ from tradewind.functions.numeric import div, r2
 from tradewind.functions.scan import DEFAULT_BUCKET, last_before, max_before, partition_by_bucket
 from tradewind.functions.text import float_text, yes_no
 from tradewind.operators.signal_log import dedup_log, latest_batch
+from tradewind.session import cut_lineage
 from tradewind.sources.tables import LEVEL_COLUMNS, TICK_COLUMNS, TICK_LOG_COLUMNS
 
 KEY = ["quote", "preset"]
@@ -109,7 +110,7 @@ def latch_state(tick_log: DataFrame, watch: DataFrame) -> DataFrame:
 
 def _scan_signals(signals: DataFrame, bucket_size: int) -> DataFrame:
     """Marks late ticks and finds each valid signal's predecessor per (quote, preset)."""
-    s = partition_by_bucket(signals, KEY, "seq", bucket_size)
+    s = cut_lineage(partition_by_bucket(signals, KEY, "seq", bucket_size))
     s = max_before(s, KEY, "seq", "ts", "_prev_max_ts")
     late = F.coalesce(F.col("ts") <= F.col("_prev_max_ts"), F.lit(False))
     s = s.withColumn("late", late)
@@ -234,7 +235,7 @@ def validate_ticks(ticks: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataF
     Polls are partitioned by ranges of ``seq``; copies of a poll meet in one
     partition, and lateness is a two-level running maximum over the ranges.
     """
-    distinct = partition_by_bucket(ticks.select(*TICK_COLUMNS), [], "seq", bucket_size)
+    distinct = cut_lineage(partition_by_bucket(ticks.select(*TICK_COLUMNS), [], "seq", bucket_size))
     scanned = max_before(distinct, [], "seq", "ts", "_prev_max_ts")
     return scanned.select(
         "seq", "quote", "ts",

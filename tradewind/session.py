@@ -60,3 +60,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Used where several branches of one plan read the same shuffled data: they
+    then share one written copy (with its partitioning) instead of each
+    recomputing it, and a lost executor does not replay the upstream stages.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
