@@ -8,7 +8,7 @@ An indicator whose warm-up exceeds the slice is null, as it would be in the
 slice. So the whole backtest is one windowed pass per symbol, partitioned by
 symbol and ordered by date.
 
-Returns are computed over integer cents and rounded half to even exactly.
+Returns sum close changes over integer cents and round the percentage half to even.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.functions.numeric import half_even_quotient, scaled
+from tradewind.functions.numeric import div, r2, scaled
 from tradewind.operators.indicators import Preset, indicators_long
 from tradewind.operators.screening import gl_above, gl_below
 from tradewind.sources.tables import BAR_COLUMNS
@@ -85,20 +85,19 @@ def carry_position(signals: DataFrame) -> DataFrame:
 
 
 def returns(carried: DataFrame) -> DataFrame:
-    """Buy-and-hold and strategy returns since day 1, in percent.
+    """Buy-and-hold and strategy returns since day 1, in percent, rounded half to even.
 
     ``strategy_pct`` sums the close changes of days whose own carried signal is
     Entry (same-bar, look-ahead by construction); ``strategy_lag1_pct`` counts a
-    day when the previous day's signal is Entry. Day 1 adds 0. Sums run over
-    integer cents and the ratio is rounded half to even exactly.
+    day when the previous day's signal is Entry. Day 1 adds 0. The changes are
+    summed over integer cents, so the running sums do not depend on order.
     """
     w = Window.partitionBy("preset", "quote").orderBy("day")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cents = scaled("close", 100)
     step = carried.select(
         "*",
-        cents.alias("_c"),
-        F.first(cents).over(running).alias("_c0"),
+        F.first("close").over(running).alias("_c0"),
         (cents - F.lag(cents, 1).over(w)).alias("_chg"),
         F.lag("signal", 1).over(w).alias("_prev_signal"),
     )
@@ -108,18 +107,15 @@ def returns(carried: DataFrame) -> DataFrame:
     step = step.select("*", same.alias("_same"), nxt.alias("_next"))
     return step.select(
         *carried.columns,
-        _pct(F.col("_c") - F.col("_c0"), F.col("_c0")).alias("hold_pct"),
-        _pct(F.col("_same"), F.col("_c0")).alias("strategy_pct"),
-        _pct(F.col("_next"), F.col("_c0")).alias("strategy_lag1_pct"),
+        _pct(F.col("close") - F.col("_c0"), F.col("_c0")).alias("hold_pct"),
+        _pct(F.col("_same") / F.lit(100.0), F.col("_c0")).alias("strategy_pct"),
+        _pct(F.col("_next") / F.lit(100.0), F.col("_c0")).alias("strategy_lag1_pct"),
     )
 
 
-def _pct(num: F.Column, base: F.Column) -> F.Column:
-    """``r2(num / base * 100)`` for integers, half to even; null when base is 0 or null."""
-    scaled_num = num * F.lit(10000)
-    sign = F.when(base < 0, F.lit(-1)).otherwise(F.lit(1))
-    q = half_even_quotient(scaled_num * sign, F.abs(base))
-    return F.when(base != 0, q.cast("double") / F.lit(100.0))
+def _pct(change: F.Column, base: F.Column) -> F.Column:
+    """``r2(change / base * 100)``; null when the base is 0 or null."""
+    return r2(div(change, base) * F.lit(100.0))
 
 
 def strategy_backtest(bars: DataFrame, presets: list[Preset]) -> DataFrame:

@@ -364,3 +364,229 @@ ORACLE_SQL = {
     "subscriber_delete": SUBSCRIBER_DELETE_SQL,
     "select_universe": SELECT_UNIVERSE_SQL,
 }
+
+BAR_VALIDATION_SQL = """
+WITH g AS (
+  SELECT quote, date, loaded_at, count(*) AS copies, any_value(open) AS open, any_value(high) AS high,
+    any_value(low) AS low, any_value(close) AS close, any_value(volume) AS volume
+  FROM daily_bars GROUP BY quote, date, loaded_at
+),
+f AS (
+  SELECT quote, date, loaded_at, copies > 1 AS repeated,
+    loaded_at < max(loaded_at) OVER (PARTITION BY quote, date) AS superseded,
+    (open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL) AS null_price,
+    coalesce(high < low, false) AS inverted,
+    coalesce(open < low OR open > high OR close < low OR close > high, false) AS outside,
+    (volume IS NULL OR coalesce(volume = 0, false)) AS no_volume
+  FROM g
+)
+SELECT *, NOT (superseded OR null_price OR inverted OR outside) AS valid FROM f
+"""
+
+SUPPORT_RESISTANCE_SQL = "WITH" + SNAPSHOT_BARS + """,
+w AS (SELECT *, volume / nullif(max(volume) OVER (PARTITION BY quote), 0) / 8.0 AS weight FROM snap)
+SELECT quote, date, 'resistance' AS kind,
+  CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN greatest(open, close) END AS price_from,
+  high AS price_to, weight FROM w
+UNION ALL
+SELECT quote, date, 'support' AS kind, low AS price_from,
+  CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN least(open, close) END AS price_to, weight FROM w
+"""
+
+TREND_LINE_SQL = "WITH" + SNAPSHOT_BARS + """,
+p AS (SELECT quote, date, close,
+  row_number() OVER (PARTITION BY quote ORDER BY date) - 1 AS i,
+  count(*) OVER (PARTITION BY quote) AS m,
+  first_value(close) OVER (PARTITION BY quote ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS c_old,
+  last_value(close) OVER (PARTITION BY quote ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS c_new
+  FROM snap)
+SELECT quote, date, CASE WHEN m = 1 THEN c_new ELSE c_old + (c_new - c_old) * i / (m - 1) END AS trend FROM p
+"""
+
+CHANNEL_DISTANCE_SQL = SNAPSHOT_INDICATORS + f"""
+SELECT preset, quote, date,
+  {_r('(close - breakout_l) / nullif(close, 0) * 100', 2)} AS dist_low_pct,
+  {_r('(breakout_h - close) / nullif(close, 0) * 100', 2)} AS dist_high_pct
+FROM full_ind WHERE day = 100
+"""
+
+REGIME_FLAGS_SQL = SNAPSHOT_INDICATORS + """
+SELECT preset, quote, date, coalesce(sto_k >= sto_d, false) AS sto_up,
+  coalesce(3 * gl_units >= gl_units3, false) AS gl_up, coalesce(sma_s >= sma_l, false) AS trend_up
+FROM full_ind
+"""
+
+SYMBOL_SUMMARY_SQL = SNAPSHOT_INDICATORS + """,
+agg AS (SELECT preset, quote, min(low) AS low_min, max(high) AS high_max FROM full_ind GROUP BY preset, quote)
+SELECT f.preset, f.quote, upper(pr.name) AS name, pr.market, pr.sector, f.date AS last_date, f.close AS last_close,
+  f.close_avg, a.low_min, a.high_max, f.p_value AS value, f.p_price_min AS price_min, f.p_price_max AS price_max,
+  f.p_sma_s AS sma_s_len, f.p_sma_l AS sma_l_len, f.p_breakout_h AS breakout_h_len, f.p_breakout_l AS breakout_l_len,
+  f.sto_fast AS sto_fast_len, f.sto_slow AS sto_slow_len,
+  f.max_drawdown_pct, f.nday_drawdown_pct, f.nday_range_pct, f.atr_pct
+FROM full_ind f JOIN agg a USING (preset, quote) LEFT JOIN profiles pr ON pr.quote = f.quote
+WHERE f.day = 100
+"""
+
+SECTOR_BREADTH_SQL = f"""
+WITH s AS ({DAILY_SCREEN_SQL})
+SELECT s.preset, p.sector, count(*) FILTER (WHERE signal = 'Entry') AS n_entry,
+  count(*) FILTER (WHERE signal = 'Exit') AS n_exit, count(*) FILTER (WHERE signal IS NULL) AS n_none,
+  count(*) AS n_rows
+FROM s LEFT JOIN profiles p USING (quote) GROUP BY s.preset, p.sector
+"""
+
+RANK_SIGNALS_SQL = f"""
+WITH s AS ({DAILY_SCREEN_SQL})
+SELECT rec_date, preset, quote, signal,
+  row_number() OVER (ORDER BY CASE signal WHEN 'Entry' THEN 0 WHEN 'Exit' THEN 1 ELSE 2 END, preset,
+    value_m DESC NULLS LAST, gl_ratio DESC NULLS LAST, buy_score DESC NULLS LAST, quote) AS seq
+FROM s
+"""
+
+_WATCH = "WITH" + LOG_DEDUP + """,
+batch AS (SELECT * FROM dedup WHERE rec_date = (SELECT max(rec_date) FROM dedup) AND signal = 'Entry'),
+watch AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY quote, preset ORDER BY seq DESC) AS rn FROM batch) WHERE rn = 1)"""
+
+LATCH_STATE_SQL = _WATCH + """,
+last_row AS (SELECT * FROM (SELECT quote, preset, send_buy, send_sell,
+  row_number() OVER (PARTITION BY quote, preset ORDER BY ts DESC, seq DESC) AS rn FROM tick_log) WHERE rn = 1)
+SELECT w.quote, w.preset, coalesce(l.send_buy = 'yes', false) AS send_buy, coalesce(l.send_sell = 'yes', true) AS send_sell
+FROM watch w LEFT JOIN last_row l USING (quote, preset)
+"""
+
+_ENRICHED = _WATCH + """,
+ticks AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM quote_ticks)
+  WHERE rn = 1 AND isodow(ts) BETWEEN 1 AND 5
+  AND (hour(ts) * 60 + minute(ts) BETWEEN 585 AND 765 OR hour(ts) * 60 + minute(ts) BETWEEN 855 AND 1035)),
+enriched AS (
+  SELECT t.seq, t.ts, t.time, t.hour, t.minute, t.quote, t.last, t.change, t.change_pct, t.prior, t.open, t.high,
+    t.low, t.volume, t.value, w.preset, w.breakout_h, w.breakout_l, w.breakout_mh, w.breakout_ml
+  FROM ticks t JOIN watch w USING (quote)),
+signals AS (SELECT *, CASE WHEN last = 0 THEN NULL
+  WHEN breakout_l < last AND last < breakout_ml THEN 'Entry'
+  WHEN last < breakout_l THEN 'Exit'
+  WHEN low < breakout_l AND breakout_l < last THEN 'Entry'
+  WHEN last > breakout_mh THEN 'Entry' END AS signal FROM enriched)"""
+
+ENRICH_TICKS_SQL = _ENRICHED + "\nSELECT * EXCLUDE (signal) FROM signals\n"
+
+TICK_SIGNAL_SQL = _ENRICHED + "\nSELECT seq, preset, quote, ts, last, low, signal FROM signals\n"
+
+MINUTE_SNAPSHOT_SQL = _ENRICHED + """
+SELECT seq, ts, time, hour(ts) AS hour, minute(ts) AS minute, quote, last, change, change_pct, prior, open, high, low,
+  volume, value, CAST(ts AS DATE) AS day, preset, breakout_h, breakout_l, breakout_mh, breakout_ml, signal
+FROM (SELECT *, row_number() OVER (PARTITION BY quote, preset, CAST(ts AS DATE), hour(ts), minute(ts)
+  ORDER BY ts DESC, seq DESC) AS rn FROM signals) WHERE rn = 1
+"""
+
+TICK_PRIOR_CHECK_SQL = "WITH" + DEDUP_BARS + """,
+polls AS (SELECT DISTINCT seq, quote, CAST(ts AS DATE) AS day, prior FROM quote_ticks),
+days AS (SELECT DISTINCT quote, day FROM polls),
+expected AS (
+  SELECT d.quote, d.day, arg_max({'c': b.close}, b.date).c AS expected_close
+  FROM days d JOIN bars b ON b.quote = d.quote AND b.date < d.day GROUP BY d.quote, d.day)
+SELECT p.quote, p.day, any_value(e.expected_close) AS expected_close, count(*) AS n_polls,
+  count(DISTINCT p.prior) AS n_priors,
+  count(*) FILTER (WHERE e.expected_close IS NULL OR p.prior IS DISTINCT FROM e.expected_close) AS mismatches
+FROM polls p JOIN expected e USING (quote, day) GROUP BY p.quote, p.day
+"""
+
+SUBSCRIBER_SIGNALS_SQL = "WITH" + LOG_DEDUP + """,
+batch AS (SELECT * FROM dedup WHERE rec_date = (SELECT max(rec_date) FROM dedup)),
+subs AS (""" + SUBSCRIBER_REFRESH_SQL + """)
+SELECT s.id_name, b.preset, b.rec_date, b.date, b.quote, b.signal, b.seq, b.close, b.volume, b.chg_d_pct,
+  b.chg_w_pct, b.chg_m_pct, b.breakout_l, b.breakout_h, b.nday_drawdown_pct, b.max_drawdown_pct
+FROM subs s JOIN batch b ON b.preset = s.preset WHERE s.active
+"""
+
+SIGNAL_OUTCOMES_SQL = "WITH" + DEDUP_BARS + "," + LOG_DEDUP + """,
+ev AS (SELECT date, quote, preset, rec_date, signal FROM dedup WHERE signal IN ('Entry', 'Exit')),
+pb AS (SELECT quote, date, close, row_number() OVER (PARTITION BY quote ORDER BY date) AS pos FROM bars),
+le AS (SELECT e.date, e.quote, count(b.date) AS n_le FROM (SELECT DISTINCT date, quote FROM ev) e
+  LEFT JOIN bars b ON b.quote = e.quote AND b.date <= e.date GROUP BY e.date, e.quote),
+j AS (SELECT ev.*, b0.close AS base_close, b5.close AS c5, b20.close AS c20 FROM ev
+  JOIN le USING (date, quote)
+  LEFT JOIN bars b0 ON b0.quote = ev.quote AND b0.date = ev.date
+  LEFT JOIN pb b5 ON b5.quote = ev.quote AND b5.pos = le.n_le + 5
+  LEFT JOIN pb b20 ON b20.quote = ev.quote AND b20.pos = le.n_le + 20)
+SELECT date, quote, preset, rec_date, signal, base_close,""" + f"""
+  {_r('(c5 - base_close) / nullif(base_close, 0) * 100', 2)} AS ret_5_pct,
+  {_r('(c20 - base_close) / nullif(base_close, 0) * 100', 2)} AS ret_20_pct
+FROM j
+"""
+
+_WALK = "WITH" + DEDUP_BARS + """,
+placed AS (SELECT *, row_number() OVER (PARTITION BY quote ORDER BY date) - 1 AS pos,
+  count(*) OVER (PARTITION BY quote) AS n,
+  count(close) OVER (PARTITION BY quote ORDER BY date ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS closes
+  FROM bars),
+src AS (""" + CROSS_PRESETS.format(bars="placed") + "\n)" + _indicators("src") + """,
+walk AS (SELECT *,
+  CAST(sum(CAST(round(close * 100) AS BIGINT)) OVER (PARTITION BY preset, quote ORDER BY date
+    ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS DOUBLE) / 10000.0 AS close_avg100
+  FROM ind),
+wf AS (SELECT * FROM walk WHERE pos >= 99 AND pos <= n - 2 AND closes = 100),
+sig AS (SELECT *, CAST(gl_units3 AS DOUBLE) / 300.0 AS gl_ratio_slow,
+  CASE WHEN coalesce(sma_s > sma_l, false) AND coalesce(sto_k > sto_d, false)
+         AND coalesce(3 * gl_units > gl_units3, false) AND coalesce(close > close_avg100, false) THEN 'Entry'
+       WHEN coalesce(sma_s < sma_l, false) AND coalesce(3 * gl_units < gl_units3, false)
+         AND coalesce(value_m >= p_value / 1e6, false) AND coalesce(p_price_min < close, false)
+         AND coalesce(close < p_price_max, false) THEN 'Exit' END AS raw_signal
+  FROM wf)"""
+
+WALK_FORWARD_INDICATORS_SQL = _WALK + """
+SELECT preset, quote, date, close, value_m, sma_s, sma_l, sto_k, sto_d, gl_ratio, gl_ratio_slow,
+  close_avg100 AS close_avg FROM sig
+"""
+
+BACKTEST_SIGNALS_SQL = _WALK + "\nSELECT preset, quote, date, close, raw_signal FROM sig\n"
+
+STRATEGY_BACKTEST_SQL = _WALK + """,
+carried AS (SELECT preset, quote, date, close, raw_signal,
+  CAST(row_number() OVER (PARTITION BY preset, quote ORDER BY date) AS INTEGER) AS day,
+  last_value(raw_signal IGNORE NULLS) OVER (PARTITION BY preset, quote ORDER BY date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS signal,
+  CAST(round(close * 100) AS BIGINT) AS c FROM sig),
+steps AS (SELECT *, first_value(close) OVER (PARTITION BY preset, quote ORDER BY day) AS c0,
+  CASE WHEN day > 1 THEN c - lag(c) OVER (PARTITION BY preset, quote ORDER BY day) ELSE 0 END AS chg,
+  lag(signal) OVER (PARTITION BY preset, quote ORDER BY day) AS prev_signal FROM carried),
+sums AS (SELECT *,
+  sum(CASE WHEN signal = 'Entry' THEN chg ELSE 0 END) OVER (PARTITION BY preset, quote ORDER BY day) AS same,
+  sum(CASE WHEN prev_signal = 'Entry' THEN chg ELSE 0 END) OVER (PARTITION BY preset, quote ORDER BY day) AS nxt
+  FROM steps)
+SELECT preset, quote, date, day, close, raw_signal, signal,""" + f"""
+  {_r('(close - c0) / nullif(c0, 0) * 100', 2)} AS hold_pct,
+  {_r('(same / 100.0) / nullif(c0, 0) * 100', 2)} AS strategy_pct,
+  {_r('(nxt / 100.0) / nullif(c0, 0) * 100', 2)} AS strategy_lag1_pct
+FROM sums
+"""
+
+BACKTEST_SUMMARY_SQL = f"""
+WITH bt AS ({STRATEGY_BACKTEST_SQL})
+SELECT preset, quote, min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS INTEGER) AS n_days,
+  arg_max(close, date) AS last_close, arg_max(hold_pct, date) AS hold_pct,
+  arg_max(strategy_pct, date) AS strategy_pct, arg_max(strategy_lag1_pct, date) AS strategy_lag1_pct
+FROM bt GROUP BY preset, quote
+"""
+
+ORACLE_SQL.update({
+    "bar_validation": BAR_VALIDATION_SQL,
+    "support_resistance": SUPPORT_RESISTANCE_SQL,
+    "trend_line": TREND_LINE_SQL,
+    "channel_distance": CHANNEL_DISTANCE_SQL,
+    "regime_flags": REGIME_FLAGS_SQL,
+    "symbol_summary": SYMBOL_SUMMARY_SQL,
+    "sector_breadth": SECTOR_BREADTH_SQL,
+    "rank_signals": RANK_SIGNALS_SQL,
+    "latch_state": LATCH_STATE_SQL,
+    "enrich_ticks": ENRICH_TICKS_SQL,
+    "tick_signal": TICK_SIGNAL_SQL,
+    "minute_snapshot": MINUTE_SNAPSHOT_SQL,
+    "tick_prior_check": TICK_PRIOR_CHECK_SQL,
+    "subscriber_signals": SUBSCRIBER_SIGNALS_SQL,
+    "signal_outcomes": SIGNAL_OUTCOMES_SQL,
+    "walk_forward_indicators": WALK_FORWARD_INDICATORS_SQL,
+    "backtest_signals": BACKTEST_SIGNALS_SQL,
+    "strategy_backtest": STRATEGY_BACKTEST_SQL,
+    "backtest_summary": BACKTEST_SUMMARY_SQL,
+})

@@ -61,8 +61,7 @@ def signal_outcomes(spark: SparkSession, folder: str, horizons: tuple[int, ...]
     symbol), which gives the position of the k-th later bar; that bar's close
     is then fetched with an equi-join on (quote, position).
     """
-    from tradewind.operators.backtest import _pct
-    from tradewind.functions.numeric import scaled
+    from tradewind.functions.numeric import div, r2
 
     events = SL.dedup_log(_log(spark, folder)).where(F.col("signal").isin("Entry", "Exit")).select(
         "date", "quote", "preset", "rec_date", "signal"
@@ -88,8 +87,8 @@ def signal_outcomes(spark: SparkSession, folder: str, horizons: tuple[int, ...]
             "quote", F.col("pos").alias(f"_p{k}"), F.col("close").alias(f"_c{k}")
         )
         out = out.withColumn(f"_p{k}", F.col("_n_le") - 1 + k).join(later, ["quote", f"_p{k}"], "left")
-        cb, ck = scaled("base_close", 100), scaled(f"_c{k}", 100)
-        cols.append(_pct(ck - cb, cb).alias(f"ret_{k}_pct"))
+        change = div(F.col(f"_c{k}") - F.col("base_close"), F.col("base_close"))
+        cols.append(r2(change * F.lit(100.0)).alias(f"ret_{k}_pct"))
     return out.select("date", "quote", "preset", "rec_date", "signal", "base_close", *cols)
 
 
