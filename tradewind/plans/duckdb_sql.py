@@ -590,3 +590,83 @@ ORACLE_SQL.update({
     "strategy_backtest": STRATEGY_BACKTEST_SQL,
     "backtest_summary": BACKTEST_SUMMARY_SQL,
 })
+
+CARRY_POSITION_SQL = f"""
+WITH bt AS ({STRATEGY_BACKTEST_SQL})
+SELECT preset, quote, date, day, close, raw_signal, signal FROM bt
+"""
+
+HOLD_RETURN_SQL = f"""
+WITH bt AS ({STRATEGY_BACKTEST_SQL})
+SELECT preset, quote, date, hold_pct FROM bt
+"""
+
+STRATEGY_RETURN_SQL = f"""
+WITH bt AS ({STRATEGY_BACKTEST_SQL})
+SELECT preset, quote, date, strategy_pct, strategy_lag1_pct FROM bt
+"""
+
+PRESET_COMPARISON_SQL = f"""
+WITH s AS ({BACKTEST_SUMMARY_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY quote ORDER BY strategy_pct DESC NULLS LAST, preset) AS rn,
+  CAST(count(*) OVER (PARTITION BY quote) AS INTEGER) AS n_presets FROM s)
+SELECT quote, preset AS best_preset, strategy_pct, hold_pct, strategy_pct - hold_pct AS excess_pct, n_presets
+FROM r WHERE rn = 1
+"""
+
+SCREEN_REJECTS_SQL = SNAPSHOT_INDICATORS + """
+SELECT preset, quote, n_bars, 'fewer than 21 bars' AS reason FROM full_ind WHERE day = 100 AND n_bars < 21
+"""
+
+_BATCH_SUBS = "WITH" + LOG_DEDUP + """,
+batch AS (SELECT * FROM dedup WHERE rec_date = (SELECT max(rec_date) FROM dedup)),
+subs AS (""" + SUBSCRIBER_REFRESH_SQL + """),
+active AS (SELECT * FROM subs WHERE active)"""
+
+TOP_PICKS_SQL = _BATCH_SUBS + """,
+ranked AS (SELECT preset, signal, quote, date,
+  row_number() OVER (PARTITION BY preset, signal ORDER BY chg_d_pct ASC NULLS LAST, chg_w_pct ASC NULLS LAST,
+    nday_drawdown_pct ASC NULLS LAST, volume DESC NULLS LAST, quote) AS rk,
+  count(*) OVER (PARTITION BY preset, signal) AS n
+  FROM batch WHERE signal IN ('Entry', 'Exit')),
+k AS (SELECT id_name, preset, coalesce(CAST(round_even(send_limit / 2.0, 0) AS INTEGER), 0) AS k FROM active),
+picked AS (SELECT k.id_name, r.*, k.k FROM k JOIN ranked r USING (preset) WHERE r.rk <= k.k),
+exits AS (SELECT preset, max(n) AS n_exit FROM ranked WHERE signal = 'Exit' GROUP BY preset)
+SELECT id_name,
+  CAST(CASE WHEN signal = 'Exit' THEN rk ELSE least(k, coalesce(n_exit, 0)) + rk END AS INTEGER) AS pick,
+  quote, signal, date
+FROM picked LEFT JOIN exits USING (preset)
+"""
+
+SIGNAL_DIGEST_SQL = _BATCH_SUBS + """,
+lists AS (SELECT preset,
+  coalesce(string_agg(quote, ' ' ORDER BY seq) FILTER (WHERE signal = 'Entry'), '') AS e,
+  coalesce(string_agg(quote, ' ' ORDER BY seq) FILTER (WHERE signal = 'Exit'), '') AS x
+  FROM batch GROUP BY preset)
+SELECT a.id_name, a.preset,
+  strftime((SELECT max(rec_date) FROM signal_log), '%d/%m/%Y') || chr(10) || 'Preset Name "' || a.preset || '" ' || chr(10)
+  || 'Trade Entry △ ' || chr(10) || '   ' || coalesce(l.e, '') || chr(10)
+  || 'Trade Exit ▽ ' || chr(10) || '   ' || coalesce(l.x, '') || chr(10) AS text
+FROM active a LEFT JOIN lists l USING (preset)
+"""
+
+SUBSCRIBER_LAST_SENT_UPDATE_SQL = """
+WITH subs AS (""" + SUBSCRIBER_REFRESH_SQL + """),
+firsts AS (SELECT s.id_name, min(r.sheet_row) AS sheet_row FROM subscribers r JOIN subs s USING (id_name)
+  WHERE s.active GROUP BY s.id_name),
+run AS (SELECT CAST(max(rec_date) AS TIMESTAMP) + INTERVAL 18 HOUR AS ts FROM signal_log)
+SELECT r.id_name, r.description, r.preset, r.recipient, r.active, r.realtime, r.message, r.image, r.send_limit,
+  CASE WHEN f.sheet_row IS NOT NULL THEN (SELECT ts FROM run) ELSE r.last_sent END AS last_sent, r.sheet_row
+FROM subscribers r LEFT JOIN firsts f USING (sheet_row)
+"""
+
+ORACLE_SQL.update({
+    "carry_position": CARRY_POSITION_SQL,
+    "hold_return": HOLD_RETURN_SQL,
+    "strategy_return": STRATEGY_RETURN_SQL,
+    "preset_comparison": PRESET_COMPARISON_SQL,
+    "screen_rejects": SCREEN_REJECTS_SQL,
+    "top_picks": TOP_PICKS_SQL,
+    "signal_digest": SIGNAL_DIGEST_SQL,
+    "subscriber_last_sent_update": SUBSCRIBER_LAST_SENT_UPDATE_SQL,
+})
