@@ -315,3 +315,37 @@ def daily_change_quantiles_approx(spark: SparkSession, folder: str, accuracy: in
     return ch.groupBy("date").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "date", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90")
     )
+
+
+# --- persisted job steps ------------------------------------------------------------
+
+def run_bar_validation(spark: SparkSession, folder: str, clean_store: str, quarantine: str) -> None:
+    """Writes valid bars (the latest load of each bar) to the clean store and every
+    other stored row, with its flags, to the quarantine table."""
+    checked = B.validate_bars(Tables(spark, folder).daily_bars)
+    checked.where(F.col("valid")).select(*BAR_COLUMNS, "loaded_at").write.mode("overwrite").parquet(clean_store)
+    checked.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine)
+
+
+def run_daily_screen(spark: SparkSession, folder: str, out_dir: str, rec_date=None) -> dict[str, str]:
+    """Writes one run's screen (partitioned by run date) and its short-history rejects."""
+    import os
+
+    day = _as_of(spark, folder, rec_date)
+    ind = S.snapshot_indicators(_bars(spark, folder), _presets(spark, folder), day)
+    screen_path, rejects_path = os.path.join(out_dir, "screen"), os.path.join(out_dir, "screen_rejects")
+    S.screen_rows(ind, F.lit(day).cast("date")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("rec_date").parquet(screen_path)
+    S.short_history(ind).withColumn("rec_date", F.lit(day).cast("date")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("rec_date").parquet(rejects_path)
+    return {"screen": screen_path, "screen_rejects": rejects_path}
+
+
+def run_screen_backfill(spark: SparkSession, folder: str, out: str, n_dates: int = 25) -> str:
+    """Writes the backfilled screens partitioned by run date (rerun dates are replaced)."""
+    screen_backfill(spark, folder, n_dates).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("rec_date").parquet(out)
+    return out

@@ -108,3 +108,20 @@ def routed_messages(spark: SparkSession, folder: str) -> DataFrame:
     return takers.join(alerts, "preset").select(
         "id_name", "recipient", "quote", "preset", "seq", "ts", "side", "price", "stop", "text"
     )
+
+
+def run_tick_validation(spark: SparkSession, folder: str, quarantine: str) -> None:
+    """Writes every poll with at least one flag to the quarantine table."""
+    flags = ["repeated", "late", "out_of_session", "no_trade", "missing_low", "missing_volume"]
+    checked = tick_validation(spark, folder)
+    any_flag = F.lit(False)
+    for f in flags:
+        any_flag = any_flag | F.col(f)
+    checked.where(any_flag).write.mode("overwrite").parquet(quarantine)
+
+
+def run_tick_log_merge(spark: SparkSession, folder: str, log_base: str, cap: int = TICK_LOG_CAP) -> str:
+    """Writes the merged tick log as a new version under ``log_base``."""
+    from tradewind.sources.sinks import write_version
+
+    return write_version(tick_log_merge(spark, folder, cap), log_base)

@@ -161,3 +161,47 @@ def subscriber_report(spark: SparkSession, folder: str) -> DataFrame:
     digests = DG.signal_digest(log, subs)
     picks = DG.top_picks(DG.batch_signals(log), subs)
     return DG.outbox(digests, picks, subs)
+
+
+# --- persisted job steps ------------------------------------------------------------
+
+def _current_log(spark: SparkSession, folder: str, log_base: str) -> DataFrame:
+    from tradewind.sources.sinks import latest_version
+
+    path = latest_version(spark, log_base)
+    return spark.read.parquet(path).select(*SIGNAL_LOG_COLUMNS) if path else _log(spark, folder)
+
+
+def run_signal_log_publish(spark: SparkSession, folder: str, log_base: str, rec_date=None, cap: int = LOG_CAP) -> str:
+    """Merges one run into the newest log version under ``log_base`` (or the stored
+    log when there is none yet) and writes the result as a new version.
+
+    A rerun for the same run date drops that date's rows first, so it writes the
+    same log again.
+    """
+    from tradewind.sources.sinks import write_version
+
+    day = daily._as_of(spark, folder, rec_date)
+    ranked = S.rank_signals(daily.daily_screen(spark, folder, day))
+    merged = SL.merge_log(_current_log(spark, folder, log_base), ranked, day, cap)
+    return write_version(merged, log_base)
+
+
+def run_subscriber_report(
+    spark: SparkSession, folder: str, outbox_base: str, sheet_base: str, run_ts=None
+) -> dict[str, str]:
+    """Writes the run's outbox and stamps ``last_sent`` on the subscriber sheet.
+
+    The outbox of a run goes to its own ``run=<timestamp>`` folder with overwrite,
+    so rerunning the same run replaces its rows (one per id_name and seq)
+    instead of adding a second copy. The stamped sheet is written as a new version.
+    """
+    import os
+
+    from tradewind.sources.sinks import write_version
+
+    ts = run_ts if run_ts is not None else default_run_ts(spark, folder)
+    run_dir = os.path.join(outbox_base, f"run={ts:%Y%m%dT%H%M%S}")
+    subscriber_report(spark, folder).write.mode("overwrite").parquet(run_dir)
+    sheet = write_version(subscriber_last_sent_update(spark, folder, ts), sheet_base)
+    return {"outbox": run_dir, "subscribers": sheet}
