@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import backtest as BT
 from tradewind.operators.bars import clean_bars
-from tradewind.operators.indicators import load_presets
 from tradewind.sources.tables import Tables
 
 
 def _inputs(spark: SparkSession, folder: str):
-    t = Tables(spark, folder)
-    return clean_bars(t.daily_bars), load_presets(t.presets)
+    from tradewind.plans.daily import _presets
+
+    return clean_bars(Tables(spark, folder).daily_bars), _presets(spark, folder)
 
 
 def walk_forward_indicators(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,21 +14,37 @@ from pyspark.sql import functions as F
 from tradewind.operators import bars as B
 from tradewind.operators import screening as S
 from tradewind.operators.indicators import indicators_long, load_presets
-from tradewind.sources.tables import BAR_COLUMNS, INDICATOR_COLUMNS, Tables
+from tradewind.sources.tables import BAR_COLUMNS, INDICATOR_COLUMNS, Tables, table_stamp
 
 
 def _bars(spark: SparkSession, folder: str) -> DataFrame:
     return B.clean_bars(Tables(spark, folder).daily_bars)
 
 
+# Small values derived from stored tables, reused until the table is rewritten.
+_DERIVED: dict[tuple, object] = {}
+
+
+def _derived(spark: SparkSession, folder: str, table: str, what: str, compute):
+    key = (what, table_stamp(spark, folder, table))
+    if key not in _DERIVED:
+        _DERIVED[key] = compute()
+    return _DERIVED[key]
+
+
 def _presets(spark: SparkSession, folder: str):
-    return load_presets(Tables(spark, folder).presets)
+    """The preset list (a small configuration dimension)."""
+    return _derived(spark, folder, "presets", "presets", lambda: load_presets(Tables(spark, folder).presets))
 
 
 def _as_of(spark: SparkSession, folder: str, as_of) -> dt.date:
+    """The run date: the given one, or the newest stored bar date."""
     if as_of is not None:
         return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    return S.greatest_date(Tables(spark, folder).daily_bars.select("date"))
+    return _derived(
+        spark, folder, "daily_bars", "newest_date",
+        lambda: S.greatest_date(Tables(spark, folder).daily_bars.select("date")),
+    )
 
 
 # --- bar store -----------------------------------------------------------------
