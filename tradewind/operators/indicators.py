@@ -265,16 +265,28 @@ def indicator_frame_wide(
 
     if not (whole_stats or stats_window is not None):
         return df
-    # Series statistics: over the whole partition, or a trailing slice.
+    # Series statistics: over the whole partition, or over the trailing
+    # ``stats_window`` rows seen as a snapshot of their own. In such a snapshot
+    # the ratio and the drawdown exist only after their warm-up, so their
+    # statistics span the rows after it (null when the warm-up fills the window).
     stats = _Level(partition_cols)
     w = stats.whole() if stats_window is None else stats.frame(stats_window)
     stats.add("volume_avg", f"avg(`volume`) OVER {w}")
     stats.add("n_bars", f"CAST(count(1) OVER {w} AS INT)")
     stats.add("_n_close", f"count(`close`) OVER {w}")
     stats.add("_close_units", f"sum(CAST(rint(`close` * 100.0D) AS BIGINT)) OVER {w}")
-    for i, _ in enumerate(presets):
-        stats.add(_p("gl_ratio_avg", i), f"avg({_q(_p('gl_ratio', i))}) OVER {w}")
-        stats.add(_p("max_drawdown_pct", i), _r(f"max({_q(_p('drawdown_pct', i))}) OVER {w}", 2))
+    for i, p in enumerate(presets):
+        gl, dd = _q(_p("gl_ratio", i)), _q(_p("drawdown_pct", i))
+        if stats_window is None:
+            stats.add(_p("gl_ratio_avg", i), f"avg({gl}) OVER {w}")
+            stats.add(_p("max_drawdown_pct", i), _r(f"max({dd}) OVER {w}", 2))
+            continue
+        gl_span = stats_window - (p.warmup()["gl_ratio"] - 1)
+        dd_span = stats_window - (p.warmup()["drawdown_pct"] - 1)
+        gl_avg = f"avg({gl}) OVER {stats.frame(gl_span)}" if gl_span > 0 else "CAST(NULL AS DOUBLE)"
+        dd_max = _r(f"max({dd}) OVER {stats.frame(dd_span)}", 2) if dd_span > 0 else "CAST(NULL AS DOUBLE)"
+        stats.add(_p("gl_ratio_avg", i), gl_avg)
+        stats.add(_p("max_drawdown_pct", i), dd_max)
     df = stats.apply(df)
     return _project(df, {
         "close_avg": "CASE WHEN `_n_close` > 0 THEN CAST(`_close_units` AS DOUBLE) / (CAST(`_n_close` AS DOUBLE) * 100.0D) END"

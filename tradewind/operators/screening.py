@@ -116,7 +116,12 @@ def latest_rows(ind: DataFrame, n: int = SNAPSHOT_BARS) -> DataFrame:
 
 def screen_rows(ind: DataFrame, rec_date: Column, n: int = SNAPSHOT_BARS) -> DataFrame:
     """Screen results from a long indicator frame: eligible newest rows with signals."""
-    latest = latest_rows(ind, n).where(F.col("n_bars") >= MIN_SCREEN_BARS)
+    return screen_latest(latest_rows(ind, n), rec_date)
+
+
+def screen_latest(latest: DataFrame, rec_date: Column) -> DataFrame:
+    """Screen results from newest snapshot rows (one per preset and quote)."""
+    latest = latest.where(F.col("n_bars") >= MIN_SCREEN_BARS)
     scored = with_conditions(latest.where(eligible()))
     signal = F.when(F.col("entry_ok"), F.lit("Entry")).when(F.col("exit_ok"), F.lit("Exit"))
     return scored.select(

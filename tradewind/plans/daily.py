@@ -232,10 +232,37 @@ def rank_signals(spark: SparkSession, folder: str, rec_date=None) -> DataFrame:
 def screen_backfill(spark: SparkSession, folder: str, n_dates: int = 25) -> DataFrame:
     """The daily screen rerun for each of the ``n_dates`` latest trading dates.
 
-    Only the newest ``101 + n_dates`` bars of a symbol can fall in any of the
-    snapshots, so those are cut first; each is then paired with the run dates
-    it precedes (a broadcast of ``n_dates`` rows) and every (run date, symbol)
-    snapshot is screened in parallel.
+    The screen for a date looks at each symbol's newest bar on or before it,
+    through that bar's own 101-bar snapshot. Every indicator of that row is a
+    trailing window that fits in the snapshot, and the snapshot statistics are
+    trailing windows too, so one pass over each symbol's newest
+    ``101 + n_dates`` bars gives every date's screen rows: no snapshot is
+    copied. Each run date (a broadcast of ``n_dates`` rows) then picks, per
+    symbol, its newest bar on or before the date from the symbol's newest
+    ``n_dates`` rows.
+    """
+    presets = _presets(spark, folder)
+    dates = (
+        Tables(spark, folder).daily_bars.select("date").distinct()
+        .orderBy(F.col("date").desc()).limit(n_dates)
+        .select(F.col("date").alias("rec_date"))
+    )
+    recent = B.trailing_bars(_bars(spark, folder), None, S.SNAPSHOT_BARS + n_dates)
+    ind = indicators_long(
+        recent.select(*BAR_COLUMNS, "day"), presets,
+        whole_stats=False, stats_window=S.SNAPSHOT_BARS, null_after=S.SNAPSHOT_BARS,
+    )
+    newest = ind.where(F.col("day") >= F.lit(S.SNAPSHOT_BARS))
+    paired = newest.join(F.broadcast(dates), F.col("date") <= F.col("rec_date"))
+    pick = Window.partitionBy("rec_date", "preset", "quote").orderBy(F.col("date").desc())
+    latest = paired.withColumn("_pick", F.row_number().over(pick)).where(F.col("_pick") == 1)
+    return S.screen_latest(latest, F.col("rec_date"))
+
+
+def screen_backfill_replicated(spark: SparkSession, folder: str, n_dates: int = 25) -> DataFrame:
+    """The same result computed by materialising every run date's 101-bar snapshot.
+
+    Kept as a slower, direct statement of the screen for checking.
     """
     bars = _bars(spark, folder)
     presets = _presets(spark, folder)
