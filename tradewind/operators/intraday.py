@@ -108,8 +108,13 @@ def latch_state(tick_log: DataFrame, watch: DataFrame) -> DataFrame:
     )
 
 
-def _scan_signals(signals: DataFrame, bucket_size: int) -> DataFrame:
-    """Marks late ticks and finds each valid signal's predecessor per (quote, preset)."""
+def scan_signals(signals: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """One row per (seq, preset) marked ``late`` or not, with its valid signal and
+    the key's previous valid signal (``_prev_valid``).
+
+    The polls are partitioned and written once; alerts, final flags and minute
+    snapshots can all be read from the result.
+    """
     s = cut_lineage(partition_by_bucket(signals, KEY, "seq", bucket_size))
     s = max_before(s, KEY, "seq", "ts", "_prev_max_ts")
     late = F.coalesce(F.col("ts") <= F.col("_prev_max_ts"), F.lit(False))
@@ -131,7 +136,11 @@ def alert_latch(signals: DataFrame, state: DataFrame, bucket_size: int = DEFAULT
     A tick is late when its ``ts`` is not after the greatest ``ts`` of the key's
     earlier ticks (by ``seq``); late ticks neither alert nor move the latch.
     """
-    scanned = _scan_signals(signals, bucket_size)
+    return alerts_from_scan(scan_signals(signals, bucket_size), state)
+
+
+def alerts_from_scan(scanned: DataFrame, state: DataFrame) -> DataFrame:
+    """Alerts of a :func:`scan_signals` result, starting from the given flags."""
     joined = scanned.join(bounded_side(state), KEY, "left").fillna({"send_buy": False, "send_sell": True})
     prev = F.coalesce(F.col("_prev_valid"), _start_signal())
     stuck = F.col("send_buy") & F.col("send_sell")
@@ -145,7 +154,11 @@ def alert_latch(signals: DataFrame, state: DataFrame, bucket_size: int = DEFAULT
 
 def final_flags(signals: DataFrame, state: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """The latch flags per key after all ticks: set by the last valid signal, unless stuck."""
-    scanned = _scan_signals(signals, bucket_size)
+    return flags_from_scan(scan_signals(signals, bucket_size), state)
+
+
+def flags_from_scan(scanned: DataFrame, state: DataFrame) -> DataFrame:
+    """Final flags per key of a :func:`scan_signals` result."""
     last_valid = scanned.groupBy(*KEY).agg(
         F.max_by("_valid", F.when(F.col("_valid").isNotNull(), F.col("seq"))).alias("_last")
     )

@@ -67,9 +67,9 @@ def minute_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def tick_log_merge(spark: SparkSession, folder: str, cap: int = TICK_LOG_CAP, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Today's minute snapshots merged into the tick log with each key's final flags."""
-    signals, state = _signals(spark, folder), _state(spark, folder)
-    flags = I.final_flags(signals, state, bucket_size)
-    return I.merge_tick_log(Tables(spark, folder).tick_log, I.minute_snapshot(signals), flags, cap)
+    scanned = I.scan_signals(_signals(spark, folder), bucket_size)
+    flags = I.flags_from_scan(scanned, _state(spark, folder))
+    return I.merge_tick_log(Tables(spark, folder).tick_log, I.minute_snapshot(scanned), flags, cap)
 
 
 def alert_routing(spark: SparkSession, folder: str) -> DataFrame:
