@@ -32,8 +32,8 @@ def test_report_rerun_replaces_its_outbox(spark, sf001):
 
 def test_validation_splits_the_store(spark, sf001):
     work = tempfile.mkdtemp(prefix="validate-")
-    clean, bad = os.path.join(work, "clean"), os.path.join(work, "quarantine")
-    daily.run_bar_validation(spark, sf001, clean, bad)
+    paths = daily.run_bar_validation(spark, sf001, os.path.join(work, "clean"), os.path.join(work, "quarantine"))
+    clean, bad = paths["clean"], paths["quarantine"]
     total = daily.bar_validation(spark, sf001).count()
     assert spark.read.parquet(clean).count() + spark.read.parquet(bad).count() == total
     assert spark.read.parquet(bad).where(F.col("valid")).count() == 0
@@ -49,16 +49,17 @@ def test_screen_outputs_are_partitioned_by_run_date(spark, sf001):
 
 def test_tick_quarantine_and_log_version(spark, sf001):
     work = tempfile.mkdtemp(prefix="ticks-")
-    intraday.run_tick_validation(spark, sf001, os.path.join(work, "quarantine"))
-    assert spark.read.parquet(os.path.join(work, "quarantine")).count() > 0
+    quarantine = intraday.run_tick_validation(spark, sf001, os.path.join(work, "quarantine"))
+    assert spark.read.parquet(quarantine).count() > 0
     path = intraday.run_tick_log_merge(spark, sf001, os.path.join(work, "tick_log"))
     assert spark.read.parquet(path).count() == intraday.tick_log_merge(spark, sf001).count()
 
 
 def test_page_loads_write_stores_and_quarantines(spark, sf001):
     work = tempfile.mkdtemp(prefix="pages-")
-    loads.run_bar_page_load(spark, sf001, os.path.join(work, "bars"), os.path.join(work, "rejects"))
-    assert spark.read.parquet(os.path.join(work, "bars")).count() == loads.bar_page_load(spark, sf001).count()
-    loads.run_profile_page_load(spark, sf001, os.path.join(work, "profiles"))
-    back = spark.read.text(os.path.join(work, "profiles"), wholetext=True).first()[0].rstrip("\n")
+    paths = loads.run_bar_page_load(spark, sf001, os.path.join(work, "bars"), os.path.join(work, "rejects"))
+    assert spark.read.parquet(paths["bars"]).count() == loads.bar_page_load(spark, sf001).count()
+    assert latest_version(spark, os.path.join(work, "bars")) == paths["bars"]
+    json_path = loads.run_profile_page_load(spark, sf001, os.path.join(work, "profiles"))
+    back = spark.read.text(json_path, wholetext=True).first()[0].rstrip("\n")
     assert back.startswith("{") and back.endswith("}")

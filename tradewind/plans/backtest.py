@@ -61,14 +61,14 @@ def preset_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_backtest(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
-    """Writes the backtest table and its per-(preset, quote) summary under ``out_dir``.
+    """Writes the backtest table and its per-(preset, quote) summary under ``out_dir`` as new versions.
 
     The backtest is written first and the summary is computed from the written
     table, so the walk-forward pass runs once and lineage is cut between them.
     """
-    bt_path = os.path.join(out_dir, "backtest")
-    sum_path = os.path.join(out_dir, "backtest_summary")
-    strategy_backtest(spark, folder).write.mode("overwrite").partitionBy("preset").parquet(bt_path)
+    from tradewind.sources.sinks import write_version
+
+    bt_path = write_version(strategy_backtest(spark, folder), os.path.join(out_dir, "backtest"), ["preset"])
     written = spark.read.parquet(bt_path)
-    BT.backtest_summary(written).write.mode("overwrite").parquet(sum_path)
+    sum_path = write_version(BT.backtest_summary(written), os.path.join(out_dir, "backtest_summary"))
     return {"backtest": bt_path, "backtest_summary": sum_path}

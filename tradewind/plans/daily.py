@@ -362,33 +362,35 @@ def daily_change_quantiles_approx(spark: SparkSession, folder: str, accuracy: in
 
 # --- persisted job steps ------------------------------------------------------------
 
-def run_bar_validation(spark: SparkSession, folder: str, clean_store: str, quarantine: str) -> None:
-    """Writes valid bars (the latest load of each bar) to the clean store and every
-    other stored row, with its flags, to the quarantine table."""
+def run_bar_validation(spark: SparkSession, folder: str, clean_store: str, quarantine: str) -> dict[str, str]:
+    """Writes valid bars (the latest load of each bar) as a new version of the clean
+    store and every other stored row, with its flags, to the quarantine table."""
+    from tradewind.sources.sinks import write_version
+
     checked = B.validate_bars(Tables(spark, folder).daily_bars)
-    checked.where(F.col("valid")).select(*BAR_COLUMNS, "loaded_at").write.mode("overwrite").parquet(clean_store)
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine)
+    clean = write_version(checked.where(F.col("valid")).select(*BAR_COLUMNS, "loaded_at"), clean_store)
+    return {"clean": clean, "quarantine": write_version(checked.where(~F.col("valid")), quarantine)}
 
 
 def run_daily_screen(spark: SparkSession, folder: str, out_dir: str, rec_date=None) -> dict[str, str]:
-    """Writes one run's screen (partitioned by run date) and its short-history rejects."""
+    """Writes one run's screen and its short-history rejects, partitioned by run date,
+    as new versions under ``out_dir``."""
     import os
 
+    from tradewind.sources.sinks import write_version
+
     day = _as_of(spark, folder, rec_date)
     ind = S.snapshot_indicators(_bars(spark, folder), _presets(spark, folder), day)
-    screen_path, rejects_path = os.path.join(out_dir, "screen"), os.path.join(out_dir, "screen_rejects")
-    S.screen_rows(ind, F.lit(day).cast("date")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("rec_date").parquet(screen_path)
-    S.short_history(ind).withColumn("rec_date", F.lit(day).cast("date")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("rec_date").parquet(rejects_path)
-    return {"screen": screen_path, "screen_rejects": rejects_path}
+    screen = write_version(S.screen_rows(ind, F.lit(day).cast("date")), os.path.join(out_dir, "screen"), ["rec_date"])
+    rejects = S.short_history(ind).withColumn("rec_date", F.lit(day).cast("date"))
+    return {
+        "screen": screen,
+        "screen_rejects": write_version(rejects, os.path.join(out_dir, "screen_rejects"), ["rec_date"]),
+    }
 
 
 def run_screen_backfill(spark: SparkSession, folder: str, out: str, n_dates: int = 25) -> str:
-    """Writes the backfilled screens partitioned by run date (rerun dates are replaced)."""
-    screen_backfill(spark, folder, n_dates).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("rec_date").parquet(out)
-    return out
+    """Writes the backfilled screens, partitioned by run date, as a new version under ``out``."""
+    from tradewind.sources.sinks import write_version
+
+    return write_version(screen_backfill(spark, folder, n_dates), out, ["rec_date"])

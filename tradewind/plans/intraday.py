@@ -110,14 +110,16 @@ def routed_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_tick_validation(spark: SparkSession, folder: str, quarantine: str) -> None:
-    """Writes every poll with at least one flag to the quarantine table."""
+def run_tick_validation(spark: SparkSession, folder: str, quarantine: str) -> str:
+    """Writes every poll with at least one flag to the quarantine table (a new version)."""
+    from tradewind.sources.sinks import write_version
+
     flags = ["repeated", "late", "out_of_session", "no_trade", "missing_low", "missing_volume"]
     checked = tick_validation(spark, folder)
     any_flag = F.lit(False)
     for f in flags:
         any_flag = any_flag | F.col(f)
-    checked.where(any_flag).write.mode("overwrite").parquet(quarantine)
+    return write_version(checked.where(any_flag), quarantine)
 
 
 def run_tick_log_merge(spark: SparkSession, folder: str, log_base: str, cap: int = TICK_LOG_CAP) -> str:

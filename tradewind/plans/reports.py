@@ -192,16 +192,19 @@ def run_subscriber_report(
 ) -> dict[str, str]:
     """Writes the run's outbox and stamps ``last_sent`` on the subscriber sheet.
 
-    The outbox of a run goes to its own ``run=<timestamp>`` folder with overwrite,
-    so rerunning the same run replaces its rows (one per id_name and seq)
-    instead of adding a second copy. The stamped sheet is written as a new version.
+    The outbox of a run goes to its own ``run=<timestamp>`` folder, written only
+    when that run has none yet, so rerunning the same run sends nothing twice
+    (its rows are keyed by id_name and seq). The stamped sheet is written as a
+    new version.
     """
     import os
 
+    from tradewind.sources import sinks
     from tradewind.sources.sinks import write_version
 
     ts = run_ts if run_ts is not None else default_run_ts(spark, folder)
     run_dir = os.path.join(outbox_base, f"run={ts:%Y%m%dT%H%M%S}")
-    subscriber_report(spark, folder).write.mode("overwrite").parquet(run_dir)
+    if not sinks.exists(spark, os.path.join(run_dir, "_SUCCESS")):
+        subscriber_report(spark, folder).write.mode("errorifexists").parquet(run_dir)
     sheet = write_version(subscriber_last_sent_update(spark, folder, ts), sheet_base)
     return {"outbox": run_dir, "subscribers": sheet}

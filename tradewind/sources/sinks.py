@@ -1,8 +1,10 @@
 """Writers: versioned tables, keyed JSON documents and per-symbol CSV folders.
 
-Tables that a job both reads and rewrites (the signal log, the tick log, the
-subscriber sheet, the index log) are written as a new version directory next to
-the previous ones, never over the version being read; readers pick the newest.
+Stores that a job replaces or rewrites (the bar store, the signal log, the tick
+log, the subscriber sheet, the index log, quarantines and exports) are written
+as a new version directory next to the previous ones, never over a version that
+may be read; readers take the newest (:func:`latest_version`). Writers never
+delete existing data.
 """
 
 from __future__ import annotations
@@ -46,6 +48,12 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return os.path.join(base, versions[-1]) if versions else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists (through the Hadoop file system)."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def write_keyed_json(df: DataFrame, key: str, path: str) -> None:
     """Saves a dimension as one JSON object keyed by ``key`` (a single text file).
 
@@ -68,7 +76,7 @@ def write_keyed_json(df: DataFrame, key: str, path: str) -> None:
             F.lit("}"),
         ).alias("value")
     )
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    doc.coalesce(1).write.mode("errorifexists").text(path)
 
 
 def read_keyed_json(spark: SparkSession, path: str, key: str, value_schema: StructType) -> DataFrame:
@@ -79,5 +87,5 @@ def read_keyed_json(spark: SparkSession, path: str, key: str, value_schema: Stru
 
 
 def write_symbol_folders(bars: DataFrame, path: str) -> None:
-    """Exports bars as one CSV folder per symbol (``quote=<symbol>/``), replacing the previous export."""
-    bars.repartition("quote").write.mode("overwrite").partitionBy("quote").option("header", True).csv(path)
+    """Exports bars as one CSV folder per symbol (``quote=<symbol>/``) into a new folder."""
+    bars.repartition("quote").write.mode("errorifexists").partitionBy("quote").option("header", True).csv(path)

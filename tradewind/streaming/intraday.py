@@ -5,8 +5,9 @@ joins the day's watchlist (stream-static, broadcast) and gets its tick signal;
 the buy/sell latch then runs per (quote, preset) with ``applyInPandasWithState``,
 whose state (flags, greatest stamp seen, last sequence number) is checkpointed,
 so a restart neither repeats nor loses alerts. Every micro-batch is written by
-``foreachBatch`` into a folder named by its batch id with overwrite, so a
-replayed batch replaces its own output and readers deduplicate by key.
+``foreachBatch`` into a folder named by its batch id (one attempt folder per
+write; nothing is overwritten) and readers deduplicate by key, so a replayed
+batch adds nothing.
 
 Sequence numbers are arrival numbers: the stream assumes they increase across
 micro-batches (a file source in arrival order). Polls repeated within or
@@ -16,6 +17,7 @@ across batches are processed once.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -130,8 +132,10 @@ class _BatchWriter:
         self.subscribers = subscribers
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # a replayed batch writes a new attempt folder; readers deduplicate by key
+        attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
         batch = batch.persist()
-        batch.write.mode("overwrite").parquet(os.path.join(self.out_dir, "events", f"batch={batch_id}"))
+        batch.write.mode("errorifexists").parquet(os.path.join(self.out_dir, "events", attempt))
         if self.subscribers is not None:
             alerts = batch.where(F.col("side").isNotNull()).select(
                 "quote", "preset", "seq", "ts", "side", F.col("last").alias("price"),
@@ -139,7 +143,7 @@ class _BatchWriter:
             ).withColumn("text", I.alert_text())
             takers = self.subscribers.where(F.col("realtime")).select("id_name", "recipient", "preset")
             outbox = takers.join(alerts, "preset")
-            outbox.write.mode("overwrite").parquet(os.path.join(self.out_dir, "outbox", f"batch={batch_id}"))
+            outbox.write.mode("errorifexists").parquet(os.path.join(self.out_dir, "outbox", attempt))
         batch.unpersist()
 
 
@@ -159,7 +163,7 @@ def run_latch_stream(
 
 
 def _events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(EVENT_SCHEMA).parquet(os.path.join(out_dir, "events")).drop("batch")
+    return spark.read.schema(EVENT_SCHEMA).parquet(os.path.join(out_dir, "events"))
 
 
 def merged_tick_log(spark: SparkSession, folder: str, out_dir: str, cap: int = 20000) -> DataFrame:
@@ -190,7 +194,7 @@ def intraday_alert_stream(spark: SparkSession, folder: str, out_dir: str | None
     out = out_dir or scratch_path(spark, "alert-stream")
     run_latch_stream(spark, folder, out, route=True)
     write_version(merged_tick_log(spark, folder, out), os.path.join(out, "tick_log"))
-    outbox = spark.read.parquet(os.path.join(out, "outbox")).drop("batch")
+    outbox = spark.read.parquet(os.path.join(out, "outbox")).drop("batch", "attempt")
     return outbox.dropDuplicates(["id_name", "quote", "preset", "seq"]).select(
         "id_name", "recipient", "quote", "preset", "seq", "ts", "side", "price", "stop", "text"
     )
@@ -211,8 +215,9 @@ class _MinuteWriter:
         self.out_dir = out_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(self.out_dir, "minutes", f"batch={batch_id}")
+        attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
+            os.path.join(self.out_dir, "minutes", attempt)
         )
 
 
@@ -246,7 +251,7 @@ def tick_minute_stream(
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    rows = spark.read.parquet(os.path.join(out, "minutes")).drop("batch")
+    rows = spark.read.parquet(os.path.join(out, "minutes")).drop("batch", "attempt").dropDuplicates(["w", "quote", "_batch"])
     latest = rows.groupBy("w", "quote").agg(F.max_by(F.struct("r", "n_polls"), "_batch").alias("x"))
     return latest.select(
         "quote", F.to_date("x.r.ts").alias("day"), F.hour("x.r.ts").alias("hour"), F.minute("x.r.ts").alias("minute"),
