@@ -47,7 +47,8 @@ def validate_bars(daily_bars: DataFrame) -> DataFrame:
     A flag whose operands are null is false (except ``null_price``).
     """
     value_cols = ["open", "high", "low", "close", "adj_close", "volume"]
-    grouped = daily_bars.groupBy("quote", "date", "loaded_at").agg(
+    # one exchange by symbol serves both the grouping and the window by (quote, date)
+    grouped = daily_bars.repartition("quote").groupBy("quote", "date", "loaded_at").agg(
         F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in value_cols]
     )
     latest = F.max("loaded_at").over(Window.partitionBy("quote", "date"))
