@@ -1,9 +1,9 @@
-"""Numeric column helpers: half-even rounding, guarded rolling frames, exact means.
+"""Numeric column helpers: half-even rounding, guarded rolling frames, exact cents.
 
 Rounding feeds later comparisons (a rounded short average against a rounded
 long one), so every rounding here is half to even on the value as computed:
-``rint(x * 10^N) / 10^N``.  Means of prices are taken over integer cents so that
-the result does not depend on summation order.
+``rint(x * 10^N) / 10^N``. Prices with at most two decimals become exact
+integer cents with :func:`scaled`, so sums of them do not depend on order.
 """
 
 from __future__ import annotations
@@ -30,10 +30,6 @@ def r2(x: Column | str) -> Column:
     return rnd(x, 2)
 
 
-def r6(x: Column | str) -> Column:
-    return rnd(x, 6)
-
-
 def div(a: Column | str, b: Column | str) -> Column:
     """Division that yields null for a zero or null divisor."""
     return F.try_divide(col_(a), col_(b))
@@ -57,43 +53,6 @@ def scaled(x: Column | str, scale: int) -> Column:
     return F.rint(col_(x) * F.lit(float(scale))).cast("long")
 
 
-def half_even_quotient(total: Column, n: Column | int) -> Column:
-    """``total / n`` for integers, rounded half to even to an integer (n > 0)."""
-    n = F.lit(n) if isinstance(n, int) else n
-    rem = F.pmod(total, n)
-    q = (total - rem).cast("long") / n
-    q = q.cast("long")
-    twice = rem * F.lit(2)
-    up = (twice > n) | ((twice == n) & (F.pmod(q, F.lit(2)) == F.lit(1)))
-    return F.when(up, q + F.lit(1)).otherwise(q)
-
-
-def exact_mean_rounded(units_sum: Column, n: Column | int, scale: int) -> Column:
-    """Half-even rounding of ``units_sum / n`` back to the unit grid, as a double.
-
-    ``units_sum`` is a sum of values expressed in 1/scale units (e.g. cents); the
-    mean is rounded to the same grid, so a mean ending in exactly half a unit
-    rounds to even whatever order the terms were added in.
-    """
-    return half_even_quotient(units_sum, n).cast("double") / F.lit(float(scale))
-
-
-def exact_mean(units_sum: Column, n: Column | int, scale: int) -> Column:
-    """The double nearest to ``units_sum / (n * scale)`` (both exact integers)."""
-    n = F.lit(n) if isinstance(n, int) else n
-    return units_sum.cast("double") / (n.cast("double") * F.lit(float(scale)))
-
-
-def roll_exact_mean(x: Column | str, n: int, order_window: WindowSpec, scale: int, rounded: bool) -> Column:
-    """Rolling mean of ``n`` values on a 1/scale grid, computed over exact integers."""
-    w = frame(order_window, n)
-    units = scaled(x, scale)
-    total = F.sum(units).over(w)
-    ok = F.count(col_(x)).over(w) == F.lit(n)
-    value = exact_mean_rounded(total, n, scale) if rounded else exact_mean(total, n, scale)
-    return F.when(ok, value)
-
-
 def nan_to_null(x: Column | str) -> Column:
     x = col_(x)
     return F.when(~F.isnan(x), x)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradewind.operators import bars as B
 from tradewind.operators import screening as S
 from tradewind.operators.indicators import indicators_long, load_presets
-from tradewind.sources.tables import BAR_COLUMNS, INDICATOR_COLUMNS, Tables, table_stamp
+from tradewind.sources.tables import BAR_COLUMNS, Tables, table_stamp
 
 
 def _bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -258,8 +258,3 @@ def tick_minute_stream(
         *[F.col(f"x.r.{c}").alias(c) for c in ("seq", "ts", "last", "high", "low", "volume", "value")],
         F.col("x.n_polls").alias("n_polls"),
     )
-
-
-def latch_events_frame(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The processed polls written by a latch stream (for inspection and tests)."""
-    return _events(spark, out_dir).select(*EVENT_COLUMNS)
