@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff, duck
 from tradewind.plans import backtest, daily, intraday, loads, reports
-from tradewind.plans.duckdb_sql import ORACLE_SQL
+from tradewind.plans.duckdb_sql import SQL_BY_QUERY
 
 QUERIES = {
     "bar_store_dedup": daily.bar_store_dedup,
@@ -69,7 +69,7 @@ QUERIES = {
 
 
 def test_every_statement_has_a_query():
-    assert set(ORACLE_SQL) == set(QUERIES)
+    assert set(SQL_BY_QUERY) == set(QUERIES)
 
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
@@ -77,7 +77,7 @@ def test_every_statement_has_a_query():
 def test_query_matches_sql(spark, request, folder_fixture, name):
     folder = request.getfixturevalue(folder_fixture)
     result = QUERIES[name](spark, folder)
-    expected = duck(folder, ORACLE_SQL[name])
+    expected = duck(folder, SQL_BY_QUERY[name])
     assert sorted(result.columns) == sorted(expected.columns)
     problems = diff(result.toPandas(), expected, list(result.columns))
     assert not problems, problems

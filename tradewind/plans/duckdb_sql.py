@@ -331,7 +331,7 @@ SELECT_UNIVERSE_SQL = """
 SELECT DISTINCT quote FROM profiles WHERE regexp_matches(quote, '^[A-Z]')
 """
 
-ORACLE_SQL = {
+SQL_BY_QUERY = {
     "bar_store_dedup": BAR_STORE_DEDUP_SQL,
     "trailing_bars": TRAILING_BARS_SQL,
     "traded_value": TRADED_VALUE_SQL,
@@ -569,7 +569,7 @@ SELECT preset, quote, min(date) AS first_date, max(date) AS last_date, CAST(coun
 FROM bt GROUP BY preset, quote
 """
 
-ORACLE_SQL.update({
+SQL_BY_QUERY.update({
     "bar_validation": BAR_VALIDATION_SQL,
     "support_resistance": SUPPORT_RESISTANCE_SQL,
     "trend_line": TREND_LINE_SQL,
@@ -660,7 +660,7 @@ SELECT r.id_name, r.description, r.preset, r.recipient, r.active, r.realtime, r.
 FROM subscribers r LEFT JOIN firsts f USING (sheet_row)
 """
 
-ORACLE_SQL.update({
+SQL_BY_QUERY.update({
     "carry_position": CARRY_POSITION_SQL,
     "hold_return": HOLD_RETURN_SQL,
     "strategy_return": STRATEGY_RETURN_SQL,
