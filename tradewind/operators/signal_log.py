@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.operators.tables import append_by_name, keep_last, retain_last
 from tradewind.sources.tables import SIGNAL_LOG_COLUMNS
 
 LOG_KEY = ["date", "quote", "preset"]
@@ -20,14 +21,7 @@ def dedup_log(log: DataFrame) -> DataFrame:
 
     A hash aggregate with ``max_by`` (combined map-side) rather than a sort.
     """
-    others = [c for c in log.columns if c not in LOG_KEY]
-    best = log.groupBy(*LOG_KEY).agg(F.max_by(F.struct(*others), "seq").alias("r"))
-    return best.select(*LOG_KEY, *[F.col(f"r.{c}").alias(c) for c in others]).select(*log.columns)
-
-
-def retain_last(df: DataFrame, cap: int, order: list[str]) -> DataFrame:
-    """The ``cap`` rows that come last in ``order`` (a top-k, bounded by ``cap``)."""
-    return df.orderBy(*[F.col(c).desc() for c in order]).limit(cap)
+    return keep_last(log, LOG_KEY, ["seq"])
 
 
 def latest_batch(log: DataFrame) -> DataFrame:
@@ -51,7 +45,7 @@ def merge_log(log: DataFrame, new_rows: DataFrame, rec_date, cap: int = 6000) ->
     kept = log.where(F.col("rec_date") != day)
     base = kept.agg(F.max("seq")).first()[0] or 0
     numbered = new_rows.withColumn("seq", (F.lit(base) + F.col("seq")).cast("long"))
-    merged = kept.unionByName(numbered, allowMissingColumns=True).select(*SIGNAL_LOG_COLUMNS)
+    merged = append_by_name(kept, numbered).select(*SIGNAL_LOG_COLUMNS)
     return retain_last(dedup_log(merged), cap, ["seq"])
 
 

@@ -11,6 +11,7 @@ from tradewind.operators import digest as DG
 from tradewind.operators import screening as S
 from tradewind.operators import signal_log as SL
 from tradewind.operators import subscribers as SUB
+from tradewind.operators.tables import retain_last
 from tradewind.operators.bars import latest_load
 from tradewind.plans import daily
 from tradewind.sources.tables import SIGNAL_LOG_COLUMNS, Tables
@@ -35,7 +36,7 @@ def signal_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def signal_log_retention(spark: SparkSession, folder: str, cap: int = LOG_CAP) -> DataFrame:
     """The deduplicated log trimmed to its ``cap`` most recent rows."""
-    return SL.retain_last(SL.dedup_log(_log(spark, folder)), cap, ["seq"])
+    return retain_last(SL.dedup_log(_log(spark, folder)), cap, ["seq"])
 
 
 def signal_log_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
