@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,13 @@ def word_count(text: Column) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
+def ascii_lower(word: Column) -> Column:
+    """``word`` with A-Z in lower case and every other letter as it is."""
+    plain = F.octet_length(word) == F.length(word)
+    return F.when(plain, F.lower(word)).otherwise(
+        F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def fold_of(doc_id: Column, n: int) -> Column:
     """The document's fold from 0 to n-1, by the CRC-32 of its id's decimal text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % F.lit(n)
