@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.llm.components import connected_components
@@ -121,7 +121,12 @@ def candidate_groups(texts: DataFrame) -> DataFrame:
     shared = stored(
         banded.groupBy("band", "bucket").agg(F.min("text_class").alias("least"), F.max("text_class").alias("most"))
         .where(F.col("least") != F.col("most")).drop("most"), "buckets")
-    edges = banded.join(shared, ["band", "bucket"]).select(F.col("text_class").alias("a"), F.col("least").alias("b"))
+    links = banded.join(shared, ["band", "bucket"]).where(F.col("text_class") != F.col("least"))
+    # a text's buckets, at most one per band, are joined through the least of their least texts:
+    # the members of a group then share a few links instead of having one per band each
+    hub = F.min("least").over(Window.partitionBy("text_class"))
+    hubs = links.select("text_class", "least", hub.alias("b"))
+    edges = hubs.select(F.col("text_class").alias("a"), "b").union(hubs.select(F.col("least").alias("a"), "b")).distinct()
     return connected_components(edges).select(F.col("node").alias("text_class"), F.col("component").alias("group"))
 
 
@@ -161,7 +166,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
         .select(F.col("least_id").alias("doc_id"), "text_class", "copies", "block", "side", "bin")
     )
     verified = stored(
-        docs.select("doc_id", "text").join(paired, "doc_id").groupBy("bin").applyInPandas(
+        # always merged by id, so that the plan is the same at every size
+        docs.select("doc_id", "text").join(paired.hint("merge"), "doc_id").groupBy("bin").applyInPandas(
             lambda g: verify(g, threshold), "text_class long, label long, links long"),
         "links")
     joined = connected_components(verified.select(F.col("text_class").alias("a"), F.col("label").alias("b")))
