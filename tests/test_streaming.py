@@ -1,8 +1,10 @@
-"""Streams equal their batch forms across several micro-batches and a restart."""
+"""Streams equal their batch forms however the polls are cut into files, ordered and restarted."""
 
 import os
 import tempfile
 
+import pytest
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
@@ -10,48 +12,46 @@ from compare import diff, duck
 from tradewind.plans import intraday as P
 from tradewind.streaming import intraday as ST
 
-PARTS = 4
+PARTS = 3
 
 
-def _split_ticks(source: str, target: str, parts: int = PARTS) -> list[str]:
-    """Writes quote_ticks as several files in arrival order; links the other tables."""
+def _split_ticks(source: str, order: str) -> tuple[str, list[str]]:
+    """quote_ticks as several files, oldest first, newest first or interleaved; the other tables are linked."""
+    folder = tempfile.mkdtemp(prefix="stream-test-")
     table = pq.read_table(os.path.join(source, "quote_ticks.parquet"))
     table = table.take(pc.sort_indices(table, sort_keys=[("seq", "ascending")]))
-    step = -(-table.num_rows // parts)
+    step = -(-table.num_rows // PARTS)
+    parts = [table.slice(i * step, step) for i in range(PARTS)]
+    if order == "interleaved":
+        parts = [table.take(list(range(i, table.num_rows, PARTS))) for i in range(PARTS)]
+    if order == "reversed":
+        parts.reverse()
     paths = []
-    for i in range(parts):
-        path = os.path.join(target, f"quote_ticks_{i:03d}.parquet")
-        pq.write_table(table.slice(i * step, step), path)
-        paths.append(path)
+    for i, part in enumerate(parts):
+        paths.append(os.path.join(folder, f"quote_ticks_{i:03d}.parquet"))
+        pq.write_table(part, paths[-1])
+        os.utime(paths[-1], (1_700_000_000 + 60 * i,) * 2)  # file streams read the oldest file first
     for name in ("signal_log", "tick_log", "subscribers", "presets"):
-        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
-    return paths
+        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    return folder, paths
 
 
 def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_alert_stream_equals_batch_across_batches_and_restart(spark, sf001):
-    work = tempfile.mkdtemp(prefix="stream-test-")
-    folder = os.path.join(work, "tables")
-    os.makedirs(folder)
-    paths = _split_ticks(sf001, folder)
-    held = [p + ".hold" for p in paths[2:]]
-    for p, h in zip(paths[2:], held):
-        os.rename(p, h)
-    out = os.path.join(work, "out")
-    ST.run_latch_stream(spark, folder, out, route=True, files_per_trigger=1)
-    for p, h in zip(paths[2:], held):
-        os.rename(h, p)
-    ST.run_latch_stream(spark, folder, out, route=True, files_per_trigger=1)
-    outbox = spark.read.parquet(os.path.join(out, "outbox")).dropDuplicates(["id_name", "quote", "preset", "seq"])
-    cols = ["id_name", "quote", "preset", "seq", "side", "price", "stop", "text"]
-    batch = P.routed_messages(spark, sf001)
-    assert _rows(outbox, cols) == _rows(batch, cols)
-    assert outbox.count() > 0
-    batches = spark.read.parquet(os.path.join(out, "events")).select("batch").distinct().count()
-    assert batches >= PARTS
+@pytest.mark.parametrize("order", ["ordered", "interleaved", "reversed"])
+def test_alerts_equal_the_batch_after_a_restart(spark, sf001, order):
+    folder, paths = _split_ticks(sf001, order)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    os.rename(paths[-1], paths[-1] + ".hold")
+    ST.intraday_alert_stream(spark, folder, out, files_per_trigger=1)
+    os.rename(paths[-1] + ".hold", paths[-1])
+    got = ST.intraday_alert_stream(spark, folder, out, files_per_trigger=1)
+    want = P.routed_messages(spark, sf001)
+    assert _rows(got, want.columns) == _rows(want, want.columns) and got.count() > 0
+    outbox = spark.read.parquet(os.path.join(out, "outbox"))
+    assert outbox.count() == outbox.dropDuplicates(ST.MESSAGE_KEY).count()
 
 
 def test_record_stream_equals_batch_tick_log(spark, sf001):
@@ -69,8 +69,9 @@ SELECT quote, day, h AS hour, m AS minute, seq, ts, last, high, low, volume, val
 """
 
 
-def test_minute_stream_counts_every_poll_once(spark, sf001):
-    got = ST.tick_minute_stream(spark, sf001).toPandas()
+def test_minutes_count_polls_that_arrive_last(spark, sf001):
+    folder, _ = _split_ticks(sf001, "reversed")
+    got = ST.tick_minute_stream(spark, folder, files_per_trigger=1).toPandas()
     want = duck(sf001, MINUTES_SQL)
     problems = diff(got, want, list(got.columns))
     assert not problems, problems

@@ -56,4 +56,6 @@ def clean_number(cell: Column | str) -> Column:
     empty or '-' is 0; other non-numeric text is null."""
     t = F.regexp_replace(col_(cell), r"<[^>]*>", "")
     t = F.regexp_replace(t, r"[,+ \r\n]", "")
-    return F.when((t == F.lit("")) | (t == F.lit("-")), F.lit(0.0)).otherwise(t.try_cast("double"))
+    # only written-out numbers: a cast alone would also take "NaN", "Infinity" or "1d"
+    number = F.when(t.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE]-?[0-9]+)?$"), t.try_cast("double"))
+    return F.when((t == F.lit("")) | (t == F.lit("-")), F.lit(0.0)).otherwise(number)

@@ -151,3 +151,27 @@ def preset_comparison(summary: DataFrame) -> DataFrame:
         "quote", F.col("preset").alias("best_preset"), "strategy_pct", "hold_pct",
         (F.col("strategy_pct") - F.col("hold_pct")).alias("excess_pct"), "n_presets",
     )
+
+
+def backtest_trades(carried: DataFrame) -> DataFrame:
+    """One row per position: an unbroken run of rows whose carried signal is Entry.
+
+    A position is left at the row after its run; one still open is valued at its last row.
+    """
+    days = Window.partitionBy("preset", "quote").orderBy("day")
+    held = F.coalesce(F.col("signal") == "Entry", F.lit(False))
+    after = F.lead(F.struct("date", "close", "day")).over(days)
+    rows = carried.withColumns({"_held": held, "_after": after}).withColumn(
+        # rows held so far stand still outside a position, so day minus their number marks the run
+        "_run", F.col("day") - F.sum(F.col("_held").cast("int")).over(days))
+    runs = rows.where("_held").groupBy("preset", "quote", "_run").agg(
+        F.min(F.struct("day", "date", "close")).alias("first"),
+        F.max_by(F.struct("_after", "close", "day"), "day").alias("last"))
+    left = F.col("last._after")
+    exit_close = F.when(left.isNotNull(), left["close"]).otherwise(F.col("last.close"))
+    exit_day = F.coalesce(left["day"], F.col("last.day"))
+    entry = F.col("first.close")
+    return runs.select(
+        "preset", "quote", F.col("first.date").alias("entry_date"), left["date"].alias("exit_date"),
+        (exit_day - F.col("first.day")).cast("int").alias("bars_held"), entry.alias("entry_close"),
+        exit_close.alias("exit_close"), r2(div(exit_close - entry, entry) * F.lit(100.0)).alias("return_pct"))

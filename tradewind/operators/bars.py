@@ -73,6 +73,17 @@ def validate_bars(daily_bars: DataFrame) -> DataFrame:
     )
 
 
+def newest_dates(daily_bars: DataFrame, as_of: dt.date | str | None = None, n: int = 101) -> DataFrame:
+    """The stored rows of each symbol's newest ``n`` dates on or before ``as_of``, reloads included.
+
+    Planned as a window group limit, so every task drops older dates before the shuffle.
+    """
+    if as_of is not None:
+        daily_bars = daily_bars.where(F.col("date") <= F.lit(as_of).cast("date"))
+    rank = F.dense_rank().over(Window.partitionBy("quote").orderBy(F.col("date").desc()))
+    return daily_bars.withColumn("_date_rank", rank).where(F.col("_date_rank") <= n).drop("_date_rank")
+
+
 def trailing_bars(bars: DataFrame, as_of: dt.date | str | None = None, n: int = 101) -> DataFrame:
     """Each symbol's newest ``n`` bars on or before ``as_of``; the newest has ``day = n - 1``.
 

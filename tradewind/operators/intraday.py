@@ -305,3 +305,32 @@ def prior_check(ticks: DataFrame, bars: DataFrame) -> DataFrame:
         F.count("prior").alias("n_priors"),
         F.sum(mismatch).alias("mismatches"),
     )
+
+
+def routed_messages(alerts: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Every alert worded and addressed to the subscribers of its preset who take intraday alerts."""
+    takers = subscribers.where(F.col("realtime")).select("id_name", "recipient", "preset")
+    return takers.join(alerts.withColumn("text", alert_text()), "preset").select(
+        "id_name", "recipient", "quote", "preset", "seq", "ts", "side", "price", "stop", "text"
+    )
+
+
+def alert_outcomes(alerts: DataFrame, session_ticks: DataFrame, bars: DataFrame) -> DataFrame:
+    """The price move after each alert, to the day's last trade and to the next bar's close."""
+    day = F.to_date("ts").alias("day")
+    last = session_ticks.where(F.col("last") != 0).groupBy("quote", day).agg(
+        F.max_by("last", F.struct("ts", "seq")).alias("day_last"))
+    placed = alerts.select("quote", "preset", "seq", "ts", "side", "price", day)
+    days = placed.select("quote", "day").distinct()
+    # alerts lie at the end of the history, so only the bars after their day take part
+    following = days.join(bars.withColumnRenamed("quote", "_quote"), (F.col("quote") == F.col("_quote")) & (F.col("date") > F.col("day")))
+    following = following.groupBy("quote", "day").agg(F.min(F.struct("date", "close")).alias("_next"))
+    out = placed.join(last, ["quote", "day"], "left").join(following, ["quote", "day"], "left").withColumns(
+        {"next_date": F.col("_next.date"), "next_close": F.col("_next.close")})
+
+    def move(to: str) -> Column:
+        return r2(div(F.col(to) - F.col("price"), F.col("price")) * F.lit(100.0))
+
+    return out.select(
+        "quote", "preset", "seq", "ts", "side", "price", "day_last", move("day_last").alias("day_move_pct"),
+        "next_date", "next_close", move("next_close").alias("next_move_pct"))

@@ -60,6 +60,11 @@ def preset_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return BT.preset_comparison(backtest_summary(spark, folder))
 
 
+def backtest_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every position the strategy took, with its holding time and return."""
+    return BT.backtest_trades(carry_position(spark, folder))
+
+
 def run_backtest(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
     """Writes the backtest table and its per-(preset, quote) summary under ``out_dir`` as new versions.
 

@@ -14,37 +14,28 @@ from pyspark.sql import functions as F
 from tradewind.operators import bars as B
 from tradewind.operators import screening as S
 from tradewind.operators.indicators import indicators_long, load_presets
-from tradewind.sources.tables import BAR_COLUMNS, Tables, table_stamp
+from tradewind.sources.tables import BAR_COLUMNS, Tables
 
 
 def _bars(spark: SparkSession, folder: str) -> DataFrame:
     return B.clean_bars(Tables(spark, folder).daily_bars)
 
 
-# Small values derived from stored tables, reused until the table is rewritten.
-_DERIVED: dict[tuple, object] = {}
-
-
-def _derived(spark: SparkSession, folder: str, table: str, what: str, compute):
-    key = (what, table_stamp(spark, folder, table))
-    if key not in _DERIVED:
-        _DERIVED[key] = compute()
-    return _DERIVED[key]
+def _recent_bars(spark: SparkSession, folder: str, as_of=None, n: int = 101) -> DataFrame:
+    """The deduplicated bars of each symbol's newest ``n`` dates, cut before they are shuffled."""
+    return B.clean_bars(B.newest_dates(Tables(spark, folder).daily_bars, as_of, n))
 
 
 def _presets(spark: SparkSession, folder: str):
     """The preset list (a small configuration dimension)."""
-    return _derived(spark, folder, "presets", "presets", lambda: load_presets(Tables(spark, folder).presets))
+    return load_presets(Tables(spark, folder).presets)
 
 
 def _as_of(spark: SparkSession, folder: str, as_of) -> dt.date:
     """The run date: the given one, or the newest stored bar date."""
     if as_of is not None:
         return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    return _derived(
-        spark, folder, "daily_bars", "newest_date",
-        lambda: S.greatest_date(Tables(spark, folder).daily_bars.select("date")),
-    )
+    return S.greatest_date(Tables(spark, folder).daily_bars.select("date"))
 
 
 # --- bar store -----------------------------------------------------------------
@@ -65,7 +56,7 @@ def bar_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_bars(spark: SparkSession, folder: str, as_of=None, n: int = 101) -> DataFrame:
     """Each symbol's newest ``n`` bars as of a date, the newest numbered ``n - 1``."""
-    snap = B.trailing_bars(_bars(spark, folder), as_of, n)
+    snap = B.trailing_bars(_recent_bars(spark, folder, as_of, n), as_of, n)
     return snap.select("quote", "date", "day", *BAR_COLUMNS[2:])
 
 
@@ -148,7 +139,7 @@ def channel_breakouts(spark: SparkSession, folder: str) -> DataFrame:
 
 def indicator_frame_long(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """The long snapshot frame with helper columns (settings, close_avg, n_bars)."""
-    return S.snapshot_indicators(_bars(spark, folder), _presets(spark, folder), as_of)
+    return S.snapshot_indicators(_recent_bars(spark, folder, as_of), _presets(spark, folder), as_of)
 
 
 def indicator_frame(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -213,14 +204,14 @@ def channel_distance(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 def daily_screen(spark: SparkSession, folder: str, rec_date=None) -> DataFrame:
     """Flagship: every symbol's newest bar under every preset, classified Entry, Exit or none."""
     day = _as_of(spark, folder, rec_date)
-    ind = S.snapshot_indicators(_bars(spark, folder), _presets(spark, folder), day)
+    ind = S.snapshot_indicators(_recent_bars(spark, folder, day), _presets(spark, folder), day)
     return S.screen_rows(ind, F.lit(day).cast("date"))
 
 
 def screen_rejects(spark: SparkSession, folder: str, rec_date=None) -> DataFrame:
     """(preset, quote) pairs left out of the screen for having fewer than 21 bars."""
     day = _as_of(spark, folder, rec_date)
-    ind = S.snapshot_indicators(_bars(spark, folder), _presets(spark, folder), day)
+    ind = S.snapshot_indicators(_recent_bars(spark, folder, day), _presets(spark, folder), day)
     return S.short_history(ind)
 
 
@@ -247,7 +238,8 @@ def screen_backfill(spark: SparkSession, folder: str, n_dates: int = 25) -> Data
         .orderBy(F.col("date").desc()).limit(n_dates)
         .select(F.col("date").alias("rec_date"))
     )
-    recent = B.trailing_bars(_bars(spark, folder), None, S.SNAPSHOT_BARS + n_dates)
+    recent = B.trailing_bars(
+        _recent_bars(spark, folder, None, S.SNAPSHOT_BARS + n_dates), None, S.SNAPSHOT_BARS + n_dates)
     ind = indicators_long(
         recent.select(*BAR_COLUMNS, "day"), presets,
         whole_stats=False, stats_window=S.SNAPSHOT_BARS, null_after=S.SNAPSHOT_BARS,
@@ -328,11 +320,11 @@ def symbol_summary(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 
 def support_resistance(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    return B.support_resistance(B.trailing_bars(_bars(spark, folder), as_of))
+    return B.support_resistance(B.trailing_bars(_recent_bars(spark, folder, as_of), as_of))
 
 
 def trend_line(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    return B.trend_line(B.trailing_bars(_bars(spark, folder), as_of))
+    return B.trend_line(B.trailing_bars(_recent_bars(spark, folder, as_of), as_of))
 
 
 # --- market-wide daily analytics --------------------------------------------------
@@ -380,7 +372,7 @@ def run_daily_screen(spark: SparkSession, folder: str, out_dir: str, rec_date=No
     from tradewind.sources.sinks import write_version
 
     day = _as_of(spark, folder, rec_date)
-    ind = S.snapshot_indicators(_bars(spark, folder), _presets(spark, folder), day)
+    ind = S.snapshot_indicators(_recent_bars(spark, folder, day), _presets(spark, folder), day)
     screen = write_version(S.screen_rows(ind, F.lit(day).cast("date")), os.path.join(out_dir, "screen"), ["rec_date"])
     rejects = S.short_history(ind).withColumn("rec_date", F.lit(day).cast("date"))
     return {

@@ -86,6 +86,13 @@ def alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     return I.alert_summary(alert_latch(spark, folder))
 
 
+def alert_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The price move after every alert, to judge the intraday signals."""
+    t = Tables(spark, folder)
+    bars = latest_load(t.daily_bars).select("quote", "date", "close")
+    return I.alert_outcomes(alert_latch(spark, folder), I.session_ticks(t.quote_ticks), bars)
+
+
 def tick_validation(spark: SparkSession, folder: str, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     return I.validate_ticks(Tables(spark, folder).quote_ticks.select(*TICK_COLUMNS), bucket_size)
 
@@ -102,12 +109,7 @@ def tick_prior_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def routed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts routed to subscribers with their message text (the batch form of the stream)."""
-    subs = refresh(Tables(spark, folder).subscribers)
-    alerts = alert_latch(spark, folder).withColumn("text", I.alert_text())
-    takers = subs.where(F.col("realtime")).select("id_name", "recipient", "preset")
-    return takers.join(alerts, "preset").select(
-        "id_name", "recipient", "quote", "preset", "seq", "ts", "side", "price", "stop", "text"
-    )
+    return I.routed_messages(alert_latch(spark, folder), refresh(Tables(spark, folder).subscribers))
 
 
 def run_tick_validation(spark: SparkSession, folder: str, quarantine: str) -> str:

@@ -93,6 +93,22 @@ def signal_outcomes(spark: SparkSession, folder: str, horizons: tuple[int, ...]
     return out.select("date", "quote", "preset", "rec_date", "signal", "base_close", *cols)
 
 
+def signal_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of logged entries that rose, and of exits that fell, after 5 and 20 bars."""
+    events = SL.dedup_log(_log(spark, folder)).where(F.col("signal").isin("Entry", "Exit")).select(
+        "date", "quote", "preset", "signal")
+    days = Window.partitionBy("quote").orderBy("date")
+    bars = latest_load(Tables(spark, folder).daily_bars).select(
+        "quote", "date", "close", *[F.lead("close", k).over(days).alias(f"close_{k}") for k in (5, 20)])
+    found = events.join(bars, ["quote", "date"], "left")
+    rates = []
+    for k in (5, 20):
+        move = F.col(f"close_{k}") - F.col("close")
+        hit = F.when(F.col("signal") == "Entry", move > 0).otherwise(move < 0)
+        rates += [F.count(move).alias(f"n_{k}"), F.avg(F.when(move.isNotNull(), hit.cast("double"))).alias(f"hit_rate_{k}")]
+    return found.groupBy("preset", "signal").agg(F.count(F.lit(1)).alias("n_signals"), *rates)
+
+
 # --- subscribers --------------------------------------------------------------------
 
 def subscriber_refresh(spark: SparkSession, folder: str) -> DataFrame:

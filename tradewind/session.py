@@ -41,16 +41,18 @@ def local_session(app_name: str = "tradewind", cores: str = "*", shuffle_partiti
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only when unset.
+    """Return the shared checkpoint folder.
 
-    A configured ``spark.checkpoint.dir`` always wins, so on a cluster the
-    folder that the cluster names is used and nothing machine-local is chosen.
+    A configured ``spark.checkpoint.dir`` always wins. Only a local session may do
+    without one and gets a temporary folder; a cluster must name a shared one.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tradewind-ckpt-")
     spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)

@@ -37,15 +37,18 @@ def write_version(df: DataFrame, base: str, partition_by: list[str] | None = Non
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
-    """The newest version directory under ``base`` (listed through the Hadoop file system)."""
+    """The newest version under ``base`` whose write finished (listed through the Hadoop file system)."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(base)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
     names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-    versions = sorted(n for n in names if n.startswith(VERSION_PREFIX))
-    return os.path.join(base, versions[-1]) if versions else None
+    for name in sorted((n for n in names if n.startswith(VERSION_PREFIX)), reverse=True):
+        path = os.path.join(base, name)
+        if exists(spark, os.path.join(path, "_SUCCESS")):
+            return path
+    return None
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -70,19 +70,3 @@ class Tables:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
 
-
-def table_stamp(spark: SparkSession, folder: str, name: str) -> tuple:
-    """(path, size, modification time) of a stored table, read from the file system.
-
-    Lets callers reuse small values derived from a table (its preset list, its
-    newest date) until the table is rewritten.
-    """
-    path = table_path(folder, name)
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hpath)
-    if status.isDirectory():
-        parts = [(s.getLen(), s.getModificationTime()) for s in fs.listStatus(hpath)]
-        return (path, sum(p[0] for p in parts), max((p[1] for p in parts), default=0))
-    return (path, status.getLen(), status.getModificationTime())

@@ -1,37 +1,33 @@
 """Structured Streaming forms of the intraday jobs.
 
-Quote polls are read as a file stream. Each poll passes the session filter,
-joins the day's watchlist (stream-static, broadcast) and gets its tick signal;
-the buy/sell latch then runs per (quote, preset) with ``applyInPandasWithState``,
-whose state (flags, greatest stamp seen, last sequence number) is checkpointed,
-so a restart neither repeats nor loses alerts. Every micro-batch is written by
-``foreachBatch`` into a folder named by its batch id (one attempt folder per
-write; nothing is overwritten) and readers deduplicate by key, so a replayed
-batch adds nothing.
-
-Sequence numbers are arrival numbers: the stream assumes they increase across
-micro-batches (a file source in arrival order). Polls repeated within or
-across batches are processed once.
+A stream stores the quote polls as they arrive: every micro-batch is written by
+``foreachBatch`` into a folder named by its batch id (one attempt folder per write;
+nothing is overwritten). Whatever was stored so far is then read like a table,
+repeated polls once, by the same skew-safe scans as the batch jobs. Results therefore
+do not depend on the order in which polls arrive, on how they are cut into batches or
+on restarts, and no poll is too late to count.
+
+Messages already in the outbox are not written again.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+    DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
 from tradewind.operators import intraday as I
 from tradewind.operators.subscribers import refresh
 from tradewind.session import scratch_path
-from tradewind.sources.tables import LEVEL_COLUMNS, TICK_COLUMNS, TICK_LOG_COLUMNS, Tables
+from tradewind.sources.sinks import exists, write_version
+from tradewind.sources.tables import TICK_LOG_COLUMNS, Tables
+
+MESSAGE_KEY = ["id_name", "quote", "preset", "seq"]
 
 TICK_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("ts", TimestampNTZType()), StructField("time", StringType()),
@@ -39,21 +35,6 @@ TICK_SCHEMA = StructType([
     *[StructField(c, DoubleType()) for c in ["last", "change", "change_pct", "prior", "open", "high", "low", "volume", "value"]],
 ])
 
-EVENT_SCHEMA = StructType(
-    TICK_SCHEMA.fields
-    + [StructField("preset", StringType())]
-    + [StructField(c, DoubleType()) for c in LEVEL_COLUMNS]
-    + [
-        StructField("signal", StringType()), StructField("late", BooleanType()), StructField("side", StringType()),
-        StructField("send_buy", BooleanType()), StructField("send_sell", BooleanType()),
-    ]
-)
-STATE_SCHEMA = StructType([
-    StructField("send_buy", BooleanType()), StructField("send_sell", BooleanType()),
-    StructField("max_ts", LongType()), StructField("last_seq", LongType()),
-])
-EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
-
 
 def tick_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """``quote_ticks`` of a table folder as a stream (the folder may hold several part files)."""
@@ -63,198 +44,74 @@ def tick_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
     return reader.parquet(folder)
 
 
-def latch_groups(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Folds one (quote, preset)'s new polls, in ``seq`` order, through the latch.
-
-    Emits every processed poll with its lateness, alert side (or null) and the
-    flags after it. A poll is late when its stamp is not after the greatest
-    stamp already seen for the key; late polls change nothing.
-    """
-    frames = [c for c in chunks if not c.empty]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    if state.exists:
-        buy, sell, max_ts, last_seq = state.get
-    else:
-        buy = bool(pdf["init_buy"].iloc[0]) if pd.notna(pdf["init_buy"].iloc[0]) else False
-        sell = bool(pdf["init_sell"].iloc[0]) if pd.notna(pdf["init_sell"].iloc[0]) else True
-        max_ts, last_seq = None, None
-    pdf = pdf.sort_values("seq").drop_duplicates("seq")
-    if last_seq is not None:
-        pdf = pdf[pdf["seq"] > last_seq]
-    if pdf.empty:
-        yield pd.DataFrame(columns=EVENT_COLUMNS)
-        return
-    stamps = pdf["ts"].astype("datetime64[us]").astype("int64").tolist()
-    signals = pdf["signal"].tolist()
-    late_col, side_col, buy_col, sell_col = [], [], [], []
-    for stamp, signal in zip(stamps, signals):
-        late = max_ts is not None and stamp <= max_ts
-        max_ts = stamp if max_ts is None else max(max_ts, stamp)
-        side = None
-        if not late:
-            if signal == "Entry" and not buy:
-                side, buy, sell = "buy", True, False
-            elif signal == "Exit" and not sell:
-                side, buy, sell = "sell", False, True
-        late_col.append(late)
-        side_col.append(side)
-        buy_col.append(buy)
-        sell_col.append(sell)
-    out = pdf.assign(late=late_col, side=side_col, send_buy=buy_col, send_sell=sell_col)
-    state.update((buy, sell, int(max_ts), int(pdf["seq"].iloc[-1])))
-    yield out[EVENT_COLUMNS]
-
-
-def latch_stream(spark: SparkSession, folder: str, ticks: DataFrame) -> DataFrame:
-    """Session filter, watchlist join, tick signal and the stateful latch over a tick stream."""
-    t = Tables(spark, folder)
-    watch = I.watchlist(t.signal_log)
-    start = I.latch_state(t.tick_log, watch).select(
-        "quote", "preset", F.col("send_buy").alias("init_buy"), F.col("send_sell").alias("init_sell")
-    )
-    in_session = ticks.where(I.in_session("ts"))
-    enriched = I.with_signal(I.enrich(in_session, watch))
-    seeded = enriched.join(F.broadcast(start), ["quote", "preset"], "left")
-    return seeded.groupBy("quote", "preset").applyInPandasWithState(
-        latch_groups, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-class _BatchWriter:
-    """``foreachBatch`` sink: events and (optionally) routed alerts, one folder per batch id."""
+def store_polls(spark: SparkSession, folder: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stores all available new polls under ``out_dir`` and returns every poll stored there, once."""
+    target = os.path.join(out_dir, "polls")
 
-    def __init__(self, out_dir: str, subscribers: DataFrame | None):
-        self.out_dir = out_dir
-        self.subscribers = subscribers
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # a replayed batch writes a new attempt folder; readers drop repeated polls
+        batch.write.mode("errorifexists").parquet(f"{target}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # a replayed batch writes a new attempt folder; readers deduplicate by key
-        attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        batch = batch.persist()
-        batch.write.mode("errorifexists").parquet(os.path.join(self.out_dir, "events", attempt))
-        if self.subscribers is not None:
-            alerts = batch.where(F.col("side").isNotNull()).select(
-                "quote", "preset", "seq", "ts", "side", F.col("last").alias("price"),
-                F.col("breakout_l").alias("stop"),
-            ).withColumn("text", I.alert_text())
-            takers = self.subscribers.where(F.col("realtime")).select("id_name", "recipient", "preset")
-            outbox = takers.join(alerts, "preset")
-            outbox.write.mode("errorifexists").parquet(os.path.join(self.out_dir, "outbox", attempt))
-        batch.unpersist()
-
-
-def run_latch_stream(
-    spark: SparkSession, folder: str, out_dir: str, route: bool, files_per_trigger: int | None = None
-) -> None:
-    """Runs the latch stream over all available polls (``availableNow``), checkpointed in ``out_dir``."""
-    subs = refresh(Tables(spark, folder).subscribers) if route else None
-    events = latch_stream(spark, folder, tick_stream(spark, folder, files_per_trigger))
     query = (
-        events.writeStream.foreachBatch(_BatchWriter(out_dir, subs))
+        tick_stream(spark, folder, files_per_trigger).writeStream.foreachBatch(write)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
+        .trigger(availableNow=True).start()
     )
     query.awaitTermination()
+    if not exists(spark, target):
+        return spark.createDataFrame([], TICK_SCHEMA)
+    return spark.read.schema(TICK_SCHEMA).parquet(target).dropDuplicates(["seq"])
 
 
-def _events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(EVENT_SCHEMA).parquet(os.path.join(out_dir, "events"))
-
-
-def merged_tick_log(spark: SparkSession, folder: str, out_dir: str, cap: int = 20000) -> DataFrame:
-    """The tick log with the stream's minute snapshots and final flags merged in."""
-    ev = _events(spark, out_dir).dropDuplicates(["seq", "preset"])
-    snapshots = I.minute_snapshot(ev.select(*TICK_COLUMNS, "preset", *LEVEL_COLUMNS, "signal"))
-    flags = ev.groupBy("quote", "preset").agg(
-        F.max_by(F.struct("send_buy", "send_sell"), "seq").alias("f")
-    ).select("quote", "preset", "f.send_buy", "f.send_sell")
+def replay(spark: SparkSession, folder: str, polls: DataFrame, cap: int = 20000) -> tuple[DataFrame, DataFrame]:
+    """(alerts, merged tick log) of the stored polls, starting from the stored flags."""
     t = Tables(spark, folder)
     watch = I.watchlist(t.signal_log)
-    start = I.latch_state(t.tick_log, watch)
-    final = start.join(flags.withColumnsRenamed({"send_buy": "_b", "send_sell": "_s"}), ["quote", "preset"], "left")
-    final = final.select(
-        "quote", "preset",
-        F.coalesce("_b", "send_buy").alias("send_buy"), F.coalesce("_s", "send_sell").alias("send_sell"),
-    )
-    return I.merge_tick_log(t.tick_log, snapshots, final, cap)
+    state = I.latch_state(t.tick_log, watch)
+    scanned = I.scan_signals(I.with_signal(I.enrich(I.session_ticks(polls), watch)))
+    flags = I.flags_from_scan(scanned, state)
+    return I.alerts_from_scan(scanned, state), I.merge_tick_log(t.tick_log, I.minute_snapshot(scanned), flags, cap)
 
 
-def intraday_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Streams the polls through the latch and returns the routed, worded alerts.
+def intraday_alert_stream(
+    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streams the polls in and returns the routed, worded alerts of all polls so far.
 
-    Also merges the minute snapshots into a new version of the tick log under ``out_dir``.
+    New messages go to the outbox under ``out_dir``, and the minute snapshots are merged
+    into a new version of the tick log there.
     """
-    from tradewind.sources.sinks import write_version
-
     out = out_dir or scratch_path(spark, "alert-stream")
-    run_latch_stream(spark, folder, out, route=True)
-    write_version(merged_tick_log(spark, folder, out), os.path.join(out, "tick_log"))
-    outbox = spark.read.parquet(os.path.join(out, "outbox")).drop("batch", "attempt")
-    return outbox.dropDuplicates(["id_name", "quote", "preset", "seq"]).select(
-        "id_name", "recipient", "quote", "preset", "seq", "ts", "side", "price", "stop", "text"
-    )
-
-
-def intraday_record_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Streams the polls through the latch without routing; returns the merged tick log."""
-    from tradewind.sources.sinks import write_version
-
+    alerts, tick_log = replay(spark, folder, store_polls(spark, folder, out, files_per_trigger))
+    messages = I.routed_messages(alerts, refresh(Tables(spark, folder).subscribers))
+    outbox = os.path.join(out, "outbox")
+    sent = spark.read.schema(messages.schema).parquet(outbox) if exists(spark, outbox) else messages.limit(0)
+    messages.join(sent, MESSAGE_KEY, "left_anti").write.mode("errorifexists").parquet(
+        os.path.join(outbox, f"run={uuid.uuid4().hex[:12]}"))
+    write_version(tick_log, os.path.join(out, "tick_log"))
+    return messages
+
+
+def intraday_record_stream(
+    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streams the polls in without routing; returns the merged tick log."""
     out = out_dir or scratch_path(spark, "record-stream")
-    run_latch_stream(spark, folder, out, route=False)
-    path = write_version(merged_tick_log(spark, folder, out), os.path.join(out, "tick_log"))
+    _, tick_log = replay(spark, folder, store_polls(spark, folder, out, files_per_trigger))
+    path = write_version(tick_log, os.path.join(out, "tick_log"))
     return spark.read.parquet(path).select(*TICK_LOG_COLUMNS)
 
 
-class _MinuteWriter:
-    def __init__(self, out_dir: str):
-        self.out_dir = out_dir
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
-            os.path.join(self.out_dir, "minutes", attempt)
-        )
-
-
 def tick_minute_stream(
-    spark: SparkSession, folder: str, out_dir: str | None = None, lateness: str = "1 day",
-    files_per_trigger: int | None = None,
+    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Streams polls into one row per (quote, day, hour, minute): the minute's last poll
-    and its number of distinct polls.
-
-    Repeated polls are dropped with ``dropDuplicatesWithinWatermark``; the watermark
-    (``lateness``, far beyond the polls' real lateness) only bounds the state. Each
-    batch writes its updated minutes; the newest batch's row per minute is the result.
-    """
+    and its number of distinct polls, however late they arrive."""
     out = out_dir or scratch_path(spark, "minute-stream")
-    ticks = (
-        tick_stream(spark, folder, files_per_trigger)
-        .withColumn("ts_evt", F.col("ts").cast("timestamp"))
-        .withWatermark("ts_evt", lateness)
-        .dropDuplicatesWithinWatermark(["seq"])
-    )
-    per_minute = ticks.groupBy(F.window("ts_evt", "1 minute").alias("w"), "quote").agg(
-        F.max_by(
-            F.struct("seq", "ts", "last", "high", "low", "volume", "value"), F.struct("ts", "seq")
-        ).alias("r"),
-        F.count(F.lit(1)).alias("n_polls"),
-    )
-    query = (
-        per_minute.writeStream.outputMode("update").foreachBatch(_MinuteWriter(out))
-        .option("checkpointLocation", os.path.join(out, "checkpoint"))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    rows = spark.read.parquet(os.path.join(out, "minutes")).drop("batch", "attempt").dropDuplicates(["w", "quote", "_batch"])
-    latest = rows.groupBy("w", "quote").agg(F.max_by(F.struct("r", "n_polls"), "_batch").alias("x"))
-    return latest.select(
-        "quote", F.to_date("x.r.ts").alias("day"), F.hour("x.r.ts").alias("hour"), F.minute("x.r.ts").alias("minute"),
-        *[F.col(f"x.r.{c}").alias(c) for c in ("seq", "ts", "last", "high", "low", "volume", "value")],
-        F.col("x.n_polls").alias("n_polls"),
-    )
+    polls = store_polls(spark, folder, out, files_per_trigger)
+    fields = ["seq", "ts", "last", "high", "low", "volume", "value"]
+    minutes = polls.groupBy("quote", F.date_trunc("minute", "ts").alias("_minute")).agg(
+        F.max_by(F.struct(*fields), F.struct("ts", "seq")).alias("r"), F.count(F.lit(1)).alias("n_polls"))
+    return minutes.select(
+        "quote", F.to_date("r.ts").alias("day"), F.hour("r.ts").alias("hour"), F.minute("r.ts").alias("minute"),
+        *[F.col(f"r.{c}").alias(c) for c in fields], "n_polls")
