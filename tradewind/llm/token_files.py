@@ -18,10 +18,10 @@ The table is plain Parquet with one row per block:
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -48,8 +48,10 @@ BLOCK_SCHEMA = (
     " left array<int>, right array<int>, expansion array<int>"
 )
 
-# White space after a space changes how the vocabulary splits the text there, as special tokens do.
-_UNEVEN = re.compile(r" (?:\s|$)|<\|")
+
+def is_uneven(form: str) -> bool:
+    """Whether the text around a form must be encoded whole: white space after a space, or a special token."""
+    return not form or form[0].isspace() or "<|" in form
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -76,6 +78,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.forms: dict[str, int] = {}
+        self.uneven: set[str] = set()
         self.ids = np.zeros(0, dtype=np.int32)
         self.starts = np.zeros(0, dtype=np.int64)
         self.lengths = np.zeros(0, dtype=np.int64)
@@ -94,17 +97,17 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without an end id."""
-        even = [i for i, t in enumerate(texts) if not _UNEVEN.search(t)]
-        cut = {i: texts[i].split(" ") for i in even}
         if len(self.forms) > CACHE_FORMS:
             self.forget()
-        new = {w for words in cut.values() for w in words[1:]} - self.forms.keys()
+        cut = [text.split(" ") for text in texts]
+        new = set(chain.from_iterable(words[1:] for words in cut)) - self.forms.keys() - self.uneven
+        self.uneven |= {form for form in new if is_uneven(form)}
+        new -= self.uneven
         if new:
             self.learn(sorted(new))
         result = []
-        for i, text in enumerate(texts):
-            words = cut.get(i)
-            if words is None:
+        for text, words in zip(texts, cut):
+            if self.uneven and not self.uneven.isdisjoint(words[1:]):
                 result.append(self.whole(text))
                 continue
             at = np.fromiter(map(self.forms.__getitem__, words[1:]), dtype=np.int64, count=len(words) - 1)
@@ -122,23 +125,29 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     """(symbols, left, right, expansion) of a block's ids."""
     symbols = ids.astype(np.int64)
     rules, expansion = [], []
-    buckets = 1 << 20
+    buckets = 1 << 18
     for _ in range(ROUNDS):
         if len(symbols) < 2 * MIN_PAIR_COUNT:
             break
         pairs = (symbols[:-1] << 32) | symbols[1:]
         slots = (symbols[:-1] * 1000003 + symbols[1:]) & (buckets - 1)
         heavy = np.bincount(slots, minlength=buckets)
-        limit = max(MIN_PAIR_COUNT, np.partition(heavy, -2 * RULES_PER_ROUND)[-2 * RULES_PER_ROUND])
-        # only pairs in well-filled buckets can be frequent; these are counted exactly
-        places = np.flatnonzero(heavy[slots] >= limit)
-        values, counts = np.unique(pairs[places], return_counts=True)
-        chosen = np.sort(values[np.argsort(-counts, kind="stable")[:RULES_PER_ROUND]][:int((counts >= MIN_PAIR_COUNT).sum())])
-        if not len(chosen):
+        fullest = np.sort(np.argpartition(heavy, -RULES_PER_ROUND)[-RULES_PER_ROUND:])
+        number = np.full(buckets, -1, dtype=np.int32)
+        number[fullest] = np.arange(len(fullest))
+        bucket = number[slots]
+        places = np.flatnonzero(bucket >= 0)
+        bucket = bucket[places]
+        # each of the fullest buckets stands for one pair, the first that fell into it, counted exactly
+        chosen = np.zeros(len(fullest), dtype=np.int64)
+        chosen[bucket[::-1]] = pairs[places[::-1]]
+        same = chosen[bucket] == pairs[places]
+        places, bucket = places[same], bucket[same]
+        frequent = np.bincount(bucket, minlength=len(fullest)) >= MIN_PAIR_COUNT
+        if not frequent.any():
             break
-        rule = np.searchsorted(chosen, pairs[places])
-        hit = chosen[np.minimum(rule, len(chosen) - 1)] == pairs[places]
-        places, rule = places[hit], rule[hit]
+        chosen, renumbered = chosen[frequent], np.cumsum(frequent) - 1
+        places, rule = places[frequent[bucket]], renumbered[bucket[frequent[bucket]]]
         # of overlapping pairs every second one is replaced
         run = np.concatenate([[0], np.flatnonzero(np.diff(places) > 1) + 1])
         offset = np.arange(len(places)) - np.repeat(run, np.diff(run, append=len(places)))
