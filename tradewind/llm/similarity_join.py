@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
 
     ``class_id`` is the least doc_id of the documents connected by links,
     ``n_links`` how many documents overlap with this one by ``threshold`` or more,
-    and ``keep`` marks one row per class. Null, empty and wordless texts are linked
+    and ``keep`` marks the rows of the least id. Null, empty and wordless texts are linked
     to nothing and each form a class of their own. A document without an id is
     linked to its exact copies only. Repeated rows are copies of each other.
     An empty table gives no rows.
