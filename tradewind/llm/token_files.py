@@ -21,10 +21,11 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,12 +42,18 @@ ROUNDS = 6
 RULES_PER_ROUND = 512
 # A pair must occur this often to be worth a rule.
 MIN_PAIR_COUNT = 32
+# Number of the forms that are not looked up.
+UNEVEN = -1
 # Distinct word forms remembered by a task before it starts over.
 CACHE_FORMS = 1_000_000
+TEXTS_AT_ONCE = 2000
 BLOCK_SCHEMA = (
     "part int, block int, doc_ids array<long>, lengths array<int>, symbols array<int>,"
     " left array<int>, right array<int>, expansion array<int>"
 )
+ARROW_SCHEMA = pa.schema(
+    [("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64()))]
+    + [(name, pa.list_(pa.int32())) for name in ("lengths", "symbols", "left", "right", "expansion")])
 
 
 def is_uneven(form: str) -> bool:
@@ -78,7 +85,6 @@ class Encoder:
 
     def forget(self) -> None:
         self.forms: dict[str, int] = {}
-        self.uneven: set[str] = set()
         self.ids = np.zeros(0, dtype=np.int32)
         self.starts = np.zeros(0, dtype=np.int64)
         self.lengths = np.zeros(0, dtype=np.int64)
@@ -87,33 +93,38 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int32)
 
     def learn(self, words: list[str]) -> None:
-        found = [self.whole(" " + " ".join(words[i:i + 200])) for i in range(0, len(words), 200)]
-        ids = np.concatenate(found)
+        if not words:
+            return
+        ids = np.concatenate([self.whole(" " + " ".join(words[i:i + 200])) for i in range(0, len(words), 200)])
         starts = np.flatnonzero(self.opens[ids])
-        self.forms.update(zip(words, range(len(self.forms), len(self.forms) + len(words))))
+        self.forms.update(zip(words, range(len(self.starts), len(self.starts) + len(words))))
         self.starts = np.concatenate([self.starts, starts + len(self.ids)])
         self.lengths = np.concatenate([self.lengths, np.diff(starts, append=len(ids))])
         self.ids = np.concatenate([self.ids, ids])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, without an end id."""
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, without an end id; null counts as empty."""
         if len(self.forms) > CACHE_FORMS:
             self.forget()
-        cut = [text.split(" ") for text in texts]
-        new = set(chain.from_iterable(words[1:] for words in cut)) - self.forms.keys() - self.uneven
-        self.uneven |= {form for form in new if is_uneven(form)}
-        new -= self.uneven
-        if new:
-            self.learn(sorted(new))
-        result = []
-        for text, words in zip(texts, cut):
-            if self.uneven and not self.uneven.isdisjoint(words[1:]):
-                result.append(self.whole(text))
-                continue
-            at = np.fromiter(map(self.forms.__getitem__, words[1:]), dtype=np.int64, count=len(words) - 1)
-            rest = self.ids[gather(self.starts[at], self.lengths[at])]
-            result.append(np.concatenate([self.whole(words[0]), rest]) if words[0] else rest)
-        return result
+        texts = texts.cast(pa.large_string()).fill_null("")
+        cut = pc.split_pattern(texts, " ")
+        words = cut.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        new = [form for form in distinct if form not in self.forms]
+        self.forms.update((form, UNEVEN) for form in new if is_uneven(form))
+        self.learn([form for form in new if form not in self.forms])
+        numbers = np.fromiter(map(self.forms.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        numbers = numbers[words.indices.to_numpy()]
+        ends = np.cumsum(pc.list_value_length(cut).to_numpy())
+        for i, end in enumerate(ends.tolist()):
+            first = int(ends[i - 1]) if i else 0
+            at = numbers[first + 1:end]
+            if (at == UNEVEN).any():
+                yield self.whole(texts[i].as_py())
+            else:
+                # no space opens the first word
+                yield np.concatenate([
+                    self.whole(distinct[words.indices[first].as_py()]), self.ids[gather(self.starts[at], self.lengths[at])]])
 
 
 @lru_cache(maxsize=1)
@@ -201,25 +212,23 @@ def decode_slice(block: dict, start: int, end: int) -> np.ndarray:
     return expand(symbols[first:last], left, right, expansion)[start - skipped:end - skipped]
 
 
-def encode_blocks(batches: Iterator[pd.DataFrame], tokenizer_path: str) -> Iterator[pd.DataFrame]:
+def encode_blocks(batches: Iterator[pa.RecordBatch], tokenizer_path: str) -> Iterator[pa.RecordBatch]:
     """Turns a partition's documents, in order, into compressed blocks."""
     part, block = TaskContext.get().partitionId(), 0
     held: list[np.ndarray] = []
     doc_ids: list = []
 
-    def packed() -> pd.DataFrame:
+    def packed() -> pa.RecordBatch:
         symbols, left, right, expansion = compress(np.concatenate(held))
-        return pd.DataFrame({
-            "part": [part], "block": [block], "doc_ids": [doc_ids], "lengths": [[len(h) for h in held]],
-            "symbols": [symbols], "left": [left], "right": [right], "expansion": [expansion]})
+        columns = [part, block, doc_ids, [len(h) for h in held], symbols, left, right, expansion]
+        return pa.record_batch([pa.array([c], type=field.type) for c, field in zip(columns, ARROW_SCHEMA)], schema=ARROW_SCHEMA)
 
     size = 0
     for batch in batches:
-        texts = [t or "" for t in batch["text"]]
-        keys = [None if pd.isna(k) else int(k) for k in batch["doc_id"]]
-        for first in range(0, len(texts), 500):
-            encoded = encoder(tokenizer_path).encode(texts[first:first + 500])
-            for key, ids in zip(keys[first:first + 500], encoded):
+        keys = batch.column("doc_id").to_pylist()
+        for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            texts = batch.column("text").slice(first, TEXTS_AT_ONCE)
+            for key, ids in zip(keys[first:first + TEXTS_AT_ONCE], encoder(tokenizer_path).encode(texts)):
                 held.append(np.append(ids, np.int32(END_ID)))
                 doc_ids.append(key)
                 size += len(ids) + 1
@@ -237,7 +246,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
     written one after the other. An empty table gives an empty set of files.
     """
     ordered = docs.select("doc_id", "text").repartitionByRange(F.col("doc_id").asc_nulls_first())
-    ordered.sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text").mapInPandas(
+    ordered.sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text").mapInArrow(
         lambda batches: encode_blocks(batches, tokenizer_path), BLOCK_SCHEMA
     ).write.mode("errorifexists").parquet(path)
 
