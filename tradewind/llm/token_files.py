@@ -42,6 +42,8 @@ ROUNDS = 6
 RULES_PER_ROUND = 512
 # A pair must occur this often to be worth a rule.
 MIN_PAIR_COUNT = 32
+# Marks that may close a word.
+MARKS = ".,;:!?"
 # Number of the forms that are not looked up.
 UNEVEN = -1
 # Distinct word forms remembered by a task before it starts over.
@@ -93,14 +95,27 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int32)
 
     def learn(self, words: list[str]) -> None:
+        """Adds new forms. Closing marks have ids of their own, so a word is encoded once for all that follow it."""
         if not words:
             return
-        ids = np.concatenate([self.whole(" " + " ".join(words[i:i + 200])) for i in range(0, len(words), 200)])
+        stems = [stem if (stem := word.rstrip(MARKS))[-1:].isalnum() else word for word in words]
+        distinct = list(dict.fromkeys(stems))
+        ids = np.concatenate([self.whole(" " + " ".join(distinct[i:i + 200])) for i in range(0, len(distinct), 200)])
         starts = np.flatnonzero(self.opens[ids])
+        tails = [word[len(stem):] for word, stem in zip(words, stems)]
+        closing = {tail: self.whole(tail) for tail in set(tails)}
+        tail_starts = dict(zip(closing, (len(ids) + np.cumsum([0, *map(len, closing.values())])).tolist()))
+        place = dict(zip(distinct, range(len(distinct))))
+        stem_at = np.fromiter(map(place.__getitem__, stems), dtype=np.int64, count=len(words))
+        tail_at = np.fromiter(map(tail_starts.__getitem__, tails), dtype=np.int64, count=len(words))
+        tail_lengths = np.fromiter((len(closing[tail]) for tail in tails), dtype=np.int64, count=len(words))
+        stem_lengths = np.diff(starts, append=len(ids))[stem_at]
+        parts = gather(np.stack([starts[stem_at], tail_at], axis=1).ravel(), np.stack([stem_lengths, tail_lengths], axis=1).ravel())
+        lengths = stem_lengths + tail_lengths
         self.forms.update(zip(words, range(len(self.starts), len(self.starts) + len(words))))
-        self.starts = np.concatenate([self.starts, starts + len(self.ids)])
-        self.lengths = np.concatenate([self.lengths, np.diff(starts, append=len(ids))])
-        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, np.concatenate([ids, *closing.values()])[parts]])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, without an end id; null counts as empty."""
@@ -109,7 +124,7 @@ class Encoder:
         texts = texts.cast(pa.large_string()).fill_null("")
         cut = pc.split_pattern(texts, " ")
         words = cut.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [form for form in distinct if form not in self.forms]
         self.forms.update((form, UNEVEN) for form in new if is_uneven(form))
         self.learn([form for form in new if form not in self.forms])
