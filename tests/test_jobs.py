@@ -1,10 +1,12 @@
 """Persisted job steps: versioned writes, idempotent reruns, quarantines."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from tradewind.operators.signal_log import append_run
 from tradewind.plans import daily, intraday, loads, reports
 from tradewind.sources.sinks import latest_version
 
@@ -52,7 +54,34 @@ def test_tick_quarantine_and_log_version(spark, sf001):
     quarantine = intraday.run_tick_validation(spark, sf001, os.path.join(work, "quarantine"))
     assert spark.read.parquet(quarantine).count() > 0
     path = intraday.run_tick_log_merge(spark, sf001, os.path.join(work, "tick_log"))
-    assert spark.read.parquet(path).count() == intraday.tick_log_merge(spark, sf001).count()
+    assert spark.read.parquet(path).count() == intraday.tick_log_merge(spark, sf001, cap=None).count()
+    again = intraday.run_tick_log_merge(spark, sf001, os.path.join(work, "tick_log"))
+    assert spark.read.parquet(path).exceptAll(spark.read.parquet(again)).isEmpty()
+
+
+def test_rerun_keeps_numbers_when_the_last_row_was_superseded(spark, sf001):
+    log = reports._log(spark, sf001).limit(3).withColumns({
+        "seq": F.monotonically_increasing_id() + 1, "rec_date": F.lit("2026-01-05").cast("date")}).checkpoint()
+    day = "2026-01-06"
+    run = log.where("seq = 3").withColumns({"seq": F.lit(1), "rec_date": F.lit(day).cast("date")})
+    once = append_run(log, run, day)
+    assert _rows(once.select("seq")) == _rows(append_run(once, run, day).select("seq")) == [(1,), (2,), (3,), (4,)]
+
+
+def test_report_completes_after_a_broken_write(spark, sf001):
+    work = tempfile.mkdtemp(prefix="broken-")
+    run_ts = dt.datetime(2026, 1, 5, 18)
+    os.makedirs(os.path.join(work, "outbox", "run=20260105T180000", "v=2026", "_temporary"))
+    out = reports.run_subscriber_report(spark, sf001, os.path.join(work, "outbox"), os.path.join(work, "subs"), run_ts)
+    assert spark.read.parquet(out["outbox"]).count() == reports.subscriber_report(spark, sf001).count()
+
+
+def test_presets_come_from_the_last_sheet_row(spark):
+    # made-up sheet rows
+    sheet = spark.createDataFrame(
+        [("fast", "old", 1.0, 1), ("fast", None, 2.0, 3), ("Fast", "other", 5.0, 2)],
+        "preset string, description string, value double, sheet_row int")
+    assert _rows(loads.refresh_presets(sheet)) == [("Fast", "other", 5.0, 2), ("fast", None, 2.0, 3)]
 
 
 def test_page_loads_write_stores_and_quarantines(spark, sf001):

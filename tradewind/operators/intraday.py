@@ -189,8 +189,8 @@ def minute_snapshot(signals: DataFrame) -> DataFrame:
     ).withColumn("hour", F.hour("ts")).withColumn("minute", F.minute("ts")).select(*SNAPSHOT_COLUMNS)
 
 
-def merge_tick_log(tick_log: DataFrame, snapshots: DataFrame, flags: DataFrame, cap: int = 20000) -> DataFrame:
-    """Today's minute snapshots merged into the tick log, flags refreshed, newest ``cap`` rows kept."""
+def merge_tick_log(tick_log: DataFrame, snapshots: DataFrame, flags: DataFrame, cap: int | None = 20000) -> DataFrame:
+    """Today's minute snapshots merged into the tick log, flags refreshed, newest ``cap`` rows (None: all) kept."""
     new = snapshots.select(
         *TICK_COLUMNS, "preset", *LEVEL_COLUMNS, F.coalesce("signal", F.lit("")).alias("signal"),
         F.lit(None).cast("string").alias("send_buy"), F.lit(None).cast("string").alias("send_sell"),
@@ -210,7 +210,7 @@ def merge_tick_log(tick_log: DataFrame, snapshots: DataFrame, flags: DataFrame,
         F.coalesce("_lb", "s.send_buy").alias("send_buy"),
         F.coalesce("_ls", "s.send_sell").alias("send_sell"),
     ).select(*TICK_LOG_COLUMNS)
-    return out.orderBy(F.col("ts").desc(), F.col("seq").desc()).limit(cap)
+    return out if cap is None else out.orderBy(F.col("ts").desc(), F.col("seq").desc()).limit(cap)
 
 
 def route(alerts: DataFrame, subscribers: DataFrame) -> DataFrame:

@@ -33,20 +33,24 @@ def latest_batch(log: DataFrame) -> DataFrame:
     return log.join(F.broadcast(last), "rec_date", "left_semi")
 
 
-def merge_log(log: DataFrame, new_rows: DataFrame, rec_date, cap: int = 6000) -> DataFrame:
-    """The merged log after a run for ``rec_date``.
+def append_run(log: DataFrame, new_rows: DataFrame, rec_date) -> DataFrame:
+    """Every row of ``log`` and the new rows of a run for ``rec_date``.
 
     Old rows of the same run date are dropped (so a rerun replaces them); the
-    new rows are numbered after the greatest remaining ``seq``; the union keeps
-    the latest copy per (date, quote, preset) and then the newest ``cap`` rows.
+    new rows are numbered after the greatest remaining ``seq``. Rows that a newer
+    copy supersedes stay, so a rerun finds the same greatest ``seq`` again.
     ``new_rows`` carry a 1-based ``seq`` within the run.
     """
     day = F.lit(rec_date).cast("date")
     kept = log.where(F.col("rec_date") != day)
     base = kept.agg(F.max("seq")).first()[0] or 0
     numbered = new_rows.withColumn("seq", (F.lit(base) + F.col("seq")).cast("long"))
-    merged = append_by_name(kept, numbered).select(*SIGNAL_LOG_COLUMNS)
-    return retain_last(dedup_log(merged), cap, ["seq"])
+    return append_by_name(kept, numbered).select(*SIGNAL_LOG_COLUMNS)
+
+
+def merge_log(log: DataFrame, new_rows: DataFrame, rec_date, cap: int = 6000) -> DataFrame:
+    """The log after a run for ``rec_date``: the latest copy per (date, quote, preset), the newest ``cap`` rows."""
+    return retain_last(dedup_log(append_run(log, new_rows, rec_date)), cap, ["seq"])
 
 
 def transitions(dedup: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def minute_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return I.minute_snapshot(_signals(spark, folder))
 
 
-def tick_log_merge(spark: SparkSession, folder: str, cap: int = TICK_LOG_CAP, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+def tick_log_merge(spark: SparkSession, folder: str, cap: int | None = TICK_LOG_CAP, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Today's minute snapshots merged into the tick log with each key's final flags."""
     scanned = I.scan_signals(_signals(spark, folder), bucket_size)
     flags = I.flags_from_scan(scanned, _state(spark, folder))
@@ -124,8 +124,19 @@ def run_tick_validation(spark: SparkSession, folder: str, quarantine: str) -> st
     return write_version(checked.where(any_flag), quarantine)
 
 
-def run_tick_log_merge(spark: SparkSession, folder: str, log_base: str, cap: int = TICK_LOG_CAP) -> str:
-    """Writes the merged tick log as a new version under ``log_base``."""
-    from tradewind.sources.sinks import write_version
+def run_tick_log_merge(spark: SparkSession, folder: str, log_base: str, bucket_size: int = DEFAULT_BUCKET) -> str:
+    """Merges the polls into the newest tick log under ``log_base`` (at first the stored
+    one) and writes every row of the result as a new version.
+
+    Alerts go on from the flags logged before the first day of the polls, so a rerun
+    writes the same log again.
+    """
+    from tradewind.sources import sinks
 
-    return write_version(tick_log_merge(spark, folder, cap), log_base)
+    t = Tables(spark, folder)
+    log = sinks.newest(spark, log_base, t.tick_log)
+    first_day = t.quote_ticks.agg(F.min(F.to_date("ts"))).first()[0]
+    earlier = log if first_day is None else log.where(F.to_date("ts") < F.lit(first_day))
+    scanned = I.scan_signals(_signals(spark, folder), bucket_size)
+    flags = I.flags_from_scan(scanned, I.latch_state(earlier, _watch(spark, folder)))
+    return sinks.write_version(I.merge_tick_log(log, I.minute_snapshot(scanned), flags, cap=None), log_base)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tradewind.operators import subscribers as SUB
 from tradewind.operators.tables import retain_last
 from tradewind.operators.bars import latest_load
 from tradewind.plans import daily
+from tradewind.sources import sinks
 from tradewind.sources.tables import SIGNAL_LOG_COLUMNS, Tables
 
 LOG_CAP = 6000
@@ -182,46 +184,32 @@ def subscriber_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- persisted job steps ------------------------------------------------------------
 
-def _current_log(spark: SparkSession, folder: str, log_base: str) -> DataFrame:
-    from tradewind.sources.sinks import latest_version
-
-    path = latest_version(spark, log_base)
-    return spark.read.parquet(path).select(*SIGNAL_LOG_COLUMNS) if path else _log(spark, folder)
-
-
-def run_signal_log_publish(spark: SparkSession, folder: str, log_base: str, rec_date=None, cap: int = LOG_CAP) -> str:
-    """Merges one run into the newest log version under ``log_base`` (or the stored
-    log when there is none yet) and writes the result as a new version.
+def run_signal_log_publish(spark: SparkSession, folder: str, log_base: str, rec_date=None) -> str:
+    """Adds one run to the newest log version under ``log_base`` (or the stored log
+    when there is none yet) and writes the whole log as a new version.
 
     A rerun for the same run date drops that date's rows first, so it writes the
-    same log again.
+    same log again. Readers drop superseded copies (:func:`signal_log_dedup`).
     """
-    from tradewind.sources.sinks import write_version
-
     day = daily._as_of(spark, folder, rec_date)
     ranked = S.rank_signals(daily.daily_screen(spark, folder, day))
-    merged = SL.merge_log(_current_log(spark, folder, log_base), ranked, day, cap)
-    return write_version(merged, log_base)
+    log = sinks.newest(spark, log_base, _log(spark, folder))
+    return sinks.write_version(SL.append_run(log, ranked, day), log_base)
 
 
 def run_subscriber_report(
     spark: SparkSession, folder: str, outbox_base: str, sheet_base: str, run_ts=None
 ) -> dict[str, str]:
-    """Writes the run's outbox and stamps ``last_sent`` on the subscriber sheet.
+    """Writes the run's outbox and stamps ``last_sent`` on the newest subscriber sheet.
 
-    The outbox of a run goes to its own ``run=<timestamp>`` folder, written only
-    when that run has none yet, so rerunning the same run sends nothing twice
-    (its rows are keyed by id_name and seq). The stamped sheet is written as a
-    new version.
+    The outbox of a run lies in its own ``run=<timestamp>`` folder. It is written only
+    while that run has no finished one, so a rerun sends nothing twice (rows are keyed
+    by id_name and seq) and a write that broke off does not stop it. The stamped sheet
+    is written as a new version.
     """
-    import os
-
-    from tradewind.sources import sinks
-    from tradewind.sources.sinks import write_version
-
     ts = run_ts if run_ts is not None else default_run_ts(spark, folder)
     run_dir = os.path.join(outbox_base, f"run={ts:%Y%m%dT%H%M%S}")
-    if not sinks.exists(spark, os.path.join(run_dir, "_SUCCESS")):
-        subscriber_report(spark, folder).write.mode("errorifexists").parquet(run_dir)
-    sheet = write_version(subscriber_last_sent_update(spark, folder, ts), sheet_base)
-    return {"outbox": run_dir, "subscribers": sheet}
+    outbox = sinks.latest_version(spark, run_dir) or sinks.write_version(subscriber_report(spark, folder), run_dir)
+    sheet = sinks.newest(spark, sheet_base, Tables(spark, folder).subscribers)
+    stamped = SUB.stamp_last_sent(sheet, SUB.refresh(sheet).where(F.col("active")), ts)
+    return {"outbox": outbox, "subscribers": sinks.write_version(stamped, sheet_base)}

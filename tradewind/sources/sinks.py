@@ -51,6 +51,12 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def newest(spark: SparkSession, base: str, first: DataFrame) -> DataFrame:
+    """The newest finished version under ``base``, or ``first`` while there is none; with the columns of ``first``."""
+    path = latest_version(spark, base)
+    return spark.read.parquet(path).select(*first.columns) if path else first
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists (through the Hadoop file system)."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
