@@ -75,14 +75,20 @@ def presence(rows: list[np.ndarray], features: np.ndarray) -> np.ndarray:
     return grid
 
 
+def texts_with(rows: list[np.ndarray]) -> np.ndarray:
+    """For each feature the number of texts that have it; added up text by text to save memory."""
+    counts = np.zeros(1 << FEATURE_BITS, dtype=np.int32)
+    for words in rows:  # without repeats
+        counts[words] += 1
+    return counts
+
+
 def telling_features(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> np.ndarray:
     """The features that toxic texts have more often than clean ones, by the most standard errors.
 
     The clean share of a feature is its unlabelled share less the expected toxic part.
     """
-    size = 1 << FEATURE_BITS
-    toxic = np.bincount(np.concatenate(positive), minlength=size)
-    common = np.bincount(np.concatenate(unlabelled), minlength=size)
+    toxic, common = texts_with(positive), texts_with(unlabelled)
     possible = np.flatnonzero(toxic >= 3)
     toxic, common = toxic[possible] / len(positive), common[possible] / len(unlabelled)
     clean = np.maximum(common - prior * toxic, 0) / (1 - prior)
