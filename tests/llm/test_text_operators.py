@@ -103,6 +103,19 @@ def test_quality_rejects_documents_made_of_shared_lines(spark):
     assert not kept[100] and kept[101] and kept[8]
 
 
+def test_quality_counts_documents_of_one_length_but_not_copies(spark):
+    rng = random.Random(7)
+    menu, notice = prose(rng, 30), prose(rng, 30)
+    pages = [menu + "\n" + prose(rng, 40, ["ka", "lo", "mi"]) for _ in range(20)]
+    copy = notice + "\n" + prose(rng, 200)
+    rows = [(i, t, "h") for i, t in enumerate([*pages, *[copy] * 20])]
+    rows += [(None, menu, "h"), (None, prose(rng, 80), "h")]
+    out = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    shared = {r["doc_id"]: r["shared_chars"] for r in out if r["doc_id"] is not None}
+    assert all(shared[i] == len(menu) for i in range(20)) and not any(shared[i] for i in range(20, 40))
+    assert sorted(r["shared_chars"] for r in out if r["doc_id"] is None) == [0, len(menu)]
+
+
 def test_contamination_matches_a_plain_search(spark, docs, texts):
     rng = random.Random(9)
     planted = texts[4].upper().split(" ")

@@ -6,10 +6,8 @@ counted per host. Lines above the limit are removed; a document that keeps too
 small a share of its text is rejected. Simple counts of the text itself reject
 very short and very repetitive documents.
 
-Versions of one text (exact or edited copies) must not make their own lines look
-like boilerplate, since choosing among copies is another step's work. They have
-nearly the same length, so documents of the same size class, about 6% wide, count
-once.
+Exact copies of a text must not make its lines look like boilerplate, since choosing
+among copies is another step's work. So documents with one text count once.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.text import read_documents, stored, words_of
 
-# Distinct documents (size classes) of one host that may share a line.
+# Distinct texts of one host that may share a line.
 MAX_LINE_DOCUMENTS = 12
 # Least share of its characters that a document keeps once the shared lines are gone.
 MIN_KEPT_SHARE = 0.2
@@ -59,13 +57,13 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, source, text) with the counts of each text and ``base_failed``."""
+    """``docs`` (row, doc_id, text) with the counts of each text and ``base_failed``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r")) != "")
-    counted = _repeated_words(docs.select("doc_id", "source", "text", words_of(F.col("text")).alias("_words")))
+    counted = _repeated_words(docs.select("row", "doc_id", "text", words_of(F.col("text")).alias("_words")))
     n_words = F.size("_words").cast("long")
     return counted.select(
-        "doc_id", "source",
+        "row", "doc_id",
         F.length(text).alias("n_chars"),
         n_words.alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
@@ -77,27 +75,34 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, size_class, line, line_chars): every line with a word, normalised and hashed.
+    """(row, at, content, source, line, line_chars): every line with a word, normalised and hashed.
 
     Case and outer white space do not make a line another one.
     """
-    size_class = F.floor(F.log(F.length("text").cast("double")) * 16)
     lines = docs.where(F.col("text").isNotNull()).select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("source"), size_class.alias("size_class"),
-        F.explode(F.split(F.lower("text"), "\n")).alias("_line"))
+        "row", F.xxhash64("text").alias("content"), F.coalesce("source", F.lit("")).alias("source"),
+        F.posexplode(F.split(F.lower("text"), "\n")).alias("at", "_line"))
     trimmed = F.btrim("_line", F.lit(" \t\x0b\f\r"))
     return lines.where(trimmed != "").select(
-        "doc_id", "source", "size_class", F.xxhash64(trimmed).alias("line"), F.length("_line").alias("line_chars"))
+        "row", "at", "content", "source", F.xxhash64(trimmed).alias("line"), F.length("_line").alias("line_chars"))
 
 
-def shared_lines(lines: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
-    """(source, line) held by more than ``max_documents`` distinct documents of the host."""
-    return (
-        lines.groupBy("source", "line", "size_class").agg(F.lit(1).alias("_seen"))
+def shared_lines(docs: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
+    """(row, at, source, line, line_chars) of the lines that more than ``max_documents`` documents of the host hold.
+
+    ``docs`` is (row, source, text). Exact copies count as one document.
+    """
+    lines = document_lines(docs)
+    # stored, so that Spark sees a list's true size and broadcasts it only when small
+    frequent = stored(
+        lines.groupBy("source", "line").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_documents)
+        .select("source", "line"), "frequent-lines")
+    held = stored(lines.join(frequent, ["source", "line"], "left_semi"), "held-lines")
+    shared = stored(
+        held.groupBy("source", "line", "content").agg(F.lit(1).alias("_seen"))
         .groupBy("source", "line").agg(F.count(F.lit(1)).alias("n_documents"))
-        .where(F.col("n_documents") > max_documents)
-        .select("source", "line")
-    )
+        .where(F.col("n_documents") > max_documents).select("source", "line"), "shared-lines")
+    return held.join(shared, ["source", "line"], "left_semi")
 
 
 def quality_rules(docs: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS,
@@ -105,15 +110,14 @@ def quality_rules(docs: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS,
     """One row per document: its counts, ``base_failed``, ``shared_chars`` and ``kept``.
 
     Null and empty texts have no words and fail. A null source counts as a host
-    of its own. Repeated rows of one ``doc_id`` get one verdict each, from their
-    own counts and their id's shared lines. An empty table gives no rows.
+    of its own. Different texts under one ``doc_id``, or without one, are judged
+    each by itself. An empty table gives no rows.
     """
-    lines = document_lines(docs)
-    # stored, so that Spark sees the list's true size and broadcasts it only when small
-    shared = stored(shared_lines(lines, max_documents), "shared-lines")
-    depleted = lines.join(shared, ["source", "line"], "left_semi").groupBy("doc_id").agg(
+    rows = docs.select("doc_id", "source", "text", F.xxhash64("doc_id", "source", "text").alias("row"))
+    # repeated rows share their key, so each of their lines counts once
+    depleted = shared_lines(rows, max_documents).dropDuplicates(["row", "at"]).groupBy("row").agg(
         F.sum("line_chars").alias("_shared_chars"))
-    judged = text_counts(docs).join(depleted.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
+    judged = text_counts(rows).join(depleted, "row", "left")
     shared_chars = F.coalesce("_shared_chars", F.lit(0))
     left_share = (F.col("n_chars") - shared_chars) >= F.col("n_chars") * F.lit(min_kept_share)
     return judged.select(
