@@ -7,7 +7,7 @@ the next one, so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.decontamination import decontaminate
@@ -18,38 +18,51 @@ from tradewind.llm.text import read_documents, stored
 from tradewind.llm.token_files import tokenized
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rejected ids; their list is stored, so Spark broadcasts it only when it is small."""
-    ids = stored(rejected.select(F.col("doc_id").alias("_rejected")).distinct(), "rejected")
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+def _row_key() -> Column:
+    """Names a row by all that the stages judge, since ids can be missing or repeated."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row key in place of the id."""
+    return docs.withColumn("doc_id", _row_key())
+
+
+def _without(docs: DataFrame, rejected: DataFrame, key: Column | None = None) -> DataFrame:
+    """``docs`` less the rejected keys; their list is stored, so Spark broadcasts it only when it is small."""
+    keys = stored(rejected.select(F.col("doc_id").alias("_rejected")).distinct(), "rejected")
+    return docs.join(keys, (_row_key() if key is None else key) == F.col("_rejected"), "left_anti")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops short, repetitive and boilerplate documents."""
-    return _without(docs, quality_rules(docs).where(~F.col("kept")))
+    return _without(docs, quality_rules(_keyed(docs)).where(~F.col("kept")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the first document of every group of near duplicates, and one row of repeated rows."""
-    classes = near_duplicates(docs)
-    repeated = stored(
-        docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col("doc_id").alias("_id")),
-        "repeated-ids")
-    left = _without(docs, classes.where(~F.col("keep")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return left.join(repeated, same, "left_anti").unionByName(
-        left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    """Keeps the first document of every group of near duplicates, and one row of repeated rows.
+
+    The rows are numbered in the order of their ids, those without one last.
+    """
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), _row_key())
+    rows = stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    numbers = rows.select("_row", F.xxhash64("doc_id", "text").alias("_key"))
+    firsts = numbers.groupBy("_key").agg(F.min("_row").alias("_first"), F.max("_row").alias("_last")).where("_first < _last")
+    repeats = numbers.join(firsts, "_key").where("_row > _first").select(F.col("_row").alias("doc_id"))
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    rejected = classes.where(~F.col("keep")).select("doc_id").union(repeats)
+    return _without(rows, rejected, F.col("_row")).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    return _without(docs, decontaminate(docs, read_documents(spark, folder, "benchmark")).where("contaminated"))
+    return _without(docs, decontaminate(_keyed(docs), read_documents(spark, folder, "benchmark")).where("contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or drops documents so that each source gets its share of the words."""
-    times = mix_sources(docs).where("times > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("times").alias("_times"))
-    taken = docs.join(stored(times, "times"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    times = mix_sources(_keyed(docs)).where("times > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("times").alias("_times"))
+    taken = docs.join(stored(times, "times"), _row_key() == F.col("_id"))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select(*docs.columns)
 
 

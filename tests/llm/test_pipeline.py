@@ -1,6 +1,7 @@
 """The corpus pipeline keeps clean documents and drops what its stages name."""
 
 import os
+import random
 
 import corpus_pipeline
 from tradewind.llm.text import read_documents
@@ -16,3 +17,17 @@ def test_stages_pass_documents_on(spark, data_root):
         counts.append(docs.count())
     assert counts[0] >= counts[1] >= counts[2] >= counts[3] > 0 and counts[4] > 0
     assert corpus_pipeline.run(spark, folder).count() == counts[4]
+
+
+def test_only_the_judged_row_goes(spark, data_root):
+    """Ids are missing or repeated; the texts are made up for the test."""
+    folder, rng = os.path.join(data_root, "sf0.001"), random.Random(2)
+    clean = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(5)]
+    rows = [(1, clean[0]), (None, clean[0]), (None, clean[1]), (None, clean[2]), (None, "too short"),
+            (7, clean[3]), (7, "short as well"), (7, clean[4]), (7, clean[4])]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    good = corpus_pipeline.keep_good_documents(spark, docs, folder)
+    assert good.count() == 7
+    left = corpus_pipeline.keep_one_of_each(spark, good, folder)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == sorted(
+        [(1, clean[0]), (0, clean[1]), (0, clean[2]), (7, clean[3]), (7, clean[4])])
