@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -45,9 +46,9 @@ def test_alerts_equal_the_batch_after_a_restart(spark, sf001, order):
     folder, paths = _split_ticks(sf001, order)
     out = tempfile.mkdtemp(prefix="stream-out-")
     os.rename(paths[-1], paths[-1] + ".hold")
-    ST.intraday_alert_stream(spark, folder, out, files_per_trigger=1)
+    ST.intraday_alert_stream(spark, folder, out, files_per_trigger=1, range_size=20_000)
     os.rename(paths[-1] + ".hold", paths[-1])
-    got = ST.intraday_alert_stream(spark, folder, out, files_per_trigger=1)
+    got = ST.intraday_alert_stream(spark, folder, out, files_per_trigger=1, range_size=20_000)
     want = P.routed_messages(spark, sf001)
     assert _rows(got, want.columns) == _rows(want, want.columns) and got.count() > 0
     outbox = spark.read.parquet(os.path.join(out, "outbox"))
@@ -60,6 +61,37 @@ def test_record_stream_equals_batch_tick_log(spark, sf001):
     assert _rows(got, got.columns) == _rows(want.select(*got.columns), got.columns)
 
 
+def test_later_polls_do_not_reread_earlier_ranges(spark, sf001):
+    folder, paths = _split_ticks(sf001, "ordered")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    os.rename(paths[-1], paths[-1] + ".hold")
+    ST.intraday_alert_stream(spark, folder, out, range_size=5_000)
+    # earlier ranges can no longer be read; the last two may take late polls
+    ranges = sorted(Path(out, "polls").glob("range=*"), key=lambda p: int(p.name.split("=")[1]))
+    assert len(ranges) > 4
+    for file in (f for r in ranges[:-2] for f in r.glob("*.parquet")):
+        file.write_bytes(b"unreadable")
+        file.with_name(f".{file.name}.crc").unlink()
+    os.rename(paths[-1] + ".hold", paths[-1])
+    got = ST.intraday_alert_stream(spark, folder, out, range_size=5_000)
+    want = P.routed_messages(spark, sf001)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_another_watchlist_starts_from_the_stored_polls(spark, sf001):
+    folder, _ = _split_ticks(sf001, "ordered")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    ST.intraday_record_stream(spark, folder, out)
+    log = pq.read_table(os.path.join(sf001, "signal_log.parquet"))
+    os.unlink(os.path.join(folder, "signal_log.parquet"))
+    newest = pc.max(log["rec_date"])
+    pq.write_table(log.filter(pc.less(log["rec_date"], newest)), os.path.join(folder, "signal_log.parquet"))
+    got = ST.intraday_record_stream(spark, folder, out)
+    os.symlink(os.path.join(sf001, "quote_ticks.parquet"), os.path.join(folder, "quote_ticks.parquet"))
+    want = P.tick_log_merge(spark, folder)
+    assert _rows(got, got.columns) == _rows(want.select(*got.columns), got.columns)
+
+
 MINUTES_SQL = """
 WITH t AS (SELECT DISTINCT * FROM quote_ticks),
 k AS (SELECT *, CAST(ts AS DATE) AS day, hour(ts) AS h, minute(ts) AS m,

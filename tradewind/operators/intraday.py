@@ -175,18 +175,22 @@ def flags_from_scan(scanned: DataFrame, state: DataFrame) -> DataFrame:
 SNAPSHOT_COLUMNS = [*TICK_COLUMNS, "day", "preset", *LEVEL_COLUMNS, "signal"]
 
 
-def minute_snapshot(signals: DataFrame) -> DataFrame:
-    """Last enriched tick per (quote, preset, day, hour, minute) of ``ts``, alerted or not."""
+def minute_snapshot(signals: DataFrame, within: list[str] | None = None) -> DataFrame:
+    """Last enriched tick per (quote, preset, day, hour, minute) of ``ts``, alerted or not.
+
+    ``within`` names further columns by which the rows are kept apart.
+    """
+    within = within or []
     keyed = signals.select(
         "*", F.to_date("ts").alias("day"), F.hour("ts").alias("_h"), F.minute("ts").alias("_m")
     )
     others = [c for c in SNAPSHOT_COLUMNS if c not in ("quote", "preset", "day")]
-    best = keyed.groupBy("quote", "preset", "day", "_h", "_m").agg(
+    best = keyed.groupBy("quote", "preset", "day", "_h", "_m", *within).agg(
         F.max_by(F.struct(*others), F.struct("ts", "seq")).alias("r")
     )
     return best.select(
-        *[F.col(c) if c in ("quote", "preset", "day") else F.col(f"r.{c}").alias(c) for c in SNAPSHOT_COLUMNS]
-    ).withColumn("hour", F.hour("ts")).withColumn("minute", F.minute("ts")).select(*SNAPSHOT_COLUMNS)
+        *[F.col(c) if c in ("quote", "preset", "day") else F.col(f"r.{c}").alias(c) for c in SNAPSHOT_COLUMNS], *within
+    ).withColumn("hour", F.hour("ts")).withColumn("minute", F.minute("ts")).select(*SNAPSHOT_COLUMNS, *within)
 
 
 def merge_tick_log(tick_log: DataFrame, snapshots: DataFrame, flags: DataFrame, cap: int | None = 20000) -> DataFrame:

@@ -63,6 +63,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def files_by_partition(spark: SparkSession, base: str, column: str) -> dict[int, int]:
+    """Number of data files in each ``<column>=<number>`` folder of the table at ``base``."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    found: dict[int, int] = {}
+    if fs.exists(hpath):
+        for folder in fs.listStatus(hpath):
+            name = folder.getPath().getName()
+            if folder.isDirectory() and name.startswith(f"{column}="):
+                files = [f.getPath().getName() for f in fs.listStatus(folder.getPath())]
+                found[int(name.split("=")[1])] = sum(not f.startswith(("_", ".")) for f in files)
+    return found
+
+
 def write_keyed_json(df: DataFrame, key: str, path: str) -> None:
     """Saves a dimension as one JSON object keyed by ``key`` (a single text file).
 

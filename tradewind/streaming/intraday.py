@@ -1,9 +1,8 @@
 """Structured Streaming forms of the intraday jobs.
 
-A stream stores the quote polls as they arrive: every micro-batch is written by
-``foreachBatch`` into a folder named by its batch id (one attempt folder per write;
-nothing is overwritten). Whatever was stored so far is then read like a table,
-repeated polls once, by the same skew-safe scans as the batch jobs. Results therefore
+A stream stores the quote polls as they arrive, by ranges of their sequence number;
+nothing is overwritten. The alert latch then scans only the ranges that changed and goes on from
+stored summaries of the others (:mod:`tradewind.streaming.latch_store`). Results
 do not depend on the order in which polls arrive, on how they are cut into batches or
 on restarts, and no poll is too late to count.
 
@@ -21,11 +20,13 @@ from pyspark.sql.types import (
     DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
+from tradewind.functions.scan import DEFAULT_BUCKET, with_bucket
 from tradewind.operators import intraday as I
 from tradewind.operators.subscribers import refresh
-from tradewind.session import scratch_path
+from tradewind.session import cut_lineage, scratch_path
 from tradewind.sources.sinks import exists, write_version
 from tradewind.sources.tables import TICK_LOG_COLUMNS, Tables
+from tradewind.streaming.latch_store import LatchStore
 
 MESSAGE_KEY = ["id_name", "quote", "preset", "seq"]
 
@@ -44,13 +45,18 @@ def tick_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
     return reader.parquet(folder)
 
 
-def store_polls(spark: SparkSession, folder: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stores all available new polls under ``out_dir`` and returns every poll stored there, once."""
+def store_polls(
+    spark: SparkSession, folder: str, out_dir: str, files_per_trigger: int | None = None, range_size: int = DEFAULT_BUCKET
+) -> str:
+    """Stores all available new polls under ``out_dir`` by ranges of ``seq`` and returns their folder.
+
+    A batch that is replayed after a break adds its polls again; readers count each ``seq`` once.
+    """
     target = os.path.join(out_dir, "polls")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # a replayed batch writes a new attempt folder; readers drop repeated polls
-        batch.write.mode("errorifexists").parquet(f"{target}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+        placed = with_bucket(batch, "seq", range_size, "range").repartition("range")
+        placed.write.mode("append").partitionBy("range").parquet(target)
 
     query = (
         tick_stream(spark, folder, files_per_trigger).writeStream.foreachBatch(write)
@@ -58,23 +64,30 @@ def store_polls(spark: SparkSession, folder: str, out_dir: str, files_per_trigge
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    if not exists(spark, target):
-        return spark.createDataFrame([], TICK_SCHEMA)
-    return spark.read.schema(TICK_SCHEMA).parquet(target).dropDuplicates(["seq"])
+    return target
 
 
-def replay(spark: SparkSession, folder: str, polls: DataFrame, cap: int = 20000) -> tuple[DataFrame, DataFrame]:
-    """(alerts, merged tick log) of the stored polls, starting from the stored flags."""
+def updated_latch(
+    spark: SparkSession, folder: str, out_dir: str, files_per_trigger: int | None, range_size: int
+) -> tuple[LatchStore, DataFrame]:
+    """The latch after all available polls, and the flags it starts from."""
     t = Tables(spark, folder)
-    watch = I.watchlist(t.signal_log)
-    state = I.latch_state(t.tick_log, watch)
-    scanned = I.scan_signals(I.with_signal(I.enrich(I.session_ticks(polls), watch)))
-    flags = I.flags_from_scan(scanned, state)
-    return I.alerts_from_scan(scanned, state), I.merge_tick_log(t.tick_log, I.minute_snapshot(scanned), flags, cap)
+    watch = cut_lineage(I.watchlist(t.signal_log))
+    polls = store_polls(spark, folder, out_dir, files_per_trigger, range_size)
+    store = LatchStore(spark, polls, os.path.join(out_dir, "latch"), watch, TICK_SCHEMA, range_size)
+    store.update()
+    return store, I.latch_state(t.tick_log, watch)
+
+
+def write_tick_log(spark: SparkSession, folder: str, out_dir: str, store: LatchStore, state: DataFrame) -> DataFrame:
+    """Merges the minute snapshots into the tick log and writes it as a new version."""
+    log = I.merge_tick_log(Tables(spark, folder).tick_log, store.minutes(), store.flags(state))
+    return spark.read.parquet(write_version(log, os.path.join(out_dir, "tick_log"))).select(*TICK_LOG_COLUMNS)
 
 
 def intraday_alert_stream(
-    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int | None = None,
+    range_size: int = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Streams the polls in and returns the routed, worded alerts of all polls so far.
 
@@ -82,24 +95,23 @@ def intraday_alert_stream(
     into a new version of the tick log there.
     """
     out = out_dir or scratch_path(spark, "alert-stream")
-    alerts, tick_log = replay(spark, folder, store_polls(spark, folder, out, files_per_trigger))
-    messages = I.routed_messages(alerts, refresh(Tables(spark, folder).subscribers))
+    store, state = updated_latch(spark, folder, out, files_per_trigger, range_size)
+    messages = I.routed_messages(store.alerts(state), refresh(Tables(spark, folder).subscribers))
     outbox = os.path.join(out, "outbox")
     sent = spark.read.schema(messages.schema).parquet(outbox) if exists(spark, outbox) else messages.limit(0)
     messages.join(sent, MESSAGE_KEY, "left_anti").write.mode("errorifexists").parquet(
         os.path.join(outbox, f"run={uuid.uuid4().hex[:12]}"))
-    write_version(tick_log, os.path.join(out, "tick_log"))
+    write_tick_log(spark, folder, out, store, state)
     return messages
 
 
 def intraday_record_stream(
-    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int | None = None,
+    range_size: int = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Streams the polls in without routing; returns the merged tick log."""
     out = out_dir or scratch_path(spark, "record-stream")
-    _, tick_log = replay(spark, folder, store_polls(spark, folder, out, files_per_trigger))
-    path = write_version(tick_log, os.path.join(out, "tick_log"))
-    return spark.read.parquet(path).select(*TICK_LOG_COLUMNS)
+    return write_tick_log(spark, folder, out, *updated_latch(spark, folder, out, files_per_trigger, range_size))
 
 
 def tick_minute_stream(
@@ -108,7 +120,9 @@ def tick_minute_stream(
     """Streams polls into one row per (quote, day, hour, minute): the minute's last poll
     and its number of distinct polls, however late they arrive."""
     out = out_dir or scratch_path(spark, "minute-stream")
-    polls = store_polls(spark, folder, out, files_per_trigger)
+    stored = store_polls(spark, folder, out, files_per_trigger)
+    polls = spark.read.schema(TICK_SCHEMA).parquet(stored) if exists(spark, stored) else spark.createDataFrame([], TICK_SCHEMA)
+    polls = polls.dropDuplicates(["seq"])
     fields = ["seq", "ts", "last", "high", "low", "volume", "value"]
     minutes = polls.groupBy("quote", F.date_trunc("minute", "ts").alias("_minute")).agg(
         F.max_by(F.struct(*fields), F.struct("ts", "seq")).alias("r"), F.count(F.lit(1)).alias("n_polls"))
