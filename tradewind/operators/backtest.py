@@ -25,38 +25,40 @@ SLICE = 100
 WALK_COLUMNS = ["sma_s", "sma_l", "sto_k", "sto_d", "gl_ratio", "gl_ratio_slow"]
 
 
-def walk_forward(bars: DataFrame, presets: list[Preset], window: int = SLICE, include_last: bool = False) -> DataFrame:
-    """Each evaluated bar's indicators as seen from its own trailing ``window`` bars.
-
-    Bars at positions ``window - 1`` to ``N - 2`` are evaluated (the final bar
-    too with ``include_last``), and only when all ``window`` closes are present.
-    """
+def in_slices(bars: DataFrame, window: int = SLICE) -> DataFrame:
+    """Adds each bar's position, its symbol's number of bars and the closes in its trailing ``window`` bars."""
     order = Window.partitionBy("quote").orderBy("date")
-    whole = Window.partitionBy("quote")
-    slice_w = order.rowsBetween(-(window - 1), Window.currentRow)
-    placed = bars.select(
+    return bars.select(
         *BAR_COLUMNS,
         (F.row_number().over(order) - 1).alias("_pos"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
-        F.count("close").over(slice_w).alias("_closes"),
+        F.count(F.lit(1)).over(Window.partitionBy("quote")).alias("_n"),
+        F.count("close").over(order.rowsBetween(-(window - 1), Window.currentRow)).alias("_closes"),
     )
+
+
+def evaluated(indicators: DataFrame, window: int = SLICE, include_last: bool = False) -> DataFrame:
+    """Positions ``window - 1`` to ``N - 2`` (the final bar too with ``include_last``) with all ``window`` closes."""
+    last = F.col("_n") - (1 if include_last else 2)
+    return indicators.where(
+        (F.col("_pos") >= window - 1) & (F.col("_pos") <= last) & (F.col("_closes") == window)
+    )
+
+
+def walk_forward(bars: DataFrame, presets: list[Preset], window: int = SLICE, include_last: bool = False) -> DataFrame:
+    """Each evaluated bar's indicators as seen from its own trailing ``window`` bars (see :func:`evaluated`)."""
     ind = indicators_long(
-        placed, presets,
+        in_slices(bars, window), presets,
         per_preset=WALK_COLUMNS, shared=["value_m"],
         whole_stats=False, stats_window=window, null_after=window,
     )
-    last = F.col("_n") - (1 if include_last else 2)
-    kept = ind.where(
-        (F.col("_pos") >= window - 1) & (F.col("_pos") <= last) & (F.col("_closes") == window)
-    )
-    return kept
+    return evaluated(ind, window, include_last)
 
 
 def backtest_signal() -> F.Column:
     """Backtest rules: Entry on trend, momentum, ratio and above-average close (no
     liquidity test); else Exit on falling trend and ratio with the liquidity and
     price-band tests; else null. A test with a null operand fails."""
-    t = _true
+    t = holds
     entry = (
         t(F.col("sma_s") > F.col("sma_l")) & t(F.col("sto_k") > F.col("sto_d"))
         & t(gl_above()) & t(F.col("close") > F.col("close_avg"))
@@ -69,7 +71,8 @@ def backtest_signal() -> F.Column:
     return F.when(entry, F.lit("Entry")).when(exit_, F.lit("Exit"))
 
 
-def _true(c: F.Column) -> F.Column:
+def holds(c: F.Column) -> F.Column:
+    """``c``, false where an operand is null."""
     return F.coalesce(c, F.lit(False))
 
 
@@ -175,3 +178,24 @@ def backtest_trades(carried: DataFrame) -> DataFrame:
         "preset", "quote", F.col("first.date").alias("entry_date"), left["date"].alias("exit_date"),
         (exit_day - F.col("first.day")).cast("int").alias("bars_held"), entry.alias("entry_close"),
         exit_close.alias("exit_close"), r2(div(exit_close - entry, entry) * F.lit(100.0)).alias("return_pct"))
+
+
+def equity_curve(backtest: DataFrame) -> DataFrame:
+    """Return over time of trading each preset on all symbols with equal stakes, in percent.
+
+    A symbol is held on a day when its previous evaluated day's signal is Entry. Each day's
+    changes are averaged over the held symbols, and over all of them for the market, and
+    then added up over the preset's dates, of which there is one row each.
+    """
+    days = Window.partitionBy("preset", "quote").orderBy("date")
+    before = F.lag("close").over(days)
+    moves = backtest.select(
+        "preset", "date", (div(F.col("close") - before, before) * F.lit(100.0)).alias("change"),
+        holds(F.lag("signal").over(days) == "Entry").alias("held")).where(F.col("change").isNotNull())
+    daily = moves.groupBy("preset", "date").agg(
+        F.count(F.lit(1)).alias("n_quotes"), F.count_if("held").alias("n_held"),
+        F.coalesce(F.avg(F.when(F.col("held"), F.col("change"))), F.lit(0.0)).alias("day_pct"),
+        F.avg("change").alias("market_day_pct"))
+    so_far = Window.partitionBy("preset").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        "*", F.sum("day_pct").over(so_far).alias("equity_pct"), F.sum("market_day_pct").over(so_far).alias("market_pct"))

@@ -18,7 +18,7 @@ from tradewind.functions.joins import bounded_side
 from tradewind.functions.numeric import div, r2
 from tradewind.functions.scan import DEFAULT_BUCKET, last_before, max_before, partition_by_bucket
 from tradewind.functions.text import float_text, yes_no
-from tradewind.operators.signal_log import dedup_log, latest_batch
+from tradewind.operators.signal_log import LOG_KEY, dedup_log, latest_batch
 from tradewind.session import cut_lineage
 from tradewind.sources.tables import LEVEL_COLUMNS, TICK_COLUMNS, TICK_LOG_COLUMNS
 
@@ -67,6 +67,24 @@ def watchlist(log: DataFrame) -> DataFrame:
     return best.select(*KEY, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def logged_watchlists(log: DataFrame) -> DataFrame:
+    """The watchlist as it was after every logged run: (rec_date, quote, preset, levels).
+
+    A run's row counts unless the log held a newer copy by then.
+    """
+    by_then = Window.partitionBy(*LOG_KEY).orderBy("rec_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = log.select(*LOG_KEY, "rec_date", "signal", "seq", *LEVEL_COLUMNS, F.max("seq").over(by_then).alias("_newest"))
+    best = rows.where((F.col("seq") == F.col("_newest")) & (F.col("signal") == "Entry")).groupBy("rec_date", *KEY).agg(
+        F.max_by(F.struct(*LEVEL_COLUMNS), "seq").alias("r"))
+    return best.select("rec_date", *KEY, "r.*")
+
+
+def enrich_by_day(session_ticks: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each tick once per preset watching its quote on the tick's day; ``lists`` is (day, run_date, quote, preset, levels)."""
+    placed = session_ticks.withColumn("day", F.to_date("ts"))
+    return placed.join(bounded_side(lists), ["day", "quote"]).select(*TICK_COLUMNS, "preset", *LEVEL_COLUMNS, "run_date")
+
+
 def enrich(session_ticks: DataFrame, watch: DataFrame) -> DataFrame:
     """Each tick once per preset watching its quote, with that preset's channel levels.
 
@@ -139,15 +157,15 @@ def alert_latch(signals: DataFrame, state: DataFrame, bucket_size: int = DEFAULT
     return alerts_from_scan(scan_signals(signals, bucket_size), state)
 
 
-def alerts_from_scan(scanned: DataFrame, state: DataFrame) -> DataFrame:
-    """Alerts of a :func:`scan_signals` result, starting from the given flags."""
+def alerts_from_scan(scanned: DataFrame, state: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Alerts of a :func:`scan_signals` result, starting from the given flags; ``extra`` columns are kept."""
     joined = scanned.join(bounded_side(state), KEY, "left").fillna({"send_buy": False, "send_sell": True})
     prev = F.coalesce(F.col("_prev_valid"), _start_signal())
     stuck = F.col("send_buy") & F.col("send_sell")
     fires = F.col("_valid").isNotNull() & ~stuck & (prev.isNull() | (F.col("_valid") != prev))
     side = F.when(F.col("_valid") == "Entry", F.lit("buy")).otherwise(F.lit("sell"))
     return joined.where(fires).select(
-        "quote", "preset", "seq", "ts", side.alias("side"),
+        "quote", "preset", "seq", "ts", *extra, side.alias("side"),
         F.col("last").alias("price"), F.col("breakout_l").alias("stop"),
     )
 
@@ -325,10 +343,13 @@ def alert_outcomes(alerts: DataFrame, session_ticks: DataFrame, bars: DataFrame)
     last = session_ticks.where(F.col("last") != 0).groupBy("quote", day).agg(
         F.max_by("last", F.struct("ts", "seq")).alias("day_last"))
     placed = alerts.select("quote", "preset", "seq", "ts", "side", "price", day)
-    days = placed.select("quote", "day").distinct()
-    # alerts lie at the end of the history, so only the bars after their day take part
-    following = days.join(bars.withColumnRenamed("quote", "_quote"), (F.col("quote") == F.col("_quote")) & (F.col("date") > F.col("day")))
-    following = following.groupBy("quote", "day").agg(F.min(F.struct("date", "close")).alias("_next"))
+    # each alert day is placed among its symbol's bars, and the next bar is carried back to it
+    marks = placed.select("quote", F.col("day").alias("date")).distinct().withColumn("_bar", F.lit(None).cast("struct<date:date,close:double>"))
+    both = marks.unionByName(bars.select("quote", "date", F.struct("date", "close").alias("_bar")))
+    # bars of the alert day itself come before it
+    later = Window.partitionBy("quote").orderBy("date", F.col("_bar").isNull()).rowsBetween(1, Window.unboundedFollowing)
+    following = both.withColumn("_next", F.first("_bar", ignorenulls=True).over(later)).where(F.col("_bar").isNull()).select(
+        "quote", F.col("date").alias("day"), "_next")
     out = placed.join(last, ["quote", "day"], "left").join(following, ["quote", "day"], "left").withColumns(
         {"next_date": F.col("_next.date"), "next_close": F.col("_next.close")})
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.functions.numbering import number_in_order
 from tradewind.operators.bars import trailing_bars
 from tradewind.operators.indicators import Preset, indicators_long
 from tradewind.sources.tables import BAR_COLUMNS, INDICATOR_COLUMNS
@@ -148,10 +149,5 @@ def rank_order() -> list[Column]:
 
 
 def rank_signals(screen: DataFrame) -> DataFrame:
-    """Numbers one run's screen rows in publishing order (``seq`` from 1).
-
-    One run's screen has at most one row per symbol and preset; the numbering is
-    a window per run date, so several runs rank in parallel.
-    """
-    w = Window.partitionBy("rec_date").orderBy(*rank_order())
-    return screen.withColumn("seq", F.row_number().over(w).cast("long"))
+    """Numbers each run's screen rows in publishing order (``seq`` from 1)."""
+    return number_in_order(screen, "rec_date", rank_order())

@@ -33,17 +33,17 @@ def latest_batch(log: DataFrame) -> DataFrame:
     return log.join(F.broadcast(last), "rec_date", "left_semi")
 
 
-def append_run(log: DataFrame, new_rows: DataFrame, rec_date) -> DataFrame:
+def append_run(log: DataFrame, new_rows: DataFrame, rec_date, base: int | None = None) -> DataFrame:
     """Every row of ``log`` and the new rows of a run for ``rec_date``.
 
     Old rows of the same run date are dropped (so a rerun replaces them); the
-    new rows are numbered after the greatest remaining ``seq``. Rows that a newer
-    copy supersedes stay, so a rerun finds the same greatest ``seq`` again.
-    ``new_rows`` carry a 1-based ``seq`` within the run.
+    new rows are numbered after ``base``, by default the greatest remaining ``seq``. Rows that a newer
+    copy supersedes stay. ``new_rows`` carry a 1-based ``seq`` within the run.
     """
     day = F.lit(rec_date).cast("date")
     kept = log.where(F.col("rec_date") != day)
-    base = kept.agg(F.max("seq")).first()[0] or 0
+    if base is None:
+        base = kept.agg(F.max("seq")).first()[0] or 0
     numbered = new_rows.withColumn("seq", (F.lit(base) + F.col("seq")).cast("long"))
     return append_by_name(kept, numbered).select(*SIGNAL_LOG_COLUMNS)
 
@@ -53,6 +53,17 @@ def merge_log(log: DataFrame, new_rows: DataFrame, rec_date, cap: int = 6000) ->
     return retain_last(dedup_log(append_run(log, new_rows, rec_date)), cap, ["seq"])
 
 
+def publish(log: DataFrame, new_rows: DataFrame, rec_date) -> DataFrame:
+    """The whole log after a run for ``rec_date``, one row per (date, quote, preset), to be stored.
+
+    A run can move a bar from an earlier run date, whose row the stored log then lacks. A rerun
+    therefore takes its first number from the run's own stored rows, and writes the same log again.
+    """
+    mine = F.col("rec_date") == F.lit(rec_date).cast("date")
+    others, first = log.agg(F.max(F.when(~mine, F.col("seq"))), F.min(F.when(mine, F.col("seq")))).first()
+    return dedup_log(append_run(log, new_rows, rec_date, max(others or 0, (first or 1) - 1)))
+
+
 def transitions(dedup: DataFrame) -> DataFrame:
     """Runs at which a (quote, preset)'s logged signal differs from its previous one.
 

@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import backtest as BT
+from tradewind.operators import screening as S
 from tradewind.operators.bars import clean_bars
+from tradewind.operators.indicators import load_presets
+from tradewind.operators.preset_search import search_presets
+from tradewind.session import cut_lineage
+from tradewind.sources.csv_bars import read_bars_csv
 from tradewind.sources.tables import Tables
 
 
+PAST_COLUMNS = ["n_days", "hold_pct", "strategy_pct", "strategy_lag1_pct"]
+
+
 def _inputs(spark: SparkSession, folder: str):
     from tradewind.plans.daily import _presets
 
@@ -65,6 +73,30 @@ def backtest_trades(spark: SparkSession, folder: str) -> DataFrame:
     return BT.backtest_trades(carry_position(spark, folder))
 
 
+def preset_equity_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Each preset's return over time on the whole market, against holding it."""
+    return BT.equity_curve(strategy_backtest(spark, folder))
+
+
+def preset_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest of every mix of the presets' moving-average, channel and stochastic lengths."""
+    return search_presets(*_inputs(spark, folder))
+
+
+def price_file_report(spark: SparkSession, path: str, presets: DataFrame) -> DataFrame:
+    """Screens and backtests a folder of downloaded price files, one ``<symbol>.BK.csv`` each.
+
+    Every row of the screen for the newest date comes with its preset's past returns on that symbol.
+    """
+    settings = load_presets(presets)
+    bars = cut_lineage(read_bars_csv(spark, path, glob="*.BK.csv").repartition("quote"))
+    day = S.greatest_date(bars)
+    screen = S.screen_rows(S.snapshot_indicators(bars, settings, day), F.lit(day).cast("date"))
+    past = BT.backtest_summary(BT.strategy_backtest(bars, settings))
+    return screen.join(past.select("preset", "quote", *PAST_COLUMNS), ["preset", "quote"], "left").select(
+        "rec_date", "preset", "quote", "date", "close", "buy_score", "signal", *PAST_COLUMNS)
+
+
 def run_backtest(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
     """Writes the backtest table and its per-(preset, quote) summary under ``out_dir`` as new versions.
 

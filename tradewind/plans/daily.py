@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import bars as B
 from tradewind.operators import screening as S
-from tradewind.operators.indicators import indicators_long, load_presets
+from tradewind.operators.indicators import Preset, indicators_long, load_presets
 from tradewind.sources.tables import BAR_COLUMNS, Tables
 
 
@@ -220,58 +220,34 @@ def rank_signals(spark: SparkSession, folder: str, rec_date=None) -> DataFrame:
     return ranked.select("rec_date", "preset", "quote", "signal", "seq")
 
 
-def screen_backfill(spark: SparkSession, folder: str, n_dates: int = 25) -> DataFrame:
-    """The daily screen rerun for each of the ``n_dates`` latest trading dates.
+def screens_of(daily_bars: DataFrame, presets: list[Preset], run_dates: list[dt.date]) -> DataFrame:
+    """The daily screen of each of ``run_dates`` in one pass over the stored bars.
 
     The screen for a date looks at each symbol's newest bar on or before it,
     through that bar's own 101-bar snapshot. Every indicator of that row is a
     trailing window that fits in the snapshot, and the snapshot statistics are
-    trailing windows too, so one pass over each symbol's newest
-    ``101 + n_dates`` bars gives every date's screen rows: no snapshot is
-    copied. Each run date (a broadcast of ``n_dates`` rows) then picks, per
-    symbol, its newest bar on or before the date from the symbol's newest
-    ``n_dates`` rows.
+    trailing windows too, so no snapshot is copied. A bar is screened for the run dates
+    from its own date up to the symbol's next bar.
     """
-    presets = _presets(spark, folder)
-    dates = (
-        Tables(spark, folder).daily_bars.select("date").distinct()
-        .orderBy(F.col("date").desc()).limit(n_dates)
-        .select(F.col("date").alias("rec_date"))
-    )
-    recent = B.trailing_bars(
-        _recent_bars(spark, folder, None, S.SNAPSHOT_BARS + n_dates), None, S.SNAPSHOT_BARS + n_dates)
+    n_back = daily_bars.where(F.col("date") >= F.lit(min(run_dates))).select("date").distinct().count()
+    n_bars = S.SNAPSHOT_BARS + n_back
+    recent = B.trailing_bars(B.clean_bars(B.newest_dates(daily_bars, None, n_bars)), None, n_bars)
+    following = F.lead("date").over(B.by_quote()).alias("_next")
     ind = indicators_long(
-        recent.select(*BAR_COLUMNS, "day"), presets,
+        recent.select(*BAR_COLUMNS, "day", following), presets,
         whole_stats=False, stats_window=S.SNAPSHOT_BARS, null_after=S.SNAPSHOT_BARS,
     )
-    newest = ind.where(F.col("day") >= F.lit(S.SNAPSHOT_BARS))
-    paired = newest.join(F.broadcast(dates), F.col("date") <= F.col("rec_date"))
-    pick = Window.partitionBy("rec_date", "preset", "quote").orderBy(F.col("date").desc())
-    latest = paired.withColumn("_pick", F.row_number().over(pick)).where(F.col("_pick") == 1)
-    return S.screen_latest(latest, F.col("rec_date"))
+    # one row for each run date: bounded by the calendar
+    runs = F.broadcast(daily_bars.sparkSession.createDataFrame([(d,) for d in run_dates], "rec_date date"))
+    in_force = (F.col("date") <= F.col("rec_date")) & (F.col("_next").isNull() | (F.col("_next") > F.col("rec_date")))
+    return S.screen_latest(ind.join(runs, in_force), F.col("rec_date"))
 
 
-def screen_backfill_replicated(spark: SparkSession, folder: str, n_dates: int = 25) -> DataFrame:
-    """The same result computed by materialising every run date's 101-bar snapshot.
-
-    Kept as a slower, direct statement of the screen for checking.
-    """
-    bars = _bars(spark, folder)
-    presets = _presets(spark, folder)
-    dates = (
-        Tables(spark, folder).daily_bars.select("date").distinct()
-        .orderBy(F.col("date").desc()).limit(n_dates)
-        .select(F.col("date").alias("rec_date"))
-    )
-    recent = B.trailing_bars(bars, None, S.SNAPSHOT_BARS + n_dates).drop("day")
-    paired = recent.join(F.broadcast(dates), F.col("date") <= F.col("rec_date"))
-    rank = F.row_number().over(Window.partitionBy("rec_date", "quote").orderBy(F.col("date").desc()))
-    snap = (
-        paired.withColumn("_rank", rank).where(F.col("_rank") <= S.SNAPSHOT_BARS)
-        .withColumn("day", (F.lit(S.SNAPSHOT_BARS) - F.col("_rank")).cast("int")).drop("_rank")
-    )
-    ind = indicators_long(snap.select("rec_date", *BAR_COLUMNS, "day"), presets, ("rec_date", "quote"))
-    return S.screen_rows(ind, F.col("rec_date"))
+def screen_backfill(spark: SparkSession, folder: str, n_dates: int = 25) -> DataFrame:
+    """The daily screen rerun for each of the ``n_dates`` latest trading dates."""
+    bars = Tables(spark, folder).daily_bars
+    dates = bars.select("date").distinct().orderBy(F.col("date").desc()).limit(n_dates).collect()
+    return screens_of(bars, _presets(spark, folder), [r["date"] for r in dates])
 
 
 def sector_breadth(spark: SparkSession, folder: str, rec_date=None) -> DataFrame:

@@ -323,7 +323,7 @@ ORDER BY sheet_row LIMIT 1
 """
 
 SUBSCRIBER_DELETE_SQL = """
-SELECT id_name, preset, recipient, sheet_row FROM subscribers
+SELECT id_name, description, preset, recipient, active, realtime, message, image, send_limit, last_sent, sheet_row FROM subscribers
 WHERE id_name <> (SELECT id_name FROM subscribers ORDER BY sheet_row DESC LIMIT 1)
 """
 

@@ -6,14 +6,20 @@ alerts and tick log from a stream of polls.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.scan import DEFAULT_BUCKET
 from tradewind.operators import intraday as I
 from tradewind.operators.bars import latest_load
+from tradewind.operators.indicators import load_presets
 from tradewind.operators.subscribers import refresh
-from tradewind.sources.tables import TICK_COLUMNS, Tables
+from tradewind.plans.daily import screens_of
+from tradewind.session import cut_lineage, scratch_path
+from tradewind.sources.sinks import write_version
+from tradewind.sources.tables import LEVEL_COLUMNS, TICK_COLUMNS, Tables
 
 TICK_LOG_CAP = 20000
 
@@ -93,6 +99,47 @@ def alert_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return I.alert_outcomes(alert_latch(spark, folder), I.session_ticks(t.quote_ticks), bars)
 
 
+def daily_watchlists(spark: SparkSession, folder: str) -> DataFrame:
+    """(day, run_date, quote, preset, levels): what was watched on each day with polls.
+
+    A day's list comes from the latest run date or trading date before it: from the log
+    if that run was logged, else from a screen of the stored bars.
+    """
+    t = Tables(spark, folder)
+    # dates only: their number is bounded by the calendar
+    days = sorted(r[0] for r in t.quote_ticks.select(F.to_date("ts")).distinct().collect() if r[0] is not None)
+    logged = {r[0] for r in t.signal_log.select("rec_date").distinct().collect()}
+    known = sorted(logged | {r[0] for r in t.daily_bars.select("date").distinct().collect()})
+    runs = [(day, known[bisect_left(known, day) - 1]) for day in days if known and known[0] < day]
+    if not runs:
+        return spark.createDataFrame([], "day date, run_date date").join(_watch(spark, folder).select(*I.KEY, *LEVEL_COLUMNS))
+    lists = I.logged_watchlists(t.signal_log)
+    missed = sorted({run for _, run in runs if run not in logged})
+    if missed:
+        screens = screens_of(t.daily_bars, load_presets(t.presets), missed).where(F.col("signal") == "Entry")
+        lists = lists.unionByName(screens.select(*lists.columns))
+    calendar = F.broadcast(spark.createDataFrame(runs, "day date, run_date date"))
+    return lists.withColumnRenamed("rec_date", "run_date").join(calendar, "run_date").select(
+        "day", "run_date", *I.KEY, *LEVEL_COLUMNS)
+
+
+def alert_replay(
+    spark: SparkSession, folder: str, log_base: str | None = None, bucket_size: int = DEFAULT_BUCKET
+) -> DataFrame:
+    """The alerts of the stored polls, each day against the watchlist that the run before it gave.
+
+    The latch goes on over all days; a key keeps its flags while it is off the list. The tick log
+    with the final flags is written, uncut, as a new version under ``log_base``.
+    """
+    t = Tables(spark, folder)
+    lists = cut_lineage(daily_watchlists(spark, folder))
+    scanned = I.scan_signals(I.with_signal(I.enrich_by_day(I.session_ticks(t.quote_ticks), lists)), bucket_size)
+    state = cut_lineage(I.latch_state(t.tick_log, lists.select(*I.KEY).distinct()))
+    log = I.merge_tick_log(t.tick_log, I.minute_snapshot(scanned), I.flags_from_scan(scanned, state), cap=None)
+    write_version(log, log_base or scratch_path(spark, "replayed-tick-log"))
+    return I.alerts_from_scan(scanned, state, ("run_date",))
+
+
 def tick_validation(spark: SparkSession, folder: str, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     return I.validate_ticks(Tables(spark, folder).quote_ticks.select(*TICK_COLUMNS), bucket_size)
 
@@ -114,8 +161,6 @@ def routed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_tick_validation(spark: SparkSession, folder: str, quarantine: str) -> str:
     """Writes every poll with at least one flag to the quarantine table (a new version)."""
-    from tradewind.sources.sinks import write_version
-
     flags = ["repeated", "late", "out_of_session", "no_trade", "missing_low", "missing_volume"]
     checked = tick_validation(spark, folder)
     any_flag = F.lit(False)

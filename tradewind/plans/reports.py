@@ -135,7 +135,7 @@ def subscriber_delete(spark: SparkSession, folder: str, names: list[str] | None
         first = _default_name(spark, folder)
         names = [first] if first is not None else []
     out = SUB.delete(Tables(spark, folder).subscribers, names)
-    return out.select("id_name", "preset", "recipient", "sheet_row")
+    return out.select(*SUB.SHEET_COLUMNS)
 
 
 def default_run_ts(spark: SparkSession, folder: str) -> dt.datetime:
@@ -174,12 +174,15 @@ def pick_cards(spark: SparkSession, folder: str) -> DataFrame:
     return _picks(spark, folder).select("id_name", "pick", "quote", DG.card_text().alias("text"))
 
 
+def report_of(log: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Outbox rows for the latest run of ``log``: each active subscriber's digest and, with messages on, pick cards."""
+    picks = DG.top_picks(DG.batch_signals(log), subscribers)
+    return DG.outbox(DG.signal_digest(log, subscribers), picks, subscribers)
+
+
 def subscriber_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Outbox rows: each active subscriber's digest and, with messages on, pick cards."""
-    log, subs = _log(spark, folder), _subscribers(spark, folder)
-    digests = DG.signal_digest(log, subs)
-    picks = DG.top_picks(DG.batch_signals(log), subs)
-    return DG.outbox(digests, picks, subs)
+    """The outbox for the stored signal log."""
+    return report_of(_log(spark, folder), _subscribers(spark, folder))
 
 
 # --- persisted job steps ------------------------------------------------------------
@@ -188,13 +191,13 @@ def run_signal_log_publish(spark: SparkSession, folder: str, log_base: str, rec_
     """Adds one run to the newest log version under ``log_base`` (or the stored log
     when there is none yet) and writes the whole log as a new version.
 
-    A rerun for the same run date drops that date's rows first, so it writes the
-    same log again. Readers drop superseded copies (:func:`signal_log_dedup`).
+    The stored log has one row per (date, quote, preset). A rerun for the same run date
+    writes the same log again.
     """
     day = daily._as_of(spark, folder, rec_date)
     ranked = S.rank_signals(daily.daily_screen(spark, folder, day))
     log = sinks.newest(spark, log_base, _log(spark, folder))
-    return sinks.write_version(SL.append_run(log, ranked, day), log_base)
+    return sinks.write_version(SL.publish(log, ranked, day), log_base)
 
 
 def run_subscriber_report(

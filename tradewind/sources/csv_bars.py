@@ -7,6 +7,9 @@ becomes null, as does NaN.
 
 from __future__ import annotations
 
+import os
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +56,28 @@ def read_bars_csv(
         F.try_to_timestamp(F.col(date_col), F.lit(date_format)).cast("date").alias("date"),
         *[(prices[c] if prices[c] is not None else F.lit(None).cast("double")).alias(c) for c in CSV_PRICE_COLUMNS],
     )
+
+
+def write_bars_csv(bars: DataFrame, path: str, suffix: str = KNOWN_SUFFIXES[0]) -> None:
+    """Writes each symbol's bars, oldest first, as the one file ``<symbol><suffix>`` of the new folder ``path``.
+
+    Missing values are written as ``null``. Spark writes one part for each symbol, which is
+    then renamed; the number of renames is the number of symbols.
+    """
+    spark = bars.sparkSession
+    names = dict(zip(["date", *CSV_PRICE_COLUMNS], ["Date", "Open", "High", "Low", "Close", "Adj Close", "Volume"]))
+    parts = os.path.join(path, "_parts")
+    (
+        bars.repartition("quote").sortWithinPartitions("quote", "date")
+        .select("quote", *[F.col(c).alias(name) for c, name in names.items()])
+        .write.mode("errorifexists").partitionBy("quote").option("header", True).option("nullValue", "null")
+        .option("dateFormat", "yyyy-MM-dd").option("maxRecordsPerFile", 0).csv(parts)
+    )
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for folder in files.listStatus(hadoop(parts)):
+        if folder.isDirectory():
+            symbol = unquote(folder.getPath().getName().removeprefix("quote="))
+            (part,) = [f.getPath() for f in files.listStatus(folder.getPath())]
+            files.rename(part, hadoop(path, f"{symbol}{suffix}"))
+    files.delete(hadoop(parts), True)
