@@ -267,3 +267,23 @@ def test_empty_tables_give_no_rows(spark, empty):
         score_toxicity(empty, labels),
     ):
         assert result.count() == 0
+
+
+def test_languages_of_short_texts_do_not_depend_on_their_neighbours(spark):
+    rng = random.Random(11)
+    rows = [(i, prose(rng, 60, ["ta", "zu", "ki"] if i % 2 else ["or", "em", "ul"]), "aa" if i % 2 else "bb") for i in range(200)]
+    short = ["tz", "x", "o", "em", "tz", "ör", prose(rng, 5, ["zu", "ki"]), "tz"]
+    docs = spark.createDataFrame(rows + [(1000 + i, t, None) for i, t in enumerate(short)], "doc_id long, text string, lang string")
+    together = {r["doc_id"]: tuple(r)[2:] for r in identify_languages(docs.coalesce(1)).collect()}
+    apart = {r["doc_id"]: tuple(r)[2:] for r in identify_languages(docs.repartition(16)).collect()}
+    for i in together:
+        assert together[i][0] == apart[i][0] and together[i][1] == pytest.approx(apart[i][1], abs=1e-6)
+    assert together[1000] == together[1004] == together[1007]
+    lone = spark.createDataFrame([(1, "x", "aa"), (4, "x", "aa")], "doc_id long, text string, lang string")
+    assert {r["lang_pred"] for r in identify_languages(lone).collect()} <= {"aa", "und"}
+
+
+def test_repeated_words_of_a_very_long_text(spark):
+    text = " ".join(f"w{i}" for i in range(300_000)) + " one two three one two three"
+    found = quality_rules(spark.createDataFrame([(1, text, None), (2, text, "")], "doc_id long, text string, source string")).collect()
+    assert [r["n_repeat_words"] for r in found] == [6, 6]

@@ -58,7 +58,7 @@ def gram_hashes(codes: np.ndarray) -> list[np.ndarray]:
     with np.errstate(over="ignore"):
         factor = np.uint64(1)
         for k in range(ORDER):
-            total = total + np.concatenate([np.zeros(min(k, len(codes)), dtype=np.uint64), codes[:len(codes) - k]]) * factor
+            total = total + np.concatenate([np.zeros(min(k, len(codes)), dtype=np.uint64), codes[:max(len(codes) - k, 0)]]) * factor
             factor *= np.uint64(0x9E3779B97F4A7C15)
             grams.append(mixed(total + np.uint64(k + 1)))
     return grams
@@ -151,16 +151,23 @@ class LanguageModels:
         return result
 
     def cross_entropy(self, texts: list[str]) -> np.ndarray:
-        """(text, language) nats per character; NaN for a text without a letter."""
+        """(text, language) nats per character; NaN for a text without a letter.
+
+        The first characters of a text are judged by the shorter sequences that lie in it,
+        so a text's figures don't depend on the ones around it.
+        """
         codes, owner = character_codes(texts)
         grams = gram_hashes(codes)
         n = np.bincount(owner, minlength=len(texts))
         total = np.zeros((len(texts), len(self.langs)))
-        for first in range(ORDER - 1, len(codes), 1 << 18):
-            at = np.arange(first, min(len(codes), first + (1 << 18)))
-            # characters of one text are consecutive
-            texts_here, start = np.unique(owner[at], return_index=True)
-            total[texts_here] += np.add.reduceat(self.log_p(grams, at, ORDER), start, axis=0)
+        place = np.arange(len(codes)) - np.repeat(np.cumsum(n) - n, n)
+        for length in range(1, ORDER + 1):
+            scored = np.flatnonzero(place >= ORDER - 1 if length == ORDER else place == length - 1)
+            for first in range(0, len(scored), 1 << 18):
+                at = scored[first:first + (1 << 18)]
+                # characters of one text are consecutive
+                texts_here, start = np.unique(owner[at], return_index=True)
+                total[texts_here] += np.add.reduceat(self.log_p(grams, at, length), start, axis=0, dtype=np.float64)
         with np.errstate(invalid="ignore"):
             return -total / np.where(n > 0, n, np.nan)[:, None]
 
@@ -191,6 +198,13 @@ def sample_labelled(docs: DataFrame, learnable: Column) -> DataFrame:
         "lang", "text", (F.pmod(F.hash("doc_id"), F.lit(5)) == 0).alias("calibrate"))
 
 
+def entropies(batches: Iterator[pd.DataFrame], models: LanguageModels) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        texts = batch["text"].tolist()
+        for first, end in slices([len(t) for t in texts], CHUNK_CHARS):
+            yield pd.DataFrame({"lang": batch["lang"].iloc[first:end], "entropy": list(models.cross_entropy(texts[first:end]))})
+
+
 def train_models(docs: DataFrame, learnable: Column) -> LanguageModels | None:
     """The calibrated models of every language in the learnable rows, or None without any."""
     sample = sample_labelled(docs, learnable).persist()
@@ -201,10 +215,11 @@ def train_models(docs: DataFrame, learnable: Column) -> LanguageModels | None:
     if not len(rows):
         return None
     models = LanguageModels(rows)
-    unseen = sample.where("calibrate").select("lang", "text").toPandas()
+    unseen = sample.where("calibrate").select("lang", "text").mapInPandas(
+        lambda batches: entropies(batches, models), "lang string, entropy array<double>").toPandas()
     sample.unpersist()
     if len(unseen):
-        models.calibrate(models.cross_entropy(unseen["text"].tolist()), unseen["lang"].to_numpy())
+        models.calibrate(np.stack(unseen["entropy"]), unseen["lang"].to_numpy())
     return models
 
 

@@ -31,11 +31,10 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words inside three-word windows that the text holds at least twice.
 
     Most texts repeat no window, which a count of distinct hashes shows. In the
-    others every window becomes one long: its hash in the upper bits, its position in the
-    lower ones. Sorting them puts equal windows side by side, and the repeated
-    positions, sorted again, give the words they cover.
+    others every window becomes its hash and its position. Sorting them puts equal windows side
+    by side, and the repeated positions, sorted again, give the words they cover.
     """
-    hashed = docs.withColumn("_bits", F.length(F.bin(F.size("_words").cast("long")))).withColumn(
+    hashed = docs.withColumn(
         "_hashes",
         F.expr("""CASE WHEN size(_words) >= 3 THEN transform(sequence(0, size(_words) - 3),
             i -> xxhash64(_words[i], _words[i + 1], _words[i + 2])) ELSE array() END"""),
@@ -43,16 +42,14 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
     windows = hashed.withColumn(
         "_keys",
         F.expr("""CASE WHEN size(array_distinct(_hashes)) < size(_hashes)
-            THEN sort_array(transform(_hashes, (h, i) -> (shiftleft(h, _bits) | i))) ELSE array() END"""),
+            THEN sort_array(transform(_hashes, (h, i) -> struct(h AS h, i AS i))) END"""),
     )
     repeated = windows.withColumn(
         "_at",
-        F.expr("""sort_array(transform(
-            filter(_keys, (k, i) -> shiftright(k ^ get(_keys, i + 1), _bits) = 0
-                                 OR shiftright(k ^ get(_keys, i - 1), _bits) = 0),
-            k -> k & (shiftleft(1L, _bits) - 1)))"""),
+        F.expr("""coalesce(sort_array(transform(
+            filter(_keys, (k, i) -> k.h = get(_keys, i + 1).h OR k.h = get(_keys, i - 1).h), k -> k.i)), array())"""),
     )
-    covered = F.expr("aggregate(transform(_at, (p, i) -> least(3L, coalesce(get(_at, i + 1) - p, 3L))), 0L, (a, x) -> a + x)")
+    covered = F.expr("aggregate(transform(_at, (p, i) -> least(3L, coalesce(CAST(get(_at, i + 1) - p AS BIGINT), 3L))), 0L, (a, x) -> a + x)")
     return repeated.withColumn("n_repeat_words", covered)
 
 
@@ -75,34 +72,34 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """(row, at, content, source, line, line_chars): every line with a word, normalised and hashed.
+    """(row, at, content, host, line, line_chars): every line with a word, normalised and hashed.
 
     Case and outer white space do not make a line another one.
     """
     lines = docs.where(F.col("text").isNotNull()).select(
-        "row", F.xxhash64("text").alias("content"), F.coalesce("source", F.lit("")).alias("source"),
+        "row", F.xxhash64("text").alias("content"), F.xxhash64("source").alias("host"),
         F.posexplode(F.split(F.lower("text"), "\n")).alias("at", "_line"))
     trimmed = F.btrim("_line", F.lit(" \t\x0b\f\r"))
     return lines.where(trimmed != "").select(
-        "row", "at", "content", "source", F.xxhash64(trimmed).alias("line"), F.length("_line").alias("line_chars"))
+        "row", "at", "content", "host", F.xxhash64(trimmed).alias("line"), F.length("_line").alias("line_chars"))
 
 
 def shared_lines(docs: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
-    """(row, at, source, line, line_chars) of the lines that more than ``max_documents`` documents of the host hold.
+    """(row, at, host, line, line_chars) of the lines that more than ``max_documents`` documents of the host hold.
 
     ``docs`` is (row, source, text). Exact copies count as one document.
     """
     lines = document_lines(docs)
     # stored, so that Spark sees a list's true size and broadcasts it only when small
     frequent = stored(
-        lines.groupBy("source", "line").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_documents)
-        .select("source", "line"), "frequent-lines")
-    held = stored(lines.join(frequent, ["source", "line"], "left_semi"), "held-lines")
+        lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_documents)
+        .select("host", "line"), "frequent-lines")
+    held = stored(lines.join(frequent, ["host", "line"], "left_semi"), "held-lines")
     shared = stored(
-        held.groupBy("source", "line", "content").agg(F.lit(1).alias("_seen"))
-        .groupBy("source", "line").agg(F.count(F.lit(1)).alias("n_documents"))
-        .where(F.col("n_documents") > max_documents).select("source", "line"), "shared-lines")
-    return held.join(shared, ["source", "line"], "left_semi")
+        held.groupBy("host", "line", "content").agg(F.lit(1).alias("_seen"))
+        .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_documents"))
+        .where(F.col("n_documents") > max_documents).select("host", "line"), "shared-lines")
+    return held.join(shared, ["host", "line"], "left_semi")
 
 
 def quality_rules(docs: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS,

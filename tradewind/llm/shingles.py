@@ -6,8 +6,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-# Text handled at once; a longer single text is a chunk of its own.
-CHUNK_BYTES = 4 << 20
+# Text handled at once, which takes about 30 times as much memory; a longer single text is a chunk of its own.
+CHUNK_BYTES = 512 << 10
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _SHIFT = np.uint64(32)

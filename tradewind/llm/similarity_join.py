@@ -89,10 +89,18 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def shingle_sets(texts: pd.Series) -> list[np.ndarray]:
+    """The distinct shingles of each text."""
+    encoded, sets = [encoded_text(t) for t in texts], []
+    for first, end in slices([len(e) for e in encoded], CHUNK_BYTES):
+        shingles, n = shingle_hashes(encoded[first:end], SHINGLE_WORDS)
+        sets += [np.unique(s) for s in np.split(shingles, np.cumsum(n)[:-1])]
+    return sets
+
+
 def verify_block(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links of the texts of one pair of blocks (or of one whole group)."""
-    shingles, n = shingle_hashes([encoded_text(t) for t in block["text"]], SHINGLE_WORDS)
-    sets = [np.unique(s) for s in np.split(shingles, np.cumsum(n)[:-1])]
+    sets = shingle_sets(block["text"])
     sizes = np.array([len(s) for s in sets], dtype=np.float32)
     common = overlaps(sets)
     linked = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3

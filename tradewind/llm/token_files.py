@@ -21,6 +21,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -49,6 +50,9 @@ UNEVEN = -1
 # Distinct word forms remembered by a task before it starts over.
 CACHE_FORMS = 1_000_000
 TEXTS_AT_ONCE = 2000
+# How byte-level vocabularies write bytes: printable ones as they are, the others from U+0100 on.
+_UNPRINTABLE = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
+BYTE_MARKS = {b: chr(256 + i) for i, b in enumerate(_UNPRINTABLE)}
 BLOCK_SCHEMA = (
     "part int, block int, doc_ids array<long>, lengths array<int>, symbols array<int>,"
     " left array<int>, right array<int>, expansion array<int>"
@@ -94,14 +98,26 @@ class Encoder:
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int32)
 
+    def letters(self, word: str) -> list[int]:
+        """The ids of a word of letters after a space, which the vocabulary never splits before merging."""
+        if not word.isascii():
+            word = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(BYTE_MARKS)
+        return [token.id for token in self.tokenizer.model.tokenize("Ġ" + word)]
+
     def learn(self, words: list[str]) -> None:
         """Adds new forms. Closing marks have ids of their own, so a word is encoded once for all that follow it."""
         if not words:
             return
         stems = [stem if (stem := word.rstrip(MARKS))[-1:].isalnum() else word for word in words]
-        distinct = list(dict.fromkeys(stems))
-        ids = np.concatenate([self.whole(" " + " ".join(distinct[i:i + 200])) for i in range(0, len(distinct), 200)])
-        starts = np.flatnonzero(self.opens[ids])
+        distinct = dict.fromkeys(stems)
+        letters, others = [s for s in distinct if s.isalpha()], [s for s in distinct if not s.isalpha()]
+        distinct = letters + others
+        spelt = [self.letters(word) for word in letters]
+        lengths = np.fromiter(map(len, spelt), dtype=np.int64, count=len(spelt))
+        rest = [self.whole(" " + " ".join(others[i:i + 200])) for i in range(0, len(others), 200)]
+        rest = np.concatenate([np.zeros(0, dtype=np.int32), *rest])
+        ids = np.concatenate([np.fromiter(chain.from_iterable(spelt), dtype=np.int32), rest])
+        starts = np.concatenate([np.cumsum(lengths) - lengths, lengths.sum() + np.flatnonzero(self.opens[rest])])
         tails = [word[len(stem):] for word, stem in zip(words, stems)]
         closing = {tail: self.whole(tail) for tail in set(tails)}
         tail_starts = dict(zip(closing, (len(ids) + np.cumsum([0, *map(len, closing.values())])).tolist()))
@@ -294,8 +310,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     bases = totals.join(
         parts.select("part", F.coalesce(F.sum("part_total").over(earlier_parts), F.lit(0)).alias("_before")), "part"
     ).select("part", "block", (F.col("_before") + F.coalesce(F.sum("total").over(earlier_blocks), F.lit(0))).alias("base"))
-    # one small row per block against the blocks themselves
-    return blocks.join(F.broadcast(bases), ["part", "block"]).mapInPandas(
+    return blocks.join(bases, ["part", "block"]).mapInPandas(
         document_checks, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.shingles import CHUNK_BYTES, encoded_text, mixed, slices, word_hashes
-from tradewind.llm.text import fold_of, read_documents
+from tradewind.llm.text import fold_of, read_documents, stored
 
 MAX_POSITIVE = 5_000
 MAX_UNLABELLED = 15_000
@@ -60,41 +60,38 @@ def text_features(encoded: list[bytes]) -> list[np.ndarray]:
     return np.split((pairs & ((1 << FEATURE_BITS) - 1)).astype(np.int32), ends)
 
 
-def featurize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(feature, n_toxic, n_other): how many of a task's texts have each feature."""
+    counts = np.zeros((2, 1 << FEATURE_BITS), dtype=np.int32)
     for batch in batches:
         encoded = [encoded_text(t) for t in batch["text"]]
         for first, end in slices([len(e) for e in encoded], CHUNK_BYTES):
-            yield pd.DataFrame({"toxic": batch["toxic"].iloc[first:end].to_numpy(), "words": text_features(encoded[first:end])})
+            for toxic, features in zip(batch["toxic"].iloc[first:end], text_features(encoded[first:end])):
+                counts[0 if toxic == 1 else 1][features] += 1  # without repeats
+    some = np.flatnonzero(counts.any(axis=0))
+    yield pd.DataFrame({"feature": some, "n_toxic": counts[0][some], "n_other": counts[1][some]})
 
 
-def presence(rows: list[np.ndarray], features: np.ndarray) -> np.ndarray:
-    """0/1 matrix of which features each row has."""
-    grid = np.zeros((len(rows), len(features)), dtype=np.float32)
-    for i, words in enumerate(rows):
-        grid[i] = np.isin(features, words, assume_unique=True)
-    return grid
-
-
-def texts_with(rows: list[np.ndarray]) -> np.ndarray:
-    """For each feature the number of texts that have it; added up text by text to save memory."""
-    counts = np.zeros(1 << FEATURE_BITS, dtype=np.int32)
-    for words in rows:  # without repeats
-        counts[words] += 1
-    return counts
+def find_features(batches: Iterator[pd.DataFrame], features: np.ndarray) -> Iterator[pd.DataFrame]:
+    """(toxic, present): which of ``features`` each text has."""
+    for batch in batches:
+        encoded = [encoded_text(t) for t in batch["text"]]
+        for first, end in slices([len(e) for e in encoded], CHUNK_BYTES):
+            present = [np.isin(features, words, assume_unique=True).tobytes() for words in text_features(encoded[first:end])]
+            yield pd.DataFrame({"toxic": batch["toxic"].iloc[first:end].to_numpy(), "present": present})
 
 
-def telling_features(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> np.ndarray:
+def telling_features(counts: pd.DataFrame, n_toxic: int, n_other: int, prior: float) -> np.ndarray:
     """The features that toxic texts have more often than clean ones, by the most standard errors.
 
     The clean share of a feature is its unlabelled share less the expected toxic part.
     """
-    toxic, common = texts_with(positive), texts_with(unlabelled)
-    possible = np.flatnonzero(toxic >= 3)
-    toxic, common = toxic[possible] / len(positive), common[possible] / len(unlabelled)
+    possible = counts["feature"].to_numpy()
+    toxic, common = counts["n_toxic"].to_numpy() / n_toxic, counts["n_other"].to_numpy() / n_other
     clean = np.maximum(common - prior * toxic, 0) / (1 - prior)
-    error = np.sqrt(common.clip(1 / len(unlabelled)) * (1 / len(positive) + 1 / len(unlabelled)))
+    error = np.sqrt(common.clip(1 / n_other) * (1 / n_toxic + 1 / n_other))
     evidence = np.where(toxic > MIN_RATIO * clean, (toxic - clean) / error, 0)
-    best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
+    best = np.lexsort([possible, -evidence])[:MAX_FEATURES]
     return np.sort(possible[best[evidence[best] >= MIN_EVIDENCE]])
 
 
@@ -131,14 +128,18 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     positive = docs.join(known.where((F.col("toxic") == 1) & (draw < MAX_POSITIVE / n_toxic)), "doc_id")
     unlabelled = docs.where(draw < MAX_UNLABELLED / max(docs.count(), 1)).withColumn("toxic", F.lit(0))
-    sample = positive.select("text", "toxic").unionByName(unlabelled.select("text", "toxic")).mapInPandas(
-        featurize, "toxic int, words array<int>").toPandas()
-    toxic = [np.asarray(w) for w in sample.loc[sample["toxic"] == 1, "words"]]
-    other = [np.asarray(w) for w in sample.loc[sample["toxic"] == 0, "words"]]
-    if not toxic or not other:
+    sample = stored(positive.select("text", "toxic").unionByName(unlabelled.select("text", "toxic")), "toxicity-sample")
+    n_toxic, n_other = sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    if not n_toxic or not n_other:
         return np.zeros(0, dtype=np.int64), np.array([-10.0])
-    features = telling_features(toxic, other, prior)
-    return features, fit_nnpu(presence(toxic, features), presence(other, features), prior)
+    # words are counted where the texts are; only the counts of those in several toxic texts come here
+    counts = sample.mapInPandas(count_features, "feature int, n_toxic int, n_other int").groupBy("feature").agg(
+        F.sum("n_toxic").alias("n_toxic"), F.sum("n_other").alias("n_other")).where("n_toxic >= 3").toPandas()
+    features = telling_features(counts, n_toxic, n_other, prior)
+    found = sample.mapInPandas(lambda batches: find_features(batches, features), "toxic int, present binary").toPandas()
+    grid = np.frombuffer(b"".join(found["present"]), dtype=bool).reshape(len(found), len(features)).astype(np.float32)
+    toxic = found["toxic"].to_numpy() == 1
+    return features, fit_nnpu(grid[toxic], grid[~toxic], prior)
 
 
 def score(batches: Iterator[pd.DataFrame], features: np.ndarray, weights: np.ndarray) -> Iterator[pd.DataFrame]:
