@@ -1,10 +1,15 @@
 """Page extraction on small pages built by the test, including broken ones."""
 
 import datetime as dt
+import json
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from tradewind.functions.text import clean_number, float_text, parse_flag
 from tradewind.sources import pages as P
 from tradewind.sources import sinks
+from tradewind.sources.pages import decode_entities
 
 PAGE_SCHEMA = "page_id long, kind string, quote string, fetched_at timestamp_ntz, html string"
 T0 = dt.datetime(2026, 12, 30, 19, 0)
@@ -111,7 +116,28 @@ def test_keyed_json_round_trip(spark, tmp_path):
     path = str(tmp_path / "dim")
     sinks.write_keyed_json(df, "quote", path)
     schema = df.drop("quote").schema
-    back = sinks.read_keyed_json(spark, path, "quote", schema)
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
-    text = spark.read.text(path, wholetext=True).first()[0]
-    assert text.startswith('{"A":')
+    rows = sorted(tuple(r) for r in df.collect())
+    assert sorted(tuple(r) for r in sinks.read_keyed_json(spark, path, "quote", schema, entry_per_line=True).collect()) == rows
+    # the parts in order are one document, which other readers take whole
+    parts = sorted(p for p in Path(path).iterdir() if p.suffix == ".txt")
+    document = "".join(p.read_text() for p in parts)
+    assert json.loads(document) == {"A": {"name": 'al"pha'}, "B": {"name": "beta", "pe": "1"}}
+    (tmp_path / "one.json").write_text(document)
+    assert sorted(tuple(r) for r in sinks.read_keyed_json(spark, str(tmp_path / "one.json"), "quote", schema).collect()) == rows
+
+
+def test_keyed_json_of_many_and_of_no_rows(spark, tmp_path):
+    df = spark.range(1000).selectExpr("format_string('K%05d', id) AS quote", "CAST(id AS STRING) AS name").repartition(5)
+    for name, table in (("many", df), ("none", df.limit(0))):
+        path = str(tmp_path / name)
+        sinks.write_keyed_json(table, "quote", path)
+        document = "".join(p.read_text() for p in sorted(Path(path).glob("*.txt")))
+        assert list(json.loads(document)) == sorted(r["quote"] for r in table.collect())
+        assert sinks.read_keyed_json(spark, path, "quote", df.select("name").schema, entry_per_line=True).count() == table.count()
+
+
+def test_entities_are_decoded_once(spark):
+    texts = {"Caf&eacute; &ndash; A&amp;B": "Café – A&B", "&#38;lt; &amp;gt;": "&lt; &gt;", "&#3588;&#xE04;": "คค",
+             "a & b &unknown; &#0; &": "a & b &unknown; &#0; &", "x&nbsp;y": "x y", "&lt;b&gt;": "<b>"}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(decode_entities(F.col("t"))).collect()] == list(texts.values())

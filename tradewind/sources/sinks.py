@@ -78,33 +78,37 @@ def files_by_partition(spark: SparkSession, base: str, column: str) -> dict[int,
 
 
 def write_keyed_json(df: DataFrame, key: str, path: str) -> None:
-    """Saves a dimension as one JSON object keyed by ``key`` (a single text file).
+    """Saves a table as one JSON object keyed by ``key``, whose values are unique and not null.
 
-    Each row is serialised where it lives; only the finished ``"key": {...}``
-    fragments, sorted by key, meet in the one task that writes the document.
+    The rows are sorted across tasks and each writes its own part, one entry to a line. The parts
+    joined in the order of their names are the document.
     """
+    first, last = df.agg(F.min(key), F.max(key)).first()
+    if first is None:
+        df.sparkSession.createDataFrame([("{}",)], "value string").write.mode("errorifexists").text(path)
+        return
     others = [c for c in df.columns if c != key]
-    fragments = df.select(
-        F.col(key).alias("_k"),
-        F.concat(
-            # a JSON string literal for the key: the single element of a one-item array
-            F.regexp_replace(F.to_json(F.array(F.col(key).cast("string"))), r"^\[|\]$", ""),
-            F.lit(":"), F.to_json(F.struct(*others)),
-        ).alias("_frag"),
-    )
-    doc = fragments.agg(
-        F.concat(
-            F.lit("{"),
-            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_k", "_frag"))), lambda x: x["_frag"]), ","),
-            F.lit("}"),
-        ).alias("value")
-    )
-    doc.coalesce(1).write.mode("errorifexists").text(path)
-
-
-def read_keyed_json(spark: SparkSession, path: str, key: str, value_schema: StructType) -> DataFrame:
-    """Reads a keyed JSON object back into one row per key."""
-    text = spark.read.text(path, wholetext=True)
+    # a JSON string literal for the key: the single element of a one-item array
+    name = F.regexp_replace(F.to_json(F.array(F.col(key).cast("string"))), r"^\[|\]$", "")
+    comma = F.when(F.col(key) == F.lit(last), "").otherwise(",")
+    entry = F.concat(name, F.lit(":"), F.to_json(F.struct(*others)), comma)
+    lines = F.array_compact(F.array(F.when(F.col(key) == F.lit(first), "{"), entry, F.when(F.col(key) == F.lit(last), "}")))
+    ordered = df.select(F.col(key).alias("_k"), lines.alias("_lines")).repartitionByRange("_k").sortWithinPartitions("_k")
+    ordered.select(F.explode("_lines").alias("value")).write.mode("errorifexists").text(path)
+
+
+def read_keyed_json(
+    spark: SparkSession, path: str, key: str, value_schema: StructType, entry_per_line: bool = False
+) -> DataFrame:
+    """Reads a keyed JSON object back into one row per key.
+
+    With ``entry_per_line``, as :func:`write_keyed_json` lays it out, every task reads its own part;
+    otherwise ``path`` is one document of any layout and read whole.
+    """
+    text = spark.read.text(path, wholetext=not entry_per_line)
+    if entry_per_line:
+        entry = F.regexp_replace("value", ",$", "")
+        text = text.where(~F.col("value").isin("{", "}", "{}")).select(F.concat(F.lit("{"), entry, F.lit("}")).alias("value"))
     parsed = text.select(F.explode(F.from_json("value", f"map<string,{value_schema.simpleString()}>")).alias(key, "_v"))
     return parsed.select(key, *[F.col(f"_v.{f.name}").alias(f.name) for f in value_schema.fields])
 
