@@ -287,3 +287,63 @@ def test_repeated_words_of_a_very_long_text(spark):
     text = " ".join(f"w{i}" for i in range(300_000)) + " one two three one two three"
     found = quality_rules(spark.createDataFrame([(1, text, None), (2, text, "")], "doc_id long, text string, source string")).collect()
     assert [r["n_repeat_words"] for r in found] == [6, 6]
+
+
+def lines_to_remove(texts, min_words):
+    """For each text the lines inside a run of ``min_words`` words that occurs at an earlier place."""
+    lines = [[(i, t.strip()) for i, t in enumerate((text or "").split("\n")) if t.strip()] for text in texts]
+    seen, removed = set(), [set() for _ in texts]
+    for d, mine in enumerate(lines):
+        for start in range(len(mine)):
+            for end in range(start + 1, len(mine) + 1):
+                run = tuple(t for _, t in mine[start:end])
+                if sum(len(t.split()) for t in run) >= min_words and run in seen:
+                    removed[d].update(i for i, _ in mine[start:end])
+        for start in range(len(mine)):
+            for end in range(start + 1, len(mine) + 1):
+                # a run may only repeat one that starts earlier, also in its own text
+                seen.add(tuple(t for _, t in mine[start:end]))
+    return [sorted(r) for r in removed]
+
+
+def test_repeated_lines_match_a_plain_search(spark):
+    rng = random.Random(21)
+    pool = [" ".join(f"{chr(97 + i)}{k}" for k in range(rng.randint(1, 9))) for i in range(14)]
+    texts = []
+    for d in range(40):
+        text = rng.sample(pool, rng.randint(1, 9))
+        if d > 5 and rng.random() < 0.6:
+            source = texts[rng.randrange(d)].split("\n")
+            at = rng.randrange(len(source))
+            text[1:1] = [line for line in source[at:at + 6] if line not in text]
+        texts.append("\n".join(text))
+    found = by_id(repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), min_words=12))
+    assert [found[i]["removed_lines"] for i in range(len(texts))] == lines_to_remove(texts, 12)
+
+
+def test_lines_of_different_documents_are_no_passage(spark):
+    long, short = prose(random.Random(1), 40), prose(random.Random(2), 10)
+    docs = spark.createDataFrame([(1, long), (2, short), (3, f"{long}\n{short}"), (4, f"{long}\n{short}")], "doc_id long, text string")
+    assert {i: r["n_removed"] for i, r in by_id(repeated_lines(docs)).items()} == {1: 0, 2: 0, 3: 0, 4: 2}
+
+
+def test_near_passages_survive_a_change_of_their_rarest_words(spark):
+    words = [f"term{i}" for i in range(10)]
+    edited = [" ".join("other" if i in gone else w for i, w in enumerate(words)) for gone in ((), (0,), (0, 9), (3, 4), (1, 2, 3))]
+    common = [" ".join(words[1:9])] * 3  # makes the outer words the rarest
+    docs = spark.createDataFrame(list(enumerate([*edited, *common])), "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
+    rows = by_id(decontaminate(docs, items))
+    assert [(rows[i]["contaminated"], rows[i]["n_near_items"]) for i in range(5)] == [(True, 0), (False, 1), (False, 1), (False, 1), (False, 0)]
+
+
+def test_cues_and_spelled_out_addresses_add_spans(spark):
+    # made-up numbers and addresses
+    texts = [f"note {i} my phone: (202) 555-01{i:02d} thanks" if i % 2 else f"mail to bob{i} at example dot com today" for i in range(60)]
+    texts += ["we met at noon dot by dot", "in 1984 1985 1986 1987 they call it a day", None]
+    rows = by_id(find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i in range(60):
+        kind, span = ("phone", f"(202) 555-01{i:02d}") if i % 2 else ("email", f"bob{i} at example dot com")
+        start = texts[i].index(span)
+        assert rows[i]["spans"] == f"{kind}:{start}:{start + len(span)}" and rows[i][f"n_{kind}"] == 0
+    assert rows[60]["spans"] == rows[61]["spans"] == rows[62]["spans"] == ""

@@ -7,10 +7,10 @@ number sequence. Suffixes are compared by prefix doubling: the name of the first
 least that length. Each round only goes on with names that still occur repeatedly,
 and the rounds end when none does.
 
-A run of any length is covered by two runs of a power of two, one from its start and
-one up to its end, so the repeated names of all rounds give every maximal run. Of
-each name the occurrence in the first document stays; lines that later ones cover
-are removed where they add up to ``MIN_WORDS`` words or more in a row.
+A run of any length is named by two runs of a power of two, one from its start and
+one up to its end. Every repeated run of ``MIN_WORDS`` words is made of the shortest such runs
+from each of its lines on, and up to each of its lines. These are named and looked up. Of equal
+ones the first document's stays, and the lines that later ones cover are removed.
 """
 
 from __future__ import annotations
@@ -55,22 +55,53 @@ def _at(column: str, distance: int) -> Column:
     return F.first(column).over(ahead)
 
 
-def repeated_runs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines that occur repeatedly, their later runs as (row, pos, end))."""
-    repeated = with_repeats(lines.where(F.col("pos").isNotNull()).select("row", "doc_id", "pos", "name", "words"))
-    level, length, runs = repeated, 1, None
+def repeated_names(lines: DataFrame) -> DataFrame:
+    """(row, pos, length, name) of the runs of 1, 2, 4, ... lines that occur repeatedly."""
+    level, length, names = with_repeats(lines.select("row", "doc_id", "pos", "name")), 1, None
     while True:
-        found = level.where("later").select("row", "pos", (F.col("pos") + length).alias("end"))
-        runs = found if runs is None else runs.unionByName(found)
+        found = level.select("row", "pos", F.lit(length).alias("length"), "name")
+        names = found if names is None else names.unionByName(found)
         level = with_repeats(
             level.select("row", "doc_id", "pos", "name", _at("name", length).alias("_next"))
             .where(F.col("_next").isNotNull())
             .select("row", "doc_id", "pos", F.xxhash64("name", "_next").alias("name")))
         if level.isEmpty():
-            return repeated, runs
+            return names
         length *= 2
 
 
+def shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """(row, doc_id, pos, end) of the shortest runs of ``min_words`` words from and up to each line."""
+    document = Window.partitionBy("row")
+    placed = lines.select(
+        "row", "doc_id", "pos", "words", F.sum("words").over(document.orderBy("pos")).alias("after"),
+        F.sum("words").over(document).alias("total"), (F.max("pos").over(document) + 1).alias("n")
+    ).withColumn("before", F.col("after") - F.col("words"))
+    # the words before the next line are those after this one
+    next_line = F.min("pos").over(document.orderBy("before").rangeBetween(min_words, Window.unboundedFollowing))
+    line_before = F.max("pos").over(document.orderBy("after").rangeBetween(Window.unboundedPreceding, -min_words))
+    runs = placed.select(
+        "row", "doc_id", "pos",
+        F.coalesce(next_line, F.when(F.col("total") - F.col("before") >= min_words, F.col("n"))).alias("_end"),
+        F.coalesce(line_before + 1, F.when(F.col("after") >= min_words, 0)).alias("_start"))
+    both = F.array(F.struct("pos", F.col("_end").alias("end")), F.struct(F.col("_start").alias("pos"), (F.col("pos") + 1).alias("end")))
+    return runs.select("row", "doc_id", F.inline(both)).where(F.col("pos").isNotNull() & F.col("end").isNotNull()).distinct()
+
+
+def later_runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """(row, pos, end) of runs of ``min_words`` words that an earlier document, or place, has too."""
+    names = stored(repeated_names(lines), "run-names")
+    n_lines = F.col("end") - F.col("pos")
+    # the greatest power of two that fits, from the number of binary digits
+    length = F.pow(F.lit(2), F.length(F.bin(n_lines.cast("long"))) - 1).cast("int")
+    runs = shortest_runs(lines, min_words).withColumn("length", length)
+    ending = names.toDF("_row", "_pos", "_length", "_last")
+    named = runs.join(names, ["row", "pos", "length"]).join(
+        ending, (F.col("row") == F.col("_row")) & (F.col("length") == F.col("_length")) & (F.col("end") - F.col("length") == F.col("_pos")))
+    return with_repeats(named.select(
+        "row", "doc_id", "pos", "end", F.xxhash64(n_lines, "name", "_last").alias("name"))).where("later").select("row", "pos", "end")
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, n_lines, n_removed, removed_lines) of every document.
 
@@ -80,17 +111,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     one read does. Null and empty texts have no lines. An empty table gives no rows.
     """
     lines = stored(numbered_lines(docs), "lines")
-    repeated, runs = repeated_runs(lines)
-    longest = runs.groupBy("row", "pos").agg(F.max("end").alias("end"))
+    worded = lines.where(F.col("pos").isNotNull())
+    longest = later_runs(worded, min_words).groupBy("row", "pos").agg(F.max("end").alias("end"))
     so_far = Window.partitionBy("row").orderBy("pos")
-    covered = (
-        repeated.join(longest, ["row", "pos"], "left").withColumn("_reach", F.max("end").over(so_far))
-        .where(F.col("_reach") > F.col("pos"))
-        # neighbouring covered lines share the difference between position and rank
-        .withColumn("_run", F.col("pos") - F.row_number().over(so_far))
-        .withColumn("_run_words", F.sum("words").over(Window.partitionBy("row", "_run")))
-    )
-    removed = covered.where(F.col("_run_words") >= min_words).select("row", "pos", F.lit(True).alias("removed"))
+    # each run covers the lines up to the next one's start
+    reach = F.max("end").over(so_far)
+    covering = longest.select("row", "pos", F.least(reach, F.coalesce(F.lead("pos").over(so_far), reach)).alias("end"))
+    removed = covering.select("row", F.explode(F.sequence("pos", F.col("end") - 1)).alias("pos"), F.lit(True).alias("removed"))
     return lines.join(removed, ["row", "pos"], "left").groupBy("row", "doc_id").agg(
         F.count("pos").alias("n_lines"), F.count("removed").alias("n_removed"),
         F.sort_array(F.collect_list(F.when(F.col("removed"), F.col("line")))).alias("removed_lines"),

@@ -1,6 +1,7 @@
 """Personal data spans from several weak labelers.
 
-Patterns propose e-mail addresses, IP addresses, card and phone numbers. Four
+Patterns propose e-mail addresses, IP addresses, card and phone numbers. Looser ones propose
+numbers after a word such as "phone", and addresses that are spelled out. Four
 labelers then vote for, against or not at all on each proposal: the format check, a
 gazetteer of usual endings and prefixes, cue words before it, and the characters that
 touch it. Expectation-maximisation over the counts of each vote pattern estimates how
@@ -29,6 +30,15 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Looser proposals: a number without a plus sign after its cue word, and "bob at example dot com".
+LOOSE = {
+    "email": r"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64} [(\[]?at[)\]]? [A-Za-z0-9-]{1,63}"
+             r"(?: [(\[]?dot[)\]]? [A-Za-z0-9-]{1,63}){0,3} [(\[]?dot[)\]]? (?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)\b",
+    "phone": r"(?i)(?<=\b(?:phone|tel|call|fax|mobile|cell)\b[^\p{L}0-9+]{1,8})(?<![0-9(])[(]?[0-9][0-9 ().-]{5,18}[0-9](?![0-9])",
+}
+SERIES = [(list(PATTERNS).index(kind), pattern) for kind, pattern in [*PATTERNS.items(), *LOOSE.items()]]
+# Text without these holds no match of the series.
+NEEDED = [r"@", r"\.", None, r"\+", r"(?i)\bdot\b", r"(?i)\b(?:phone|tel|call|fax|mobile|cell)\b"]
 # Usual top-level domains, card issuer digits and country codes.
 GAZETTEER = {
     "email": r"\.(com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
@@ -51,29 +61,29 @@ EM_ROUNDS = 50
 
 
 def proposals(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, kind, start, end, span, before, after) of every pattern match, in code points.
+    """(row, doc_id, series, kind, start, end, span, before, after) of every pattern match, in code points.
 
     The text between two matches gives their distance, so running sums over a text's
     own matches give the offsets. A text without any has one row with a null span.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = []
-    for number, (kind, pattern) in enumerate(PATTERNS.items()):
-        possible = F.contains(text, F.lit({"email": "@", "ip": ".", "phone": "+"}.get(kind, "")))
+    for series, ((kind, pattern), needed) in enumerate(zip(SERIES, NEEDED)):
+        possible = text.rlike(needed) if needed else F.lit(True)
         found.append(F.when(possible, F.transform(
             F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("span"), F.split(text, pattern).alias("gap")),
-            lambda m, i: F.struct(F.lit(number).alias("kind"), i.alias("i"), m["span"].alias("span"), m["gap"].alias("gap")),
+            lambda m, i: F.struct(F.lit(series).alias("series"), F.lit(kind).alias("kind"), i.alias("i"), m["span"].alias("span"), m["gap"].alias("gap")),
         )).otherwise(F.array()))
     # the last gap has no match after it; it gives the characters behind the last match
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     pieces = rows.select("row", "doc_id", F.explode_outer(F.concat(*found)).alias("m"))
     pieces = pieces.select(
-        "row", "doc_id", "m.kind", "m.i", "m.span", F.length("m.gap").alias("_gap"),
+        "row", "doc_id", "m.series", "m.kind", "m.i", "m.span", F.length("m.gap").alias("_gap"),
         F.right("m.gap", F.lit(CONTEXT_CHARS)).alias("before"), F.left("m.gap", F.lit(1)).alias("_head"))
-    order = Window.partitionBy("row", "kind").orderBy("i")
+    order = Window.partitionBy("row", "series").orderBy("i")
     end = F.sum(F.col("_gap") + F.coalesce(F.length("span"), F.lit(0))).over(order)
     return pieces.select(
-        "row", "doc_id", "kind", "span", (end - F.length("span")).alias("start"), end.alias("end"), "before",
+        "row", "doc_id", "series", "kind", "span", (end - F.length("span")).alias("start"), end.alias("end"), "before",
         F.coalesce(F.lead("_head").over(order), F.lit("")).alias("after"))
 
 
@@ -101,9 +111,14 @@ def votes(spans: DataFrame) -> DataFrame:
         return F.coalesce(*[F.when(kind == i, column.rlike(p)) for i, p in enumerate(patterns.values())])
 
     digits = F.regexp_replace(span, r"[^0-9+]", "")
-    return spans.withColumn("valid", format_check(kind, span)).withColumns({
-        "check": F.when(F.col("valid"), 1).otherwise(-1),
-        "known": F.when(by_kind(GAZETTEER, F.when(kind >= 2, digits).otherwise(span)), 1).otherwise(-1),
+    # a loose number has no country code to know it by
+    loose = F.col("series") >= len(PATTERNS)
+    usual = F.when(loose & (kind == 3), F.length(digits).isin(7, 10, 11)).when(loose, True).otherwise(
+        by_kind(GAZETTEER, F.when(kind >= 2, digits).otherwise(span)))
+    sound = F.when(loose & (kind == 3), F.length(digits).between(7, 15)).when(loose, True).otherwise(format_check(kind, span))
+    return spans.withColumn("valid", sound & ~loose).withColumns({
+        "check": F.when(sound, 1).otherwise(-1),
+        "known": F.when(usual, 1).otherwise(-1),
         "cue": F.when(by_kind(CUES, F.col("before")), 1).otherwise(0),
         "touching": F.when(F.col("before").rlike(r"[\p{L}0-9_.]$") | F.col("after").rlike(r"^[\p{L}0-9_]"), -1).otherwise(0),
         "shape": F.least(F.length(span), F.lit(40)),
@@ -131,15 +146,15 @@ def fit_votes(counts: list[Row]) -> dict[tuple[int, ...], float]:
 
 
 def train_classifier(voted: DataFrame) -> list[tuple]:
-    """(kind, votes..., shape, probability) rows of the final classifier.
+    """(series, votes..., shape, probability) rows of the final classifier.
 
     Only counts of vote patterns and lengths reach the driver: at most a few thousand
     rows, whatever the number of spans.
     """
-    counts = voted.groupBy("kind", *LABELERS, "shape").agg(F.count(F.lit(1)).alias("n")).collect()
+    counts = voted.groupBy("series", *LABELERS, "shape").agg(F.count(F.lit(1)).alias("n")).collect()
     table = []
-    for kind in sorted({row["kind"] for row in counts}):
-        mine = [row for row in counts if row["kind"] == kind]
+    for series in sorted({row["series"] for row in counts}):
+        mine = [row for row in counts if row["series"] == series]
         odds = fit_votes(mine)
         chance = {pattern: 1 / (1 + math.exp(-value)) for pattern, value in odds.items()}
         soft: dict[int, list[float]] = {}
@@ -153,7 +168,7 @@ def train_classifier(voted: DataFrame) -> list[tuple]:
             pattern = tuple(row[name] for name in LABELERS)
             a, b = soft[row["shape"]]
             value = odds[pattern] + math.log(a / yes) - math.log(b / no)
-            table.append((kind, *pattern, row["shape"], 1 / (1 + math.exp(-value))))
+            table.append((series, *pattern, row["shape"], 1 / (1 + math.exp(-value))))
     return table
 
 
@@ -168,9 +183,9 @@ def find_personal_data(docs: DataFrame, min_probability: float = MIN_PROBABILITY
     spark = docs.sparkSession
     spans = stored(proposals(docs), "proposals")
     voted = stored(votes(spans.where(F.col("span").isNotNull())), "votes")
-    keys = ["kind", *LABELERS, "shape"]
+    keys = ["series", *LABELERS, "shape"]
     classifier = spark.createDataFrame(
-        train_classifier(voted), "kind int, " + ", ".join(f"{name} int" for name in LABELERS) + ", shape int, probability double")
+        train_classifier(voted), "series int, " + ", ".join(f"{name} int" for name in LABELERS) + ", shape int, probability double")
     judged = voted.join(F.broadcast(classifier), keys, "left").where(
         F.col("valid") | (F.col("probability") >= min_probability)
     ).select("row", "doc_id", "kind", "start", "end", "valid")
