@@ -2,8 +2,8 @@
 
 The index stores, for every term that the test items use, its postings in the
 training documents: which document, at which word. A test passage is looked up by
-its rarest terms: one more than may differ, so that one always stands in its place. Each posting of that term, shifted by the term's offset in
-the item, is a place where the passage may start; the postings of the
+its rarest terms: two more than may differ, so that two always stand in their places. Each posting of that term, shifted by the term's offset in
+the item, is a place where the passage may start. Where two agree, the postings of the
 neighbouring terms at their own offsets then confirm or refute it. Common words
 are therefore only looked at next to a rare one.
 
@@ -54,21 +54,23 @@ def index_documents(docs: DataFrame, item_terms: DataFrame) -> DataFrame:
 
 
 def rarest_terms(item_terms: DataFrame, postings: DataFrame, near_share: float) -> DataFrame:
-    """(item, i, term, width): for every window of every item, its words with the fewest postings.
+    """(item, i, term, width, agreeing): for every window of every item, its words with the fewest postings.
 
-    There is one more than may differ. A word without postings counts, though it leads nowhere.
+    There are two more than may differ, or all words of a shorter window, so ``agreeing`` of them
+    stand in their places. A word without postings counts, though it leads nowhere.
     """
     frequency = postings.groupBy("term").agg(F.count(F.lit(1)).alias("postings"))
     counted = item_terms.join(frequency, "term", "left").withColumn("postings", F.coalesce("postings", F.lit(0)))
     starts = F.sequence(
         F.greatest(F.lit(0), F.col("i") - F.col("width") + 1), F.least(F.col("i"), F.col("n") - F.col("width")))
     differing = (F.col("width") - F.ceil(F.col("width") * F.lit(near_share))).cast("int")
+    looked_up = F.least(differing + 2, F.col("width"))
     return (
         counted.withColumn("_start", F.explode(starts))
         .groupBy("item", "_start", "width").agg(F.array_sort(F.collect_list(F.struct("postings", "i", "term"))).alias("_words"))
-        .select("item", "width", F.explode(F.slice("_words", F.lit(1), differing + 1)).alias("_rare"))
+        .select("item", "width", F.explode(F.slice("_words", F.lit(1), looked_up)).alias("_rare"))
         .where(F.col("_rare.postings") > 0)
-        .select("item", "_rare.i", "_rare.term", "width").distinct()
+        .select("item", "_rare.i", "_rare.term", "width", (looked_up - differing).alias("agreeing")).distinct()
     )
 
 
@@ -83,8 +85,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     postings = index_documents(docs, item_terms)
     anchors = stored(rarest_terms(item_terms, postings, near_share), "anchors")
     # where the item would start in the document, seen from each posting of a rarest term
-    places = postings.join(anchors, "term").select(
-        "doc", "item", (F.col("pos") - F.col("i")).alias("shift"), F.col("i").alias("_anchor"))
+    places = postings.join(anchors, "term").groupBy(
+        "doc", "item", (F.col("pos") - F.col("i")).alias("shift"), "agreeing").agg(F.collect_set("i").alias("_anchors"))
+    places = places.where(F.size("_anchors") >= F.col("agreeing")).select("doc", "item", "shift", F.explode("_anchors").alias("_anchor"))
     neighbours = item_terms.withColumnRenamed("item", "_item")
     wanted = places.join(
         neighbours,

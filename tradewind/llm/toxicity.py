@@ -126,7 +126,9 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, dtype=np.int64), np.array([-10.0])
     prior = min(max(n_toxic / n_known, 1e-4), 0.5)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    positive = docs.join(known.where((F.col("toxic") == 1) & (draw < MAX_POSITIVE / n_toxic)), "doc_id")
+    # stored, so that Spark sees that they are few and need no shuffle of the texts
+    confirmed = stored(known.where((F.col("toxic") == 1) & (draw < MAX_POSITIVE / n_toxic)), "confirmed-toxic")
+    positive = docs.join(confirmed, "doc_id")
     unlabelled = docs.where(draw < MAX_UNLABELLED / max(docs.count(), 1)).withColumn("toxic", F.lit(0))
     sample = stored(positive.select("text", "toxic").unionByName(unlabelled.select("text", "toxic")), "toxicity-sample")
     n_toxic, n_other = sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
