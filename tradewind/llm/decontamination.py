@@ -1,11 +1,11 @@
 """Benchmark decontamination with a positional inverted index.
 
 The index stores, for every term that the test items use, its postings in the
-training documents: which document, at which word. A test passage is looked up by
-its rarest terms: two more than may differ, so that two always stand in their places. Each posting of that term, shifted by the term's offset in
-the item, is a place where the passage may start. Where two agree, the postings of the
-neighbouring terms at their own offsets then confirm or refute it. Common words
-are therefore only looked at next to a rare one.
+training documents: which document, at which word, and which word comes next. A test
+passage is looked up by its rarest terms. Each posting of such a term that is followed by
+the term's own neighbour, shifted by the term's offset in the item, is a place where the
+passage may start. The postings of the other terms at their own offsets then confirm or
+refute it. Common words are therefore only looked at next to a rare one.
 
 A passage window whose words all stand at their offsets is an exact phrase match;
 one with most of its words there is a proximity match.
@@ -31,46 +31,69 @@ def _pieces(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), BREAK)
 
 
+def _term(word: Column) -> Column:
+    return F.xxhash64(ascii_lower(word))
+
+
 def _terms(table: DataFrame, key: str) -> DataFrame:
-    """(key, pos, term) of every word of ``table`` (key, text)."""
-    words = table.select(key, F.posexplode(_pieces(F.col("text"))).alias("pos", "_word"))
-    return words.where(F.col("_word") != "").select(key, "pos", F.xxhash64(ascii_lower(F.col("_word"))).alias("term"))
+    """(key, pos, term, following) of every word of ``table`` (key, text); ``following`` is the next word."""
+    pieces = _pieces(F.col("text"))
+    pairs = F.arrays_zip(pieces.alias("word"), F.slice(pieces, F.lit(2), F.size(pieces)).alias("following"))
+    words = table.select(key, F.posexplode(pairs).alias("pos", "_pair"))
+    return words.where(F.col("_pair.word") != "").select(
+        key, "pos", _term(F.col("_pair.word")).alias("term"), F.col("_pair.following").alias("following"))
+
+
+def _short_name(following: Column) -> Column:
+    """Four bytes for the next word: enough to refute most places, the rest is confirmed in full."""
+    return F.hash(ascii_lower(F.coalesce(following, F.lit(""))))
 
 
 def index_items(items: DataFrame, window: int) -> DataFrame:
-    """(item, i, term, width) of every word of every test item; ``width`` is the item's window."""
+    """(item, i, term, following, width, n) of every word of every test item; ``width`` is the item's window."""
     words = _terms(items, "item")
     first = F.min("pos").over(Window.partitionBy("item"))
     n = F.count(F.lit(1)).over(Window.partitionBy("item"))
     return words.select(
-        "item", (F.col("pos") - first).alias("i"), "term", F.least(n, F.lit(window)).cast("int").alias("width"),
-        n.cast("int").alias("n"))
+        "item", (F.col("pos") - first).alias("i"), "term", _short_name(F.col("following")).alias("following"),
+        F.least(n, F.lit(window)).cast("int").alias("width"), n.cast("int").alias("n"))
 
 
 def index_documents(docs: DataFrame, item_terms: DataFrame) -> DataFrame:
-    """The inverted index: (term, doc, pos) for every training word that some item uses."""
+    """The inverted index: (term, doc, pos, following) for every training word that some item uses."""
     used = stored(item_terms.select("term").distinct(), "test-terms")
-    return stored(_terms(docs, "doc").join(used, "term", "left_semi"), "postings")
+    return stored(
+        _terms(docs, "doc").join(used, "term", "left_semi").withColumn("following", _short_name(F.col("following"))),
+        "postings")
 
 
 def rarest_terms(item_terms: DataFrame, postings: DataFrame, near_share: float) -> DataFrame:
-    """(item, i, term, width, agreeing): for every window of every item, its words with the fewest postings.
+    """(item, i, term, following, width): for every window of every item, the terms to look it up by.
 
-    There are two more than may differ, or all words of a shorter window, so ``agreeing`` of them
-    stand in their places. A word without postings counts, though it leads nowhere.
+    A differing word spoils at most two pairs of neighbours. So one pair more than twice the
+    words that may differ is looked up, rarest first, and one of them always stands. Where the
+    window has too few pairs for that, single words are looked up, one more than may differ, and
+    ``following`` is null. A word without postings counts, though it leads nowhere.
     """
-    frequency = postings.groupBy("term").agg(F.count(F.lit(1)).alias("postings"))
-    counted = item_terms.join(frequency, "term", "left").withColumn("postings", F.coalesce("postings", F.lit(0)))
+    frequency = postings.groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("postings"))
+    counted = item_terms.join(frequency, "term", "left").withColumn("postings", F.coalesce("postings", F.lit(0.0)))
+    after = F.lead("postings").over(Window.partitionBy("item").orderBy("i"))
     starts = F.sequence(
         F.greatest(F.lit(0), F.col("i") - F.col("width") + 1), F.least(F.col("i"), F.col("n") - F.col("width")))
     differing = (F.col("width") - F.ceil(F.col("width") * F.lit(near_share))).cast("int")
-    looked_up = F.least(differing + 2, F.col("width"))
+    paired = 2 * differing + 1 < F.col("width")
+    last_of_window = F.col("i") == F.col("_start") + F.col("width") - 1
     return (
-        counted.withColumn("_start", F.explode(starts))
-        .groupBy("item", "_start", "width").agg(F.array_sort(F.collect_list(F.struct("postings", "i", "term"))).alias("_words"))
-        .select("item", "width", F.explode(F.slice("_words", F.lit(1), looked_up)).alias("_rare"))
-        .where(F.col("_rare.postings") > 0)
-        .select("item", "_rare.i", "_rare.term", "width", (looked_up - differing).alias("agreeing")).distinct()
+        counted.withColumn("_after", after).withColumn("_start", F.explode(starts))
+        .where(~paired | ~last_of_window)
+        .withColumn("_rarity", F.when(paired, F.col("postings") * F.col("_after")).otherwise(F.col("postings")))
+        .groupBy("item", "_start", "width")
+        .agg(F.array_sort(F.collect_list(F.struct(
+            "_rarity", "i", "term", F.when(paired, F.col("following")).alias("following")))).alias("_words"))
+        .select("item", "width", F.explode(F.slice(
+            "_words", F.lit(1), F.when(paired, 2 * differing + 1).otherwise(differing + 1))).alias("_rare"))
+        .where(F.col("_rare._rarity") > 0)
+        .select("item", "_rare.i", "_rare.term", "_rare.following", "width").distinct()
     )
 
 
@@ -85,16 +108,21 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     postings = index_documents(docs, item_terms)
     anchors = stored(rarest_terms(item_terms, postings, near_share), "anchors")
     # where the item would start in the document, seen from each posting of a rarest term
-    places = postings.join(anchors, "term").groupBy(
-        "doc", "item", (F.col("pos") - F.col("i")).alias("shift"), "agreeing").agg(F.collect_set("i").alias("_anchors"))
-    places = places.where(F.size("_anchors") >= F.col("agreeing")).select("doc", "item", "shift", F.explode("_anchors").alias("_anchor"))
-    neighbours = item_terms.withColumnRenamed("item", "_item")
+    stands = F.col("rare.following").isNull() | (F.col("rare.following") == F.col("posting.following"))
+    places = stored(
+        postings.alias("posting").join(anchors.alias("rare"), (F.col("posting.term") == F.col("rare.term")) & stands)
+        .groupBy("doc", "item", (F.col("pos") - F.col("i")).alias("shift"))
+        .agg(F.min("i").alias("_first"), F.max("i").alias("_last")),
+        "places")
+    neighbours = item_terms.select(F.col("item").alias("_item"), "i", "term", "width")
     wanted = places.join(
         neighbours,
-        (F.col("item") == F.col("_item")) & (F.abs(F.col("i") - F.col("_anchor")) < F.col("width")),
+        (F.col("item") == F.col("_item")) & (F.col("i") > F.col("_first") - F.col("width"))
+        & (F.col("i") < F.col("_last") + F.col("width")),
     ).select("doc", "item", "shift", "i", "width", "term", (F.col("shift") + F.col("i")).alias("pos"))
-    wanted = stored(wanted.distinct(), "expected-terms")
-    found = wanted.join(postings, ["doc", "pos", "term"], "left_semi")
+    # only documents with such a place have their postings shuffled
+    placed = stored(places.select("doc").distinct(), "placed-documents")
+    found = wanted.join(postings.join(placed, "doc", "left_semi"), ["doc", "pos", "term"], "left_semi")
     span = Window.partitionBy("doc", "item", "shift").orderBy("i")
     matched = F.greatest(*[
         F.when(F.col("width") == w, F.count(F.lit(1)).over(span.rangeBetween(1 - w, 0))).otherwise(0)
