@@ -31,22 +31,17 @@ def _pieces(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), BREAK)
 
 
-def _term(word: Column) -> Column:
-    return F.xxhash64(ascii_lower(word))
-
-
 def _terms(table: DataFrame, key: str) -> DataFrame:
-    """(key, pos, term, following) of every word of ``table`` (key, text); ``following`` is the next word."""
-    pieces = _pieces(F.col("text"))
-    pairs = F.arrays_zip(pieces.alias("word"), F.slice(pieces, F.lit(2), F.size(pieces)).alias("following"))
-    words = table.select(key, F.posexplode(pairs).alias("pos", "_pair"))
-    return words.where(F.col("_pair.word") != "").select(
-        key, "pos", _term(F.col("_pair.word")).alias("term"), F.col("_pair.following").alias("following"))
+    """(key, pos, term, following) of every word of ``table`` (key, text).
 
-
-def _short_name(following: Column) -> Column:
-    """Four bytes for the next word: enough to refute most places, the rest is confirmed in full."""
-    return F.hash(ascii_lower(F.coalesce(following, F.lit(""))))
+    ``following`` keeps 31 bits of the next word: enough to refute most places, and the rest
+    is confirmed in full.
+    """
+    terms = table.select(key, F.transform(_pieces(F.col("text")), lambda w: F.xxhash64(ascii_lower(w))).alias("_terms"))
+    pairs = F.arrays_zip(F.col("_terms").alias("term"), F.slice("_terms", F.lit(2), F.size("_terms")).alias("following"))
+    return terms.select(key, F.posexplode(pairs).alias("pos", "_pair")).select(
+        key, "pos", "_pair.term", F.col("_pair.following").bitwiseAND((1 << 31) - 1).cast("int").alias("following")
+    ).where(F.col("term") != F.xxhash64(F.lit("")))
 
 
 def index_items(items: DataFrame, window: int) -> DataFrame:
@@ -55,25 +50,24 @@ def index_items(items: DataFrame, window: int) -> DataFrame:
     first = F.min("pos").over(Window.partitionBy("item"))
     n = F.count(F.lit(1)).over(Window.partitionBy("item"))
     return words.select(
-        "item", (F.col("pos") - first).alias("i"), "term", _short_name(F.col("following")).alias("following"),
+        "item", (F.col("pos") - first).alias("i"), "term", "following",
         F.least(n, F.lit(window)).cast("int").alias("width"), n.cast("int").alias("n"))
 
 
 def index_documents(docs: DataFrame, item_terms: DataFrame) -> DataFrame:
     """The inverted index: (term, doc, pos, following) for every training word that some item uses."""
     used = stored(item_terms.select("term").distinct(), "test-terms")
-    return stored(
-        _terms(docs, "doc").join(used, "term", "left_semi").withColumn("following", _short_name(F.col("following"))),
-        "postings")
+    return stored(_terms(docs, "doc").join(used, "term", "left_semi"), "postings")
 
 
 def rarest_terms(item_terms: DataFrame, postings: DataFrame, near_share: float) -> DataFrame:
-    """(item, i, term, following, width): for every window of every item, the terms to look it up by.
+    """(item, i, term, following, agreeing): for every window of every item, the terms to look it up by.
 
-    A differing word spoils at most two pairs of neighbours. So one pair more than twice the
-    words that may differ is looked up, rarest first, and one of them always stands. Where the
-    window has too few pairs for that, single words are looked up, one more than may differ, and
-    ``following`` is null. A word without postings counts, though it leads nowhere.
+    A differing word spoils at most two pairs of neighbours. So two pairs more than twice the
+    words that may differ are looked up, rarest first, and ``agreeing`` = 2 of them always
+    stand; a window with one pair less relies on one. Where there are still fewer, single words
+    are looked up, one more than may differ, and ``following`` is null. A word without postings
+    counts, though it leads nowhere.
     """
     frequency = postings.groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("postings"))
     counted = item_terms.join(frequency, "term", "left").withColumn("postings", F.coalesce("postings", F.lit(0.0)))
@@ -81,7 +75,9 @@ def rarest_terms(item_terms: DataFrame, postings: DataFrame, near_share: float)
     starts = F.sequence(
         F.greatest(F.lit(0), F.col("i") - F.col("width") + 1), F.least(F.col("i"), F.col("n") - F.col("width")))
     differing = (F.col("width") - F.ceil(F.col("width") * F.lit(near_share))).cast("int")
-    paired = 2 * differing + 1 < F.col("width")
+    pairs = F.least(2 * differing + 2, F.col("width") - 1)
+    paired = pairs > 2 * differing
+    agreeing = F.when(paired, pairs - 2 * differing).otherwise(1)
     last_of_window = F.col("i") == F.col("_start") + F.col("width") - 1
     return (
         counted.withColumn("_after", after).withColumn("_start", F.explode(starts))
@@ -90,10 +86,10 @@ def rarest_terms(item_terms: DataFrame, postings: DataFrame, near_share: float)
         .groupBy("item", "_start", "width")
         .agg(F.array_sort(F.collect_list(F.struct(
             "_rarity", "i", "term", F.when(paired, F.col("following")).alias("following")))).alias("_words"))
-        .select("item", "width", F.explode(F.slice(
-            "_words", F.lit(1), F.when(paired, 2 * differing + 1).otherwise(differing + 1))).alias("_rare"))
+        .select("item", agreeing.alias("agreeing"), F.explode(F.slice(
+            "_words", F.lit(1), F.when(paired, pairs).otherwise(differing + 1))).alias("_rare"))
         .where(F.col("_rare._rarity") > 0)
-        .select("item", "_rare.i", "_rare.term", "_rare.following", "width").distinct()
+        .select("item", "_rare.i", "_rare.term", "_rare.following", "agreeing").distinct()
     )
 
 
@@ -111,8 +107,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     stands = F.col("rare.following").isNull() | (F.col("rare.following") == F.col("posting.following"))
     places = stored(
         postings.alias("posting").join(anchors.alias("rare"), (F.col("posting.term") == F.col("rare.term")) & stands)
-        .groupBy("doc", "item", (F.col("pos") - F.col("i")).alias("shift"))
-        .agg(F.min("i").alias("_first"), F.max("i").alias("_last")),
+        .groupBy("doc", "item", (F.col("pos") - F.col("i")).alias("shift"), "agreeing")
+        .agg(F.min("i").alias("_first"), F.max("i").alias("_last"))
+        .where((F.col("agreeing") == 1) | (F.col("_first") < F.col("_last"))),
         "places")
     neighbours = item_terms.select(F.col("item").alias("_item"), "i", "term", "width")
     wanted = places.join(
