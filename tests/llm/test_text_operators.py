@@ -347,3 +347,13 @@ def test_cues_and_spelled_out_addresses_add_spans(spark):
         start = texts[i].index(span)
         assert rows[i]["spans"] == f"{kind}:{start}:{start + len(span)}" and rows[i][f"n_{kind}"] == 0
     assert rows[60]["spans"] == rows[61]["spans"] == rows[62]["spans"] == ""
+
+
+def test_long_unseen_words_cost_by_their_length(spark):
+    """The words are made up; none of them occurs in the documents that the model learns from."""
+    held_out = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2][:3]
+    known = [(i, "some plain words") for i in range(100) if zlib.crc32(str(i).encode()) % 7 != 2]
+    rows = by_id(score_documents(spark.createDataFrame(
+        known + [(i, "qx" * n) for i, n in zip(held_out, (500, 1000, 2000))], "doc_id long, text string")))
+    short, middle, long = (rows[i]["score"] for i in held_out)
+    assert short < -500 and abs((long - middle) - 2 * (middle - short)) < 1e-6 * abs(long)

@@ -167,8 +167,11 @@ def score_words(batches: Iterator[pd.DataFrame], trie: ByteTrie, totals: Row) ->
         keys[real] = word_hashes([encoded_text(w) for w in words if w != END], TOKEN_BYTES)[0] if real.any() else 0
         spelt = trie.word_scores(words)
         if totals.n:
-            seen = np.maximum(batch["c"].to_numpy() - spared, 0)
-            spelt = np.log10((seen + spared * totals.kinds * np.maximum(10.0**spelt, 1e-290)) / totals.n)
+            # added as logarithms, since the spelling of a long word is less likely than any double
+            with np.errstate(divide="ignore"):
+                seen = np.log(np.maximum(batch["c"].to_numpy() - spared, 0))
+            escaped = np.log(spared * totals.kinds) + spelt * np.log(10)
+            spelt = (np.logaddexp(seen, escaped) - np.log(totals.n)) / np.log(10)
         yield pd.DataFrame({
             "word_hash": keys.view(np.int64), "c": batch["c"], "uses": batch["uses"], "word_score": spelt})
 
