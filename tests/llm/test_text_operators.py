@@ -9,12 +9,13 @@ import zlib
 import numpy as np
 import pytest
 
+from tradewind.llm import ppm
 from tradewind.llm.decontamination import decontaminate
 from tradewind.llm.language_id import identify_languages
 from tradewind.llm.line_dedup import repeated_lines, without_repeated_lines
 from tradewind.llm.mixing import mix_sources
 from tradewind.llm.personal_data import find_personal_data
-from tradewind.llm.ppm import ORDER, ByteTrie, contexts, score_documents
+from tradewind.llm.ppm import ORDER, ByteTrie, added_up, score_documents, sequences
 from tradewind.llm.quality_rules import quality_rules
 from tradewind.llm.similarity_join import near_duplicates
 from tradewind.llm.token_files import TOKENIZER_FILE, compress, decode_slice, expand, tokenized
@@ -212,18 +213,54 @@ def test_base_scores_and_trie_probabilities(docs, texts):
         assert r["score"] < 0
 
 
-def test_trie_probabilities_sum_to_one():
-    import pandas as pd
-
-    keys, _ = contexts(["banana", "bandana", "ban", "cab"])
-    nodes = []
-    for k in range(1, ORDER + 2):
-        part = [int(key) & ((1 << 8 * k) - 1) for key in keys if int(key) >= 1 << 8 * (k - 1)]
-        nodes += [(k, node, part.count(node)) for node in set(part)]
-    trie = ByteTrie(pd.DataFrame(nodes, columns=["length", "node", "n"]))
-    for context in (0, ord(" "), int.from_bytes(b" ban", "big"), int.from_bytes(b"zzz", "big")):
-        every = np.array([(context << 8) | byte for byte in range(1 if not context else 0, 256)], dtype=np.uint64)
-        assert (10 ** trie.log10_p(every)).sum() == pytest.approx(1, abs=0.02)
+def plain_probability(trained, key):
+    """Partial matching by plain counting: the longest known context first, without bytes ruled out before."""
+    result, excluded = 1.0, set()
+    for k in range(ORDER, -1, -1):
+        context = key[ORDER - k:ORDER]
+        after = {}
+        for s in trained:
+            if s[ORDER - k:ORDER] == context:
+                after[s[ORDER]] = after.get(s[ORDER], 0) + 1
+        if not after:
+            continue
+        whole = sum(n for byte, n in after.items() if byte not in excluded) + len(after)
+        if key[ORDER] in after:
+            return result * after[key[ORDER]] / whole
+        result *= len(after) / whole
+        excluded = set(after)
+    return result / (256 - len(excluded))
+
+
+def test_trie_probabilities_equal_plain_counts():
+    keys, sizes = sequences([b"banana bandana", b"ban the cab", b"", b"the banana"])
+    assert sizes.tolist() == [15, 12, 1, 11] and len(keys) == sizes.sum()
+    trained = [int(key).to_bytes(ORDER + 1, "big") for key in keys]
+    found, n = added_up(keys, np.ones(len(keys)))
+    trie = ByteTrie(found, n, added_up(keys & np.uint64(0xFFFF), np.ones(len(keys))))
+    for context in (b"\n" * 5, b"n ban", b"a the", b"xyzan", b"zzzzz"):
+        asked = [context + bytes([byte]) for byte in range(256)]
+        p = 10 ** trie.log10_p(np.array([int.from_bytes(key, "big") for key in asked], dtype=np.uint64))
+        assert p == pytest.approx([plain_probability(trained, key) for key in asked])
+        assert p.sum() == pytest.approx(1)
+
+
+def test_rare_units_are_scored_like_common_ones(docs, monkeypatch):
+    usual = by_id(score_documents(docs))
+    monkeypatch.setattr(ppm, "COMMON", 200)
+    joined = by_id(score_documents(docs))
+    for i, row in usual.items():
+        assert tuple(joined[i])[:5] == tuple(row)[:5]
+        assert tuple(joined[i])[5:] == pytest.approx(tuple(row)[5:])
+
+
+def test_contexts_across_words_predict_better_than_single_words(spark):
+    """The phrases are made up; every line is new, but a word's neighbour tells which word follows."""
+    rng = random.Random(3)
+    pairs = [("red", "apple"), ("old", "house"), ("wet", "stone"), ("big", "cloud")]
+    rows = [(i, " ".join(" ".join(rng.choice(pairs)) for _ in range(30))) for i in range(300)]
+    scored = [r for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r["held_out"]]
+    assert scored and all(r["score"] > 0.75 * r["base_score"] for r in scored)
 
 
 def test_personal_data_offsets(spark, texts):

@@ -1,20 +1,19 @@
 """Language-model scoring by prediction by partial matching (PPM).
 
-The longest thing seen before predicts first: a whole line, then a whole word, then
-the bytes of a word. Each level keeps part of its probability for an escape to the
-next, in proportion to how many of its units were seen only once or twice.
-
-Below the words is a trie of byte contexts. A byte is predicted from the longest
-context of up to ``ORDER`` bytes that the trie knows, beginning with the word's own
-start. If it never followed that context, an escape is paid and the next shorter
-one is asked, without the bytes that the longer one has ruled out. A spelling
-depends on the word alone and is worked out once per distinct word of the corpus.
-
-- Lines, words and byte contexts are counted over all training documents.
-- The trie leaves out sequences rarer than one in ``TRIE_NODES`` bytes, so no length
-  has more nodes than that; they count as escapes. Lines and words are never left out.
-- Common words are looked up in each task, and their number is bounded in the same
-  way. Rare words and repeated lines are joined with their tables.
+A text is read as lines of lower-cased words with one blank between them, and an
+empty line ends it. Each byte is predicted from the longest context of up to
+``ORDER`` bytes that training texts hold, across words. If it never followed that
+context, an escape is paid and the next shorter one is asked, without the bytes that
+the longer one has ruled out. A line that other training texts hold is the longest
+context of all and predicts itself as a whole.
+
+- Byte sequences, words and lines are counted over all training documents, and none
+  is left out for being rare.
+- A byte's probability depends on the ``ORDER`` bytes before it alone, so it is worked
+  out once per distinct sequence. Sequences whose contexts can share a node lie in
+  one group, and the few nodes above them are known to every task.
+- Common sequences and words are looked up in each task, and their number is bounded
+  (at most ``COMMON`` of each can be that frequent). Rare ones are joined.
 """
 
 from __future__ import annotations
@@ -29,88 +28,100 @@ from pyspark.sql import functions as F
 from tradewind.llm.shingles import CHUNK_BYTES, encoded_text, mixed, slices, word_hashes
 from tradewind.llm.text import ascii_lower, fold_of, read_documents, stored, words_of
 
-# Bytes of context. A sequence of up to seven bytes fits in one 64-bit key.
+# Bytes of context. A sequence has one byte more, which must leave a bit of a 64-bit key free.
 ORDER = 5
-TRIE_NODES = 1 << 21
-COMMON_WORDS = 1 << 22
-BLANK = 0x20
+SEQUENCE_BITS = 8 * (ORDER + 1)
+COMMON = 1 << 22
+# Counts that a task holds before it passes them on.
+PENDING = 1 << 21
+GROUPS = 256
 # Stands for the end of a text among the words; no word can contain it.
 END = "\n"
 
-# Everything but ASCII white space belongs to a word; A-Z counts as a-z.
+# Every byte but the blanks and line ends of prepared lines belongs to a word.
 TOKEN_BYTES = np.arange(1, 257, dtype=np.uint64)
-TOKEN_BYTES[0x41:0x5B] = TOKEN_BYTES[0x61:0x7B]
-TOKEN_BYTES[[0x20, *range(0x09, 0x0E)]] = 0
+TOKEN_BYTES[[0x20, 0x0A]] = 0
 
 
-def contexts(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(key of every predicted byte with its context, index of its word).
+def lines_of(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
+    """(lines, index of each one's text): lower-cased words with one blank between them.
 
-    A word is predicted with the blank after it, in the context of the blank before
-    it. A key holds the byte and up to ORDER bytes before it, the latest lowest.
+    Lines without a word are left out, and an empty line ends every text.
     """
-    encoded = [b" " + encoded_text(w) + b" " for w in words]
-    data = np.frombuffer(b"".join(encoded), dtype=np.uint8).astype(np.uint64)
-    lengths = np.array([len(e) for e in encoded])
-    start = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    place = np.arange(len(data)) - start
+    lines, sizes = [], []
+    for text in texts:
+        found = [b" ".join(words) for line in encoded_text(text).lower().split(b"\n") if (words := line.split())]
+        lines += [*found, b""]
+        sizes.append(len(found) + 1)
+    return lines, np.repeat(np.arange(len(sizes)), sizes)
+
+
+def sequences(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(every byte with the ORDER bytes before it, number of bytes of each line).
+
+    The byte itself is lowest in its key. A line ends with a line end and starts after several.
+    """
+    pad = b"\n" * ORDER
+    data = np.frombuffer(b"".join([pad + line + b"\n" for line in lines]), dtype=np.uint8).astype(np.uint64)
     keys = data.copy()
     for k in range(1, ORDER + 1):
-        keys[k:] |= np.where(place[k:] >= k, data[:-k] << np.uint64(8 * k), np.uint64(0))
-    predicted = place > 0
-    return keys[predicted], np.repeat(np.arange(len(words)), lengths)[predicted]
+        keys[k:] |= data[:-k] << np.uint64(8 * k)
+    sizes = np.array([len(line) + 1 for line in lines])
+    padding = (np.cumsum(sizes + ORDER) - sizes)[:, None] - np.arange(1, ORDER + 1)
+    return np.delete(keys, padding.ravel()), sizes
+
 
+def added_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sorted distinct keys, sum of each one's ``n``)."""
+    found, member = np.unique(keys, return_inverse=True)
+    return found, np.bincount(member, weights=n, minlength=len(found))
+
+
+def count_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(key, n) of the byte sequences in texts; the bit above a key marks held-out texts."""
+    pending: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def passed_on() -> pd.DataFrame:
+        keys, n = added_up(*map(np.concatenate, zip(*pending)))
+        pending.clear()
+        return pd.DataFrame({"key": keys.view(np.int64), "n": n.astype(np.int64)})
 
-def count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(key, n) of the byte sequences in training words, weighted by the words' counts."""
     for batch in batches:
-        keys, owner = contexts(batch["word"].tolist())
-        found, member = np.unique(keys, return_inverse=True)
-        n = np.bincount(member, weights=batch["c"].to_numpy()[owner], minlength=len(found))
-        yield pd.DataFrame({"key": found.view(np.int64), "n": n.astype(np.int64)})
-
-
-def trie_nodes(words: DataFrame) -> pd.DataFrame:
-    """(length, node, n): the frequent byte sequences of every length, from (word, c)."""
-    longest = words.where(F.col("c") > 0).select("word", "c").mapInPandas(count_contexts, "key long, n long").groupBy(
-        "key").agg(F.sum("n").alias("n"))
-    suffixes = [F.struct(F.lit(k).alias("length"), F.col("key").bitwiseAND((1 << 8 * k) - 1).alias("node"))
-                for k in range(1, ORDER + 2)]
-    # near a word's start a key has fewer bytes, and so no longer suffixes
-    counted = stored(
-        longest.select("n", F.explode(F.array(*suffixes)).alias("s")).select("s.length", "s.node", "n")
-        .where(F.col("node") >= F.pow(F.lit(256.0), F.col("length") - 1))
-        .groupBy("length", "node").agg(F.sum("n").alias("n")),
-        "byte-contexts")
-    total = counted.where("length = 1").agg(F.sum("n")).first()[0] or 0
-    return counted.where(F.col("n") * TRIE_NODES >= total).toPandas()
+        lines, owner = lines_of(batch["text"].tolist())
+        held_out = batch["held_out"].to_numpy(dtype=np.uint64)[owner]
+        for first, end in slices([len(line) + 1 for line in lines], CHUNK_BYTES):
+            keys, sizes = sequences(lines[first:end])
+            keys |= np.repeat(held_out[first:end] << np.uint64(SEQUENCE_BITS), sizes)
+            pending.append(np.unique(keys, return_counts=True))
+            if sum(len(k) for k, _ in pending) >= PENDING:
+                yield passed_on()
+    if pending:
+        yield passed_on()
 
 
 class ByteTrie:
-    """Sorted arrays of the nodes of each length, with what a context's escape needs."""
-
-    def __init__(self, nodes: pd.DataFrame):
-        self.levels = []
-        total = float(nodes.loc[nodes["length"] == 1, "n"].sum())
-        for k in range(1, ORDER + 2):
-            level = nodes[nodes["length"] == k].sort_values("node")
-            self.levels.append((level["node"].to_numpy().astype(np.uint64), level["n"].to_numpy().astype(np.float64)))
-        # per context length: sorted contexts and, of each, how often it was followed (n), by how many
-        # kept bytes (kinds), their sum (kept), and their sum after the next shorter context (ruled_out)
+    """The nodes of every length as sorted arrays, with what a context's escape needs.
+
+    Built from the trained sequences of some groups. A node of up to two bytes can
+    have sequences in any group, so ``top`` gives the two-byte nodes of the whole corpus.
+    """
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, top: tuple[np.ndarray, np.ndarray]):
+        self.levels = [added_up(top[0] & np.uint64(0xFF), top[1]), top]
+        for length in range(3, ORDER + 2):
+            self.levels.append(added_up(keys & np.uint64((1 << 8 * length) - 1), n))
+        # per context length: sorted contexts and, of each, how often it was followed (seen), by how many
+        # different bytes (kinds), and how often those follow the next shorter context (ruled_out)
         self.followed = []
-        for k in range(ORDER + 1):
-            nodes_k, n = self.levels[k]
-            parents, member = np.unique(nodes_k >> np.uint64(8), return_inverse=True)
-            kinds, kept = np.bincount(member, minlength=len(parents)), np.bincount(member, weights=n, minlength=len(parents))
+        for k, (nodes, times) in enumerate(self.levels):
+            parents, member = np.unique(nodes >> np.uint64(8), return_inverse=True)
             ruled_out = np.zeros(len(parents))
-            seen = np.full(len(parents), total)
             if k:
-                shorter, shorter_n = self.levels[k - 1]
-                suffix = nodes_k & np.uint64((1 << 8 * k) - 1)
-                ruled_out = np.bincount(member, weights=shorter_n[np.searchsorted(shorter, suffix)], minlength=len(parents))
-                seen = shorter_n[np.searchsorted(shorter, parents)]
-            self.followed.append((parents, seen, kinds, kept, ruled_out))
-        self.alphabet = 256 - len(self.levels[0][0])
+                shorter, shorter_times = self.levels[k - 1]
+                suffix = np.searchsorted(shorter, nodes & np.uint64((1 << 8 * k) - 1))
+                ruled_out = np.bincount(member, weights=shorter_times[suffix], minlength=len(parents))
+            seen = np.bincount(member, weights=times, minlength=len(parents))
+            self.followed.append((parents, seen, np.bincount(member, minlength=len(parents)), ruled_out))
 
     @staticmethod
     def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,91 +134,120 @@ class ByteTrie:
         """log10 probability of every key's last byte after the bytes before it."""
         result = np.zeros(len(keys))
         ruled_out = np.zeros(len(keys))
-        open_keys = np.arange(len(keys))
+        unsolved = np.arange(len(keys))
         for k in range(ORDER, -1, -1):
-            key = keys[open_keys] & np.uint64((1 << 8 * (k + 1)) - 1)
-            long_enough = key >= np.uint64(1 << 8 * k) if k else np.ones(len(key), dtype=bool)
-            parents, seen, kinds, kept, next_out = self.followed[k]
+            key = keys[unsolved] & np.uint64((1 << 8 * (k + 1)) - 1)
+            parents, seen, kinds, next_out = self.followed[k]
             context, known = self.find(parents, key >> np.uint64(8))
-            known &= long_enough
             node, hit = self.find(self.levels[k][0], key)
-            hit &= known
-            at = open_keys[known]
-            context, node, hit = context[known], node[known], hit[known]
-            whole = seen[context] + kinds[context] - ruled_out[at]
-            escape = seen[context] - kept[context] + kinds[context]
-            with np.errstate(divide="ignore"):
-                part = np.where(hit, self.levels[k][1][node], escape) if len(at) else whole
-                result[at] += np.log10(part / whole)
+            at, context = unsolved[known], context[known]
+            part = kinds[context].astype(np.float64)
+            part[hit[known]] = self.levels[k][1][node[hit]]
+            result[at] += np.log10(part / (seen[context] + kinds[context] - ruled_out[at]))
             ruled_out[at] = next_out[context]
-            solved = np.zeros(len(keys), dtype=bool)
-            solved[at[hit]] = True
-            open_keys = open_keys[~solved[open_keys]]
-        result[open_keys] -= np.log10(max(self.alphabet, 1))
+            unsolved = unsolved[~hit]
+        result[unsolved] -= np.log10(max(256 - len(self.levels[0][0]), 1))
         return result
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        keys, owner = contexts(words)
-        distinct, member = np.unique(keys, return_inverse=True)
-        return np.bincount(owner, weights=self.log10_p(distinct)[member], minlength=len(words))
 
+def score_sequences(group: pd.DataFrame, top: tuple[np.ndarray, np.ndarray]) -> pd.DataFrame:
+    """(unit, uses, value): the log10 probability of every sequence of a group."""
+    keys, n = group["key"].to_numpy().view(np.uint64), group["n"].to_numpy().astype(np.float64)
+    trie = ByteTrie(keys[n > 0], n[n > 0], top)
+    return pd.DataFrame({"unit": group["key"], "uses": group["uses"], "value": trie.log10_p(keys)})
 
-def escape_discount(once: int, twice: int) -> float:
-    """What a seen unit gives up for unseen ones, from how many were seen once and twice."""
-    return once / (once + 2 * twice) if once else 0.5
 
+def sequence_scores(docs: DataFrame) -> DataFrame:
+    """(unit, uses, value) of every distinct byte sequence; ``uses`` counts held-out texts too."""
+    held_out = F.shiftright("key", SEQUENCE_BITS) > 0
+    counted = stored(
+        docs.select("text", "held_out").mapInPandas(count_sequences, "key long, n long")
+        .groupBy(F.col("key").bitwiseAND((1 << SEQUENCE_BITS) - 1).alias("key"))
+        .agg(F.sum(F.when(held_out, 0).otherwise(F.col("n"))).alias("n"), F.sum("n").alias("uses")),
+        "byte-sequences")
+    nodes = counted.where("n > 0").groupBy(F.col("key").bitwiseAND(0xFFFF).alias("node")).agg(
+        F.sum("n").alias("n")).orderBy("node").toPandas()
+    top = nodes["node"].to_numpy().astype(np.uint64), nodes["n"].to_numpy().astype(np.float64)
+    nearest = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    return counted.groupBy(F.pmod(F.xxhash64(nearest), F.lit(GROUPS))).applyInPandas(
+        lambda group: score_sequences(group, top), "unit long, uses long, value double")
+
+
+class SlotTable:
+    """Values by 64-bit key. A key whose slot is taken lies in the next, smaller table."""
+
+    EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.tables = []
+        while len(keys):
+            shift = np.uint64(63 - len(keys).bit_length())
+            slot = self.slots(keys, shift)
+            table = np.full(1 << (64 - int(shift)), self.EMPTY)
+            found = np.zeros(len(table))
+            table[slot], found[slot] = keys, values
+            self.tables.append((shift, table, found))
+            left = table[slot] != keys
+            keys, values = keys[left], values[left]
 
-def score_words(batches: Iterator[pd.DataFrame], trie: ByteTrie, totals: Row) -> Iterator[pd.DataFrame]:
-    """(word_hash, c, uses, word_score) of every distinct word; the end mark has hash 0."""
-    spared = escape_discount(totals.once, totals.twice)
+    @staticmethod
+    def slots(keys: np.ndarray, shift: np.uint64) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return (keys * np.uint64(0x9E3779B97F4A7C15)) >> shift
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of every key; NaN where there is none."""
+        result = np.full(len(keys), np.nan)
+        left = np.arange(len(keys))
+        for shift, table, values in self.tables:
+            wanted = keys[left]
+            slot = self.slots(wanted, shift)
+            hit = table[slot] == wanted
+            result[left[hit]] = values[slot[hit]]
+            left = left[~hit]
+        return result
+
+
+def hash_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(unit, uses, value): every distinct word's hash and log10 of its training count plus one."""
     for batch in batches:
-        words = batch["word"].tolist()
-        real = np.array([w != END for w in words], dtype=bool)
-        keys = np.zeros(len(words), dtype=np.uint64)
-        keys[real] = word_hashes([encoded_text(w) for w in words if w != END], TOKEN_BYTES)[0] if real.any() else 0
-        spelt = trie.word_scores(words)
-        if totals.n:
-            # added as logarithms, since the spelling of a long word is less likely than any double
-            with np.errstate(divide="ignore"):
-                seen = np.log(np.maximum(batch["c"].to_numpy() - spared, 0))
-            escaped = np.log(spared * totals.kinds) + spelt * np.log(10)
-            spelt = (np.logaddexp(seen, escaped) - np.log(totals.n)) / np.log(10)
-        yield pd.DataFrame({
-            "word_hash": keys.view(np.int64), "c": batch["c"], "uses": batch["uses"], "word_score": spelt})
-
-
-def score_lines(batches: Iterator[pd.DataFrame], common: dict[str, np.ndarray]) -> Iterator[pd.DataFrame]:
-    """Per line: its hash, the sums over its common words, and the hashes of the others.
-
-    Lines without a word are left out, except for the last one, so every text has a row.
-    """
+        hashes, _ = word_hashes([encoded_text(w) for w in batch["word"]], TOKEN_BYTES)
+        yield pd.DataFrame({"unit": hashes.view(np.int64), "uses": batch["uses"], "value": np.log10(batch["c"] + 1.0)})
+
+
+def score_lines(batches: Iterator[pd.DataFrame], words: SlotTable, spellings: SlotTable) -> Iterator[pd.DataFrame]:
+    """Per line: its hash, the sums over its common words and sequences, and the keys of the others."""
     for batch in batches:
-        texts = [encoded_text(t).split(b"\n") for t in batch["text"]]
-        for first, end in slices([sum(map(len, lines)) + 1 for lines in texts], CHUNK_BYTES):
-            words, n = word_hashes([line for lines in texts[first:end] for line in lines], TOKEN_BYTES)
-            sizes = np.array([len(lines) for lines in texts[first:end]])
-            keep = n > 0
-            keep[np.cumsum(sizes) - 1] = True
-            doc = np.repeat(np.arange(first, end), sizes)[keep]
-            n = n[keep]
-            owner = np.repeat(np.arange(len(n)), n)
+        lines, owner = lines_of(batch["text"].tolist())
+        for first, end in slices([len(line) + 1 for line in lines], CHUNK_BYTES):
+            hashes, n = word_hashes(lines[first:end], TOKEN_BYTES)
             ends = np.cumsum(n)
-            place = np.arange(len(words)) - np.repeat(ends - n, n)
+            place = np.arange(len(hashes)) - np.repeat(ends - n, n)
             with np.errstate(over="ignore"):
-                sums = np.append(np.uint64(0), np.cumsum(mixed(words + mixed(place.astype(np.uint64)))))
+                sums = np.append(np.uint64(0), np.cumsum(mixed(hashes + mixed(place.astype(np.uint64)))))
                 line_hash = sums[ends] - sums[ends - n]
-            at, known = ByteTrie.find(common["word_hash"], words)
+            keys, sizes = sequences(lines[first:end])
+
+            def looked_up(table: SlotTable, units: np.ndarray, counts: np.ndarray):
+                """Sums per line, how many values are above 0, and the units that the table lacks."""
+                found, line = table.find(units), np.repeat(np.arange(len(counts)), counts)
+                rare = np.isnan(found)
+                total = np.bincount(line, weights=np.where(rare, 0.0, found), minlength=len(counts))
+                cuts = np.cumsum(np.bincount(line[rare], minlength=len(counts)))[:-1]
+                above = np.bincount(line[found > 0], minlength=len(counts))
+                return total, above, np.split(units[rare].view(np.int64), cuts)
+
+            log_counts, n_known, rare_words = looked_up(words, hashes, n)
+            spelt, _, rare_sequences = looked_up(spellings, keys, sizes)
+            yield pd.DataFrame({
+                **{c: batch[c].to_numpy()[owner[first:end]] for c in ("doc_id", "held_out", "row")},
+                "line": np.arange(first, end), "line_hash": line_hash.view(np.int64), "n_words": n, "n_known": n_known,
+                "log_counts": log_counts, "spelt": spelt, "rare_words": rare_words, "rare_sequences": rare_sequences})
 
-            def total(values: np.ndarray) -> np.ndarray:
-                return np.bincount(owner[known], weights=values[at[known]], minlength=len(n))
 
-            rare_ends = np.cumsum(np.bincount(owner[~known], minlength=len(n)))
-            yield pd.DataFrame({
-                **{c: batch[c].to_numpy()[doc] for c in ("doc_id", "held_out", "row")},
-                "line": np.arange(len(n)) + (first << 32), "line_hash": line_hash.view(np.int64), "n_words": n,
-                "n_common": total((common["c"] > 0).astype(float)).astype(np.int64),
-                "log_counts": total(np.log10(common["c"] + 1.0)), "common_score": total(common["word_score"]),
-                "rare": np.split(words[~known].view(np.int64), rare_ends[:-1])})
+def escape_discount(once: int, twice: int) -> float:
+    """What a seen unit gives up for unseen ones, from how many were seen once and twice."""
+    return once / (once + 2 * twice) if once else 0.5
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -223,17 +263,24 @@ def unit_totals(counts: DataFrame) -> Row:
     c = F.col("c")
     return counts.agg(
         F.coalesce(F.sum(c), F.lit(0)).alias("n"), F.count_if(c > 0).alias("kinds"), F.count_if(c == 1).alias("once"),
-        F.count_if(c == 2).alias("twice"), F.coalesce(F.sum("uses"), F.lit(0)).alias("uses")).first()
+        F.count_if(c == 2).alias("twice")).first()
+
+
+def common_and_rare(units: DataFrame) -> tuple[SlotTable, DataFrame]:
+    """Splits (unit, uses, value) into a table of the frequent units and the rows of all others."""
+    total = units.agg(F.sum("uses")).first()[0] or 0
+    is_common = F.col("uses") * COMMON >= total
+    table = units.where(is_common).select("unit", "value").toPandas()
+    return SlotTable(table["unit"].to_numpy().view(np.uint64), table["value"].to_numpy()), units.where(~is_common)
 
 
 def line_scores(lines: DataFrame) -> DataFrame:
-    """Each text's sums over its lines, from the sums over each line's words.
+    """Each text's sums over its lines.
 
     A line seen in other training documents is predicted as a whole; a training
     document's own line does not count for itself.
     """
-    worded = lines.where(F.col("n_words") > 0)
-    counts = stored(worded.groupBy("line_hash").agg(
+    counts = stored(lines.groupBy("line_hash").agg(
         F.count_if(~F.col("held_out")).alias("c"), F.count(F.lit(1)).alias("uses")), "line-counts")
     totals = unit_totals(counts)
     spared = escape_discount(totals.once, totals.twice)
@@ -241,13 +288,19 @@ def line_scores(lines: DataFrame) -> DataFrame:
     others = F.coalesce("c", F.lit(0)) - F.when(F.col("held_out"), 0).otherwise(1)
     seen = F.greatest(others - F.lit(spared), F.lit(0.0)) / F.lit(float(max(totals.n, 1)))
     escape = float(spared * totals.kinds / totals.n) if totals.n else 1.0
-    score = F.when(F.col("n_words") == 0, 0.0).when(seen > 0, F.log10(seen + escape * F.pow(F.lit(10.0), "words_score"))).otherwise(
-        F.col("words_score") + float(np.log10(escape)))
+    score = F.when(seen > 0, F.log10(seen + escape * F.pow(F.lit(10.0), "spelt"))).otherwise(
+        F.col("spelt") + float(np.log10(escape)))
     return lines.join(repeated, "line_hash", "left").groupBy("row", "doc_id", "held_out").agg(
-        F.sum(score).alias("line_score"), F.sum("n_words").alias("n_words"), F.sum("n_known").alias("n_known"),
+        F.sum(score).alias("score"), F.sum("n_words").alias("n_words"), F.sum("n_known").alias("n_known"),
         F.sum("log_counts").alias("log_counts"))
 
 
+def rare_sums(lines: DataFrame, column: str, rare: DataFrame, name: str) -> DataFrame:
+    """(row, line, the sum ``name`` and the number above 0, ``name``_n) over each line's rare units."""
+    return lines.select("row", "line", F.explode(column).alias("unit")).join(rare, "unit").groupBy("row", "line").agg(
+        F.sum("value").alias(name), F.count_if(F.col("value") > 0).alias(f"{name}_n"))
+
+
 def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
     """One row per document: (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score).
 
@@ -261,43 +314,34 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
     docs = docs.select("doc_id", "text", (fold_of(F.col("doc_id"), folds) == held_out_fold).alias("held_out"))
     counts = stored(count_words(docs), "word-counts")
     totals = unit_totals(counts)
-    trie = spark.sparkContext.broadcast(ByteTrie(trie_nodes(counts)))
-    scored = stored(
-        counts.mapInPandas(
-            lambda b: score_words(b, trie.value, totals), "word_hash long, c long, uses long, word_score double"),
-        "word-scores")
-    is_common = F.col("uses") * COMMON_WORDS >= totals.uses
-    table = scored.where(is_common).toPandas()
-    table = table.iloc[np.argsort(table["word_hash"].to_numpy().view(np.uint64))]
-    common = spark.sparkContext.broadcast({
-        "word_hash": table["word_hash"].to_numpy().view(np.uint64), "c": table["c"].to_numpy(),
-        "word_score": table["word_score"].to_numpy()})
-    end = scored.where("word_hash = 0").select("c", "word_score").first() or Row(c=0, word_score=0.0)
+    end_count = (counts.where(F.col("word") == END).first() or Row(c=0)).c
+    words, rare_words = common_and_rare(stored(
+        counts.where(F.col("word") != END).mapInPandas(hash_words, "unit long, uses long, value double"), "word-hashes"))
+    spellings, rare_sequences = common_and_rare(stored(sequence_scores(docs), "sequence-scores"))
+    common = spark.sparkContext.broadcast((words, spellings))
+    # ids travel as text, since pandas holds whole numbers with gaps as doubles
     lines = stored(
-        docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-            lambda b: score_lines(b, common.value),
-            "doc_id long, held_out boolean, row long, line long, line_hash long, n_words long, n_common long,"
-            " log_counts double, common_score double, rare array<long>"),
+        docs.withColumns({"row": F.monotonically_increasing_id(), "doc_id": F.col("doc_id").cast("string")}).mapInPandas(
+            lambda b: score_lines(b, *common.value),
+            "doc_id string, held_out boolean, row long, line long, line_hash long, n_words long, n_known long,"
+            " log_counts double, spelt double, rare_words array<long>, rare_sequences array<long>"),
         "line-words")
-    rare = (
-        lines.select("row", "line", F.explode("rare").alias("word_hash"))
-        .join(scored.where(~is_common), "word_hash").groupBy("row", "line")
-        .agg(F.count_if(F.col("c") > 0).alias("n_rare"), F.sum(F.log10(F.col("c") + 1.0)).alias("rare_counts"),
-             F.sum("word_score").alias("rare_score"))
-    )
     zero = F.lit(0.0)
-    full = stored(lines.join(rare, ["row", "line"], "left").select(
-        "doc_id", "held_out", "row", "line_hash", "n_words",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (F.col("log_counts") + F.coalesce("rare_counts", zero)).alias("log_counts"),
-        (F.col("common_score") + F.coalesce("rare_score", zero)).alias("words_score")), "scored-lines")
+    full = stored(
+        lines.join(rare_sums(lines, "rare_words", rare_words, "more_counts"), ["row", "line"], "left")
+        .join(rare_sums(lines, "rare_sequences", rare_sequences, "more_spelt"), ["row", "line"], "left").select(
+            "doc_id", "held_out", "row", "line_hash", "n_words",
+            (F.col("n_known") + F.coalesce("more_counts_n", F.lit(0))).alias("n_known"),
+            (F.col("log_counts") + F.coalesce("more_counts", zero)).alias("log_counts"),
+            (F.col("spelt") + F.coalesce("more_spelt", zero)).alias("spelt")),
+        "scored-lines")
     tokens = F.col("n_words") + 1
     return line_scores(full).select(
-        "doc_id", "held_out", tokens.alias("n_tokens"), (F.col("n_known") + int(end.c > 0)).alias("n_known"),
-        F.lit(totals.n).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + float(np.log10(end.c + 1))
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "held_out", tokens.alias("n_tokens"),
+        (F.col("n_known") + int(end_count > 0)).alias("n_known"), F.lit(totals.n).cast("long").alias("train_tokens"),
+        (F.col("log_counts") + float(np.log10(end_count + 1))
          - tokens * float(np.log10(totals.n + totals.kinds + 1))).alias("base_score"),
-        (F.col("line_score") + float(end.word_score)).alias("score"),
+        "score",
     )
 
 
