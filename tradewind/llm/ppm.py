@@ -31,7 +31,7 @@ from tradewind.llm.text import ascii_lower, fold_of, read_documents, stored, wor
 # Bytes of context. A sequence has one byte more, which must leave a bit of a 64-bit key free.
 ORDER = 5
 SEQUENCE_BITS = 8 * (ORDER + 1)
-COMMON = 1 << 22
+COMMON = 1 << 23
 # Counts that a task holds before it passes them on.
 PENDING = 1 << 21
 GROUPS = 256
