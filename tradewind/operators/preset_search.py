@@ -51,6 +51,15 @@ def _signal(row: Column, setting: Column, n: int) -> Column:
     return F.when(entry, ENTRY).when(F.get(row["down"], sma) & F.get(row["below"], breakout), EXIT).otherwise(0)
 
 
+def setting_names(presets: list[Preset]) -> list[Column]:
+    """The presets that a setting takes its moving averages, channel and stochastic from."""
+    n = len(presets)
+    names = F.array(*[F.lit(p.preset) for p in presets])
+    places = {"sma_preset": F.floor(F.col("setting") / (n * n)), "breakout_preset": F.floor(F.col("setting") / n) % n,
+              "sto_preset": F.col("setting") % n}
+    return [F.get(names, place.cast("int")).alias(name) for name, place in places.items()]
+
+
 def signal_changes(bars: DataFrame, presets: list[Preset], window: int = SLICE) -> DataFrame:
     """(quote, setting, _pos, signal, cents, c0, c1): a symbol's evaluated bars at which a setting's signal changes.
 
@@ -97,9 +106,4 @@ def search_presets(bars: DataFrame, presets: list[Preset]) -> DataFrame:
     means = returns.where(F.col("strategy").isNotNull() & F.col("hold").isNotNull()).groupBy("setting").agg(
         F.count(F.lit(1)).alias("n_quotes"), F.avg("strategy").alias("mean_strategy_pct"), F.avg("hold").alias("mean_hold_pct"),
         F.avg((F.col("strategy") > F.col("hold")).cast("double")).alias("beat_share"))
-    names = F.array(*[F.lit(p.preset) for p in presets])
-    places = {"sma_preset": F.floor(F.col("setting") / (n * n)), "breakout_preset": F.floor(F.col("setting") / n) % n,
-              "sto_preset": F.col("setting") % n}
-    return means.select(
-        *[F.get(names, place.cast("int")).alias(name) for name, place in places.items()],
-        "n_quotes", "mean_strategy_pct", "mean_hold_pct", "beat_share")
+    return means.select(*setting_names(presets), "n_quotes", "mean_strategy_pct", "mean_hold_pct", "beat_share")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tradewind.operators import backtest as BT
 from tradewind.operators import screening as S
 from tradewind.operators.bars import clean_bars
+from tradewind.operators.forward_test import forward_test
 from tradewind.operators.indicators import load_presets
 from tradewind.operators.preset_search import search_presets
 from tradewind.session import cut_lineage
@@ -83,6 +84,11 @@ def preset_search(spark: SparkSession, folder: str) -> DataFrame:
     return search_presets(*_inputs(spark, folder))
 
 
+def preset_forward_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether settings chosen by a year's prices hold up in the quarter after it."""
+    return forward_test(*_inputs(spark, folder))
+
+
 def price_file_report(spark: SparkSession, path: str, presets: DataFrame) -> DataFrame:
     """Screens and backtests a folder of downloaded price files, one ``<symbol>.BK.csv`` each.
 
