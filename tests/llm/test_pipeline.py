@@ -31,3 +31,28 @@ def test_only_the_judged_row_goes(spark, data_root):
     left = corpus_pipeline.keep_one_of_each(spark, good, folder)
     assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == sorted(
         [(1, clean[0]), (0, clean[1]), (0, clean[2]), (7, clean[3]), (7, clean[4])])
+
+
+def test_every_stage_takes_odd_rows_and_empty_tables(spark, data_root):
+    """The texts are made up; the extra columns have names that a stage might use for itself."""
+    folder, rng = os.path.join(data_root, "sf0.001"), random.Random(4)
+    clean = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(6)]
+    rows = [(1, clean[0], "a"), (2, clean[1], None), (None, clean[2], ""), (3, None, "a"), (None, None, None), (4, "", "b"),
+            (4, "", "b"), (5, " \n ", "b"), (6, clean[3], "b"), (6, clean[3], "b"), (7, clean[4] * 200, "b")]
+    extra = ["key", "document", "times", "_copy", "_row", "_times", "_id", "_rejected", "keep", "kept"]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"{name} int" for name in extra)
+    docs = spark.createDataFrame([(*row, *range(len(extra))) for row in rows], schema)
+    texts = {}
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), folder).count() == 0, name
+        found = stage(spark, docs, folder)
+        if name == "token_files":
+            assert found.count() == len(rows)
+            continue
+        assert found.columns == docs.columns, name
+        kept = found.collect()
+        assert all(tuple(r)[3:] == tuple(range(len(extra))) for r in kept), name
+        texts[name] = [r["text"] for r in kept]
+    assert set(clean[:4]) <= set(texts["quality_rules"]) and not {None, "", " \n "} & set(texts["quality_rules"])
+    assert sorted(t for t in texts["near_duplicates"] if t in clean) == sorted(clean[:4])
+    assert len(texts["decontamination"]) == len(rows)
