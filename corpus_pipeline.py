@@ -28,46 +28,62 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", _row_key())
 
 
-def _without(docs: DataFrame, rejected: DataFrame, key: Column | None = None) -> DataFrame:
-    """``docs`` less the rejected keys; their list is stored, so Spark broadcasts it only when it is small."""
-    keys = stored(rejected.select(F.col("doc_id").alias("_rejected")).distinct(), "rejected")
-    return docs.join(keys, (_row_key() if key is None else key) == F.col("_rejected"), "left_anti")
+def _packed(docs: DataFrame) -> DataFrame:
+    """(key, document): whole rows as one value, so no helper column can clash with theirs."""
+    return docs.select(_row_key().alias("key"), F.struct("*").alias("document"))
+
+
+def _without(packed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents less the rejected keys; their list is stored, so Spark broadcasts it only when it is small."""
+    keys = stored(rejected.select(F.col("doc_id").alias("key")).distinct(), "rejected")
+    return packed.join(keys, "key", "left_anti").select("document.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops short, repetitive and boilerplate documents."""
-    return _without(docs, quality_rules(_keyed(docs)).where(~F.col("kept")))
+    """Drops short, repetitive and boilerplate documents.
+
+    A null or empty text is too short and goes. A missing id or source changes nothing.
+    """
+    return _without(_packed(docs), quality_rules(_keyed(docs)).where(~F.col("kept")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the first document of every group of near duplicates, and one row of repeated rows.
 
-    The rows are numbered in the order of their ids, those without one last.
+    The rows are numbered in the order of their ids, those without one last. Texts
+    without a word have no near duplicates; of those with equal ids and texts one stays.
     """
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), _row_key())
-    rows = stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    numbers = rows.select("_row", F.xxhash64("doc_id", "text").alias("_key"))
-    firsts = numbers.groupBy("_key").agg(F.min("_row").alias("_first"), F.max("_row").alias("_last")).where("_first < _last")
-    repeats = numbers.join(firsts, "_key").where("_row > _first").select(F.col("_row").alias("doc_id"))
-    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    rejected = classes.where(~F.col("keep")).select("doc_id").union(repeats)
-    return _without(rows, rejected, F.col("_row")).select(*docs.columns)
+    ordered = _packed(docs).orderBy(F.col("document.doc_id").asc_nulls_last(), "key")
+    rows = stored(ordered.select(F.monotonically_increasing_id().alias("key"), "document"), "numbered-rows")
+    numbers = rows.select("key", F.xxhash64("document.doc_id", "document.text").alias("content"))
+    firsts = numbers.groupBy("content").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
+    repeats = numbers.join(firsts, "content").where("key > first").select(F.col("key").alias("doc_id"))
+    classes = near_duplicates(rows.select(F.col("key").alias("doc_id"), "document.text"))
+    return _without(rows, classes.where(~F.col("keep")).select("doc_id").union(repeats))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    return _without(docs, decontaminate(_keyed(docs), read_documents(spark, folder, "benchmark")).where("contaminated"))
+    """Drops documents that hold a passage of the benchmark. Null and empty texts hold none and stay."""
+    items = read_documents(spark, folder, "benchmark")
+    return _without(_packed(docs), decontaminate(_keyed(docs), items).where("contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeats or drops documents so that each source gets its share of the words."""
-    times = mix_sources(_keyed(docs)).where("times > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("times").alias("_times"))
-    taken = docs.join(stored(times, "times"), _row_key() == F.col("_id"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select(*docs.columns)
+    """Repeats or drops documents so that each source gets its share of the words.
+
+    Documents without a source are a source of their own. Texts without a word add
+    nothing to a share; the mix may take or leave them.
+    """
+    times = mix_sources(_keyed(docs)).where("times > 0").groupBy(F.col("doc_id").alias("key")).agg(F.max("times").alias("times"))
+    taken = _packed(docs).join(stored(times, "times"), "key")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Writes the corpus as token files and returns where each document lies in them."""
+    """Writes the corpus as token files and returns where each document lies in them.
+
+    A null or empty text is its end mark alone.
+    """
     return tokenized(docs)
 
 
