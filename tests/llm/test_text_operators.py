@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tradewind.llm import ppm
@@ -18,7 +19,7 @@ from tradewind.llm.personal_data import find_personal_data
 from tradewind.llm.ppm import ORDER, ByteTrie, added_up, score_documents, sequences
 from tradewind.llm.quality_rules import quality_rules
 from tradewind.llm.similarity_join import near_duplicates
-from tradewind.llm.token_files import TOKENIZER_FILE, compress, decode_slice, expand, tokenized
+from tradewind.llm.token_files import TOKENIZER_FILE, Encoder, compress, decode_slice, expand, tokenized
 from tradewind.llm.toxicity import score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, row long, kept string, size int"
@@ -177,6 +178,25 @@ def test_token_files_read_back_every_id(docs, texts):
         start += len(ids)
 
 
+def test_encoder_agrees_with_the_tokenizer_and_learns_a_word_once():
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    assert [ids.tolist() for ids in encoder.encode(pa.array(["\t"]))] == [encoder.whole("\t").tolist()]
+    rng = random.Random(9)
+    words = ["alpha", "Beta", "größe", "слово", "x1"]
+    marks = ["", ".", ",", ";", "!", "?"]
+    plain = ["".join(" " + w + m + "\n" + w for w in words for m in marks)]
+    encoder.encode(pa.array(plain))
+    known = len(encoder.forms)
+    mixed = ["".join(f" {rng.choice(words)}{rng.choice(marks)}\n{rng.choice(words)}" for _ in range(300))]
+    encoder.encode(pa.array(mixed))
+    assert len(encoder.forms) == known
+    # made-up texts of pieces that are hard to cut apart
+    pieces = [*words, *marks, *" \n\t\r\0_'\")9-…", "  ", "\n\n", "\u00a0", "\u2028", "'s", "<|endoftext|>", "é", "中", "\u0301", "😀", " the"]
+    odd = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(5000)]
+    for text, ids in zip([None, *odd], encoder.encode(pa.array([None, *odd]))):
+        assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 def test_pair_grammar_round_trip():
     rng = np.random.default_rng(2)
     ids = np.concatenate([np.zeros(500, dtype=np.int32), rng.integers(0, 9, 20_000).astype(np.int32), np.tile([5, 6, 7], 3000)])

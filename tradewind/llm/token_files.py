@@ -11,7 +11,7 @@ The table is plain Parquet with one row per block:
 
 - ``part``, ``block``: the file order, which is the order of document ids
 - ``doc_ids``, ``lengths``: the block's documents and their numbers of ids
-- ``symbols``: the compressed ids; symbols from ``FIRST_RULE`` on are rules
+- ``symbols``: the compressed ids, packed; symbols from ``FIRST_RULE`` on are rules
 - ``left``, ``right``, ``expansion``: the pair and the expanded length of each rule
 """
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -31,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind.llm.text import read_documents
+from tradewind.llm.text import read_documents, stored
 from tradewind.session import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -43,28 +44,36 @@ ROUNDS = 6
 RULES_PER_ROUND = 512
 # A pair must occur this often to be worth a rule.
 MIN_PAIR_COUNT = 32
-# Marks that may close a word.
-MARKS = ".,;:!?"
-# Number of the forms that are not looked up.
-UNEVEN = -1
+# Put into texts where they are cut.
+CUT = "\0"
+# A mark right after a letter or digit starts a piece of its own.
+CLOSING_MARK = r"([\pL\pN])([.,;:!?])"
+# Of several line ends before a letter the last is a piece of its own.
+LINE_START = r"([\r\n]*)([\r\n])(\pL)"
+# White space within a line other than a space, in any script.
+BLANK = r"[\t\v\f\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# The text around such a form must be encoded whole: longer white space, or a special token.
+UNEVEN_FORM = rf"^ ?{BLANK}|^ [\r\n]|(?: |{BLANK})$|<\|"
+# Letters are never split before merging, with or without a space before them.
+WORD = r"^ ?\pL+$"
+# Number of the forms that are not looked up; it stands for no ids.
+UNEVEN = 0
 # Distinct word forms remembered by a task before it starts over.
 CACHE_FORMS = 1_000_000
 TEXTS_AT_ONCE = 2000
+# New forms encoded as one text.
+FORMS_AT_ONCE = 200
 # How byte-level vocabularies write bytes: printable ones as they are, the others from U+0100 on.
 _UNPRINTABLE = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
-BYTE_MARKS = {b: chr(256 + i) for i, b in enumerate(_UNPRINTABLE)}
+BYTE_MARKS = "".join(chr(256 + _UNPRINTABLE.index(b)) if b in _UNPRINTABLE else chr(b) for b in range(256))
 BLOCK_SCHEMA = (
-    "part int, block int, doc_ids array<long>, lengths array<int>, symbols array<int>,"
+    "part int, block int, doc_ids array<long>, lengths array<int>, symbols binary,"
     " left array<int>, right array<int>, expansion array<int>"
 )
 ARROW_SCHEMA = pa.schema(
-    [("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64()))]
-    + [(name, pa.list_(pa.int32())) for name in ("lengths", "symbols", "left", "right", "expansion")])
-
-
-def is_uneven(form: str) -> bool:
-    """Whether the text around a form must be encoded whole: white space after a space, or a special token."""
-    return not form or form[0].isspace() or "<|" in form
+    [("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+     ("lengths", pa.list_(pa.int32())), ("symbols", pa.binary())]
+    + [(name, pa.list_(pa.int32())) for name in ("left", "right", "expansion")])
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -73,89 +82,95 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def strings(forms: pa.Array) -> list[str]:
+    return forms.to_numpy(zero_copy_only=False).tolist()
+
+
+def joined(forms: list[str], mark: str = "") -> list[str]:
+    """The forms one after the other, as texts of ``FORMS_AT_ONCE``."""
+    return [mark.join(forms[i:i + FORMS_AT_ONCE]) for i in range(0, len(forms), FORMS_AT_ONCE)]
+
+
+def spelling(words: str) -> str:
+    """Words as the vocabulary writes their bytes, with a plain space where they are cut."""
+    return charmap_decode(words.encode("utf-8"), "strict", BYTE_MARKS)[0].replace(BYTE_MARKS[0], " ")
+
+
 class Encoder:
     """Encodes texts with a byte-level vocabulary, each distinct word form only once.
 
-    The vocabulary never joins ids across a space that starts a word, so a text is
-    cut there and the ids of known forms are looked up. New forms are encoded
-    together as one text; the ids that start with a space tell them apart.
+    The vocabulary never joins ids across a space that starts a word, either side of
+    line ends, or the start of marks that close a word. A text is cut there and the ids
+    of known forms are looked up. New forms are encoded many at a time as one text; the
+    number of bytes behind each id tells them apart.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        # Spark already runs a task on every core
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        size = self.tokenizer.get_vocab_size()
-        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        # for words of letters a cut at each plain space will do
+        self.speller = Tokenizer(self.tokenizer.model)
+        self.speller.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.widths[list(vocabulary.values())] = list(map(len, vocabulary))
         self.forget()
 
     def forget(self) -> None:
         self.forms: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.int32)
-        self.starts = np.zeros(0, dtype=np.int64)
-        self.lengths = np.zeros(0, dtype=np.int64)
+        self.starts = np.zeros(1, dtype=np.int64)
+        self.lengths = np.zeros(1, dtype=np.int64)
 
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int32)
 
-    def letters(self, word: str) -> list[int]:
-        """The ids of a word of letters after a space, which the vocabulary never splits before merging."""
-        if not word.isascii():
-            word = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(BYTE_MARKS)
-        return [token.id for token in self.tokenizer.model.tokenize("Ġ" + word)]
-
-    def learn(self, words: list[str]) -> None:
-        """Adds new forms. Closing marks have ids of their own, so a word is encoded once for all that follow it."""
-        if not words:
-            return
-        stems = [stem if (stem := word.rstrip(MARKS))[-1:].isalnum() else word for word in words]
-        distinct = dict.fromkeys(stems)
-        letters, others = [s for s in distinct if s.isalpha()], [s for s in distinct if not s.isalpha()]
-        distinct = letters + others
-        spelt = [self.letters(word) for word in letters]
-        lengths = np.fromiter(map(len, spelt), dtype=np.int64, count=len(spelt))
-        rest = [self.whole(" " + " ".join(others[i:i + 200])) for i in range(0, len(others), 200)]
-        rest = np.concatenate([np.zeros(0, dtype=np.int32), *rest])
-        ids = np.concatenate([np.fromiter(chain.from_iterable(spelt), dtype=np.int32), rest])
-        starts = np.concatenate([np.cumsum(lengths) - lengths, lengths.sum() + np.flatnonzero(self.opens[rest])])
-        tails = [word[len(stem):] for word, stem in zip(words, stems)]
-        closing = {tail: self.whole(tail) for tail in set(tails)}
-        tail_starts = dict(zip(closing, (len(ids) + np.cumsum([0, *map(len, closing.values())])).tolist()))
-        place = dict(zip(distinct, range(len(distinct))))
-        stem_at = np.fromiter(map(place.__getitem__, stems), dtype=np.int64, count=len(words))
-        tail_at = np.fromiter(map(tail_starts.__getitem__, tails), dtype=np.int64, count=len(words))
-        tail_lengths = np.fromiter((len(closing[tail]) for tail in tails), dtype=np.int64, count=len(words))
-        stem_lengths = np.diff(starts, append=len(ids))[stem_at]
-        parts = gather(np.stack([starts[stem_at], tail_at], axis=1).ravel(), np.stack([stem_lengths, tail_lengths], axis=1).ravel())
-        lengths = stem_lengths + tail_lengths
-        self.forms.update(zip(words, range(len(self.starts), len(self.starts) + len(words))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.concatenate([ids, *closing.values()])[parts]])
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def learn(self, forms: pa.Array) -> None:
+        """Adds new forms."""
+        uneven = pc.match_substring_regex(forms, UNEVEN_FORM)
+        self.forms.update(dict.fromkeys(strings(forms.filter(uneven)), UNEVEN))
+        forms = forms.filter(pc.invert(uneven))
+        is_word = pc.match_substring_regex(forms, WORD)
+        # a space starts a piece whatever comes before it
+        is_apart = pc.and_not(pc.starts_with(forms, " "), is_word)
+        groups = [forms.filter(m) for m in (is_word, is_apart, pc.invert(pc.or_(is_word, is_apart)))]
+        words, apart, single = map(strings, groups)
+        encoded = self.speller.encode_batch_fast(list(map(spelling, joined(words, CUT))), add_special_tokens=False)
+        encoded += self.tokenizer.encode_batch_fast(joined(apart) + single, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), dtype=np.int32)
+        sizes = np.concatenate([pc.binary_length(group).to_numpy() for group in groups])
+        ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum(sizes), side="right")
+        starts = np.concatenate([[0], ends[:-1]])[:len(ends)]
+        self.forms.update(zip(chain(words, apart, single), range(len(self.starts), len(self.starts) + len(ends))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + starts])
+        self.lengths = np.concatenate([self.lengths, ends - starts])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, without an end id; null counts as empty."""
         if len(self.forms) > CACHE_FORMS:
             self.forget()
         texts = texts.cast(pa.large_string()).fill_null("")
-        cut = pc.split_pattern(texts, " ")
-        words = cut.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [form for form in distinct if form not in self.forms]
-        self.forms.update((form, UNEVEN) for form in new if is_uneven(form))
-        self.learn([form for form in new if form not in self.forms])
+        # a text that holds the cutting mark itself counts as uneven
+        cut = pc.replace_substring(pc.if_else(pc.match_substring(texts, CUT), " ", texts), " ", CUT + " ")
+        cut = pc.replace_substring_regex(cut, LINE_START, CUT.join(["", r"\1", r"\2", r"\3"]))
+        cut = pc.split_pattern(pc.replace_substring_regex(cut, CLOSING_MARK, r"\1" + CUT + r"\2"), CUT)
+        forms = cut.flatten().dictionary_encode()
+        distinct = strings(forms.dictionary)
+        known = np.fromiter(map(self.forms.__contains__, distinct), dtype=bool, count=len(distinct))
+        self.learn(forms.dictionary.filter(pa.array(~known)))
         numbers = np.fromiter(map(self.forms.__getitem__, distinct), dtype=np.int64, count=len(distinct))
-        numbers = numbers[words.indices.to_numpy()]
-        ends = np.cumsum(pc.list_value_length(cut).to_numpy())
-        for i, end in enumerate(ends.tolist()):
-            first = int(ends[i - 1]) if i else 0
-            at = numbers[first + 1:end]
-            if (at == UNEVEN).any():
-                yield self.whole(texts[i].as_py())
-            else:
-                # no space opens the first word
-                yield np.concatenate([
-                    self.whole(distinct[words.indices[first].as_py()]), self.ids[gather(self.starts[at], self.lengths[at])]])
+        numbers = numbers[forms.indices.to_numpy()]
+        lengths = self.lengths[numbers]
+        ids = self.ids[gather(self.starts[numbers], lengths)]
+        firsts = cut.offsets.to_numpy()[:-1] - cut.offsets[0].as_py()
+        found = np.split(ids, np.cumsum(np.add.reduceat(lengths, firsts))[:-1])
+        for i in np.flatnonzero(np.logical_or.reduceat(numbers == UNEVEN, firsts)).tolist():
+            found[i] = self.whole(texts[i].as_py())
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -165,25 +180,25 @@ def encoder(path: str) -> Encoder:
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, left, right, expansion) of a block's ids."""
-    symbols = ids.astype(np.int64)
+    symbols = ids.astype(np.int32)
     rules, expansion = [], []
     buckets = 1 << 18
     for _ in range(ROUNDS):
         if len(symbols) < 2 * MIN_PAIR_COUNT:
             break
-        pairs = (symbols[:-1] << 32) | symbols[1:]
-        slots = (symbols[:-1] * 1000003 + symbols[1:]) & (buckets - 1)
+        # products may overflow, since only their low bits count
+        slots = ((symbols[:-1] * np.int32(1000003) + symbols[1:]) & np.int32(buckets - 1)).astype(np.int64)
         heavy = np.bincount(slots, minlength=buckets)
         fullest = np.sort(np.argpartition(heavy, -RULES_PER_ROUND)[-RULES_PER_ROUND:])
-        number = np.full(buckets, -1, dtype=np.int32)
-        number[fullest] = np.arange(len(fullest))
-        bucket = number[slots]
-        places = np.flatnonzero(bucket >= 0)
-        bucket = bucket[places]
+        full = np.zeros(buckets, dtype=bool)
+        full[fullest] = True
+        places = np.flatnonzero(full[slots])
+        bucket = (np.cumsum(full) - 1)[slots[places]]
+        pairs = (symbols[places].astype(np.int64) << 32) | symbols[places + 1]
         # each of the fullest buckets stands for one pair, the first that fell into it, counted exactly
         chosen = np.zeros(len(fullest), dtype=np.int64)
-        chosen[bucket[::-1]] = pairs[places[::-1]]
-        same = chosen[bucket] == pairs[places]
+        chosen[bucket[::-1]] = pairs[::-1]
+        same = chosen[bucket] == pairs
         places, bucket = places[same], bucket[same]
         frequent = np.bincount(bucket, minlength=len(fullest)) >= MIN_PAIR_COUNT
         if not frequent.any():
@@ -231,8 +246,17 @@ def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, expansion:
     return source[gather(starts, lengths)]
 
 
+def pack(symbols: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on, which compress better than whole numbers."""
+    return symbols.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def decode_slice(block: dict, start: int, end: int) -> np.ndarray:
-    """Ids ``start`` to ``end`` of a block, expanding only the symbols that cover them."""
+    """Ids ``start`` to ``end`` of a block with unpacked symbols, expanding only those that cover them."""
     symbols, left, right, expansion = (np.asarray(block[c], dtype=np.int32) for c in ("symbols", "left", "right", "expansion"))
     lengths = np.ones(len(symbols), dtype=np.int64)
     ruled = symbols >= FIRST_RULE
@@ -251,7 +275,7 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], tokenizer_path: str) -> Ite
 
     def packed() -> pa.RecordBatch:
         symbols, left, right, expansion = compress(np.concatenate(held))
-        columns = [part, block, doc_ids, [len(h) for h in held], symbols, left, right, expansion]
+        columns = [part, block, doc_ids, [len(h) for h in held], pack(symbols), left, right, expansion]
         return pa.record_batch([pa.array([c], type=field.type) for c, field in zip(columns, ARROW_SCHEMA)], schema=ARROW_SCHEMA)
 
     size = 0
@@ -279,14 +303,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
     ordered = docs.select("doc_id", "text").repartitionByRange(F.col("doc_id").asc_nulls_first())
     ordered.sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text").mapInArrow(
         lambda batches: encode_blocks(batches, tokenizer_path), BLOCK_SCHEMA
-    ).write.mode("errorifexists").parquet(path)
+    ).write.mode("errorifexists").option("compression", "zstd").parquet(path)
 
 
 def document_checks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Decodes blocks into (doc_id, start, n_tokens, ids_crc32); ``base`` is the ids before the block."""
     for batch in batches:
         for row in batch.itertuples(index=False):
-            ids = expand(*(np.asarray(a, dtype=np.int32) for a in (row.symbols, row.left, row.right, row.expansion)))
+            ids = expand(unpack(row.symbols), *(np.asarray(a, dtype=np.int32) for a in (row.left, row.right, row.expansion)))
             lengths = np.asarray(row.lengths, dtype=np.int64)
             ends = np.cumsum(lengths)
             data = memoryview(ids.astype("<u4").tobytes())
@@ -310,7 +334,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     bases = totals.join(
         parts.select("part", F.coalesce(F.sum("part_total").over(earlier_parts), F.lit(0)).alias("_before")), "part"
     ).select("part", "block", (F.col("_before") + F.coalesce(F.sum("total").over(earlier_blocks), F.lit(0))).alias("base"))
-    return blocks.join(bases, ["part", "block"]).mapInPandas(
+    # stored, so Spark broadcasts them while they are few and leaves the blocks where they are
+    return blocks.join(stored(bases, "block-bases"), ["part", "block"]).mapInPandas(
         document_checks, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
