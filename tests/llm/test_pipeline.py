@@ -5,6 +5,7 @@ import random
 
 import corpus_pipeline
 from tradewind.llm.text import read_documents
+from tradewind.session import ensure_checkpoint_dir
 
 
 def test_stages_pass_documents_on(spark, data_root):
@@ -56,3 +57,30 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, data_root):
     assert set(clean[:4]) <= set(texts["quality_rules"]) and not {None, "", " \n "} & set(texts["quality_rules"])
     assert sorted(t for t in texts["near_duplicates"] if t in clean) == sorted(clean[:4])
     assert len(texts["decontamination"]) == len(rows)
+
+
+def test_stages_leave_no_texts_on_disk(spark, data_root):
+    """Of its intermediate tables a stage leaves one list of keys. The texts are made up for the test."""
+    folder, rng = os.path.join(data_root, "sf0.001"), random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(400)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, f"s{i % 2}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    scratch = ensure_checkpoint_dir(spark)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before = set(os.listdir(scratch))
+        assert stage(spark, docs, folder).count() > 0, name
+        left = set(os.listdir(scratch)) - before
+        assert len(left) == 1, (name, left)
+        files = [os.path.join(scratch, *left, f) for f in os.listdir(os.path.join(scratch, *left))]
+        assert sum(map(os.path.getsize, files)) < sum(map(len, texts)) / 20, name
+
+
+def test_first_of_each_group_stays(spark, data_root):
+    """Copies, near copies and repeated rows in any order; the texts are made up for the test."""
+    folder, rng = os.path.join(data_root, "sf0.001"), random.Random(8)
+    a, b, c = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(100)) for _ in range(3))
+    rows = [(9, a, "s"), (4, a + " more", "s"), (None, a, "s"), (4, a + " more", "t"), (4, a + " more", "s"), (3, b, "s"),
+            (3, b, "s"), (None, c, None), (None, c, None), (5, None, "s"), (5, None, "t"), (5, "", "s"), (6, "", "s"), (6, "", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    left = corpus_pipeline.keep_one_of_each(spark, docs, folder).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in left), key=str) == sorted(
+        [(4, a + " more"), (3, b), (None, c), (5, None), (5, ""), (6, "")], key=str)

@@ -119,7 +119,6 @@ def verify_block(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
 
 def verify(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    group = group.drop_duplicates(["block", "text_class"])
     return pd.concat([verify_block(block, threshold) for _, block in group.groupby("block", sort=False)])
 
 
@@ -175,8 +174,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     )
     verified = stored(
         # always merged by id, so that the plan is the same at every size
-        docs.select("doc_id", "text").join(paired.hint("merge"), "doc_id").groupBy("bin").applyInPandas(
-            lambda g: verify(g, threshold), "text_class long, label long, links long"),
+        # and repeated rows are dropped where they meet, before they reach a group
+        docs.select("doc_id", "text").join(paired.hint("merge"), "doc_id").dropDuplicates(["doc_id", "text_class", "block"])
+        .groupBy("bin").applyInPandas(lambda g: verify(g, threshold), "text_class long, label long, links long"),
         "links")
     joined = connected_components(verified.select(F.col("text_class").alias("a"), F.col("label").alias("b")))
     links = verified.groupBy("text_class").agg(F.sum("links").alias("links"))
