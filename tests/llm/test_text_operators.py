@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -274,6 +275,27 @@ def test_rare_units_are_scored_like_common_ones(docs, monkeypatch):
         assert tuple(joined[i])[5:] == pytest.approx(tuple(row)[5:])
 
 
+def test_a_task_passes_each_counted_unit_on_once(monkeypatch):
+    monkeypatch.setattr(ppm, "PENDING", 600)
+    monkeypatch.setattr(ppm, "CHUNK_BYTES", 50)
+    rng = random.Random(4)
+    batches = [pd.DataFrame({"text": [prose(rng, 30, ["ka", "lo"]) for _ in range(4)], "held_out": [False, True, False, i > 9]})
+               for i in range(12)]
+    counted = pd.concat(ppm.count_units(iter(batches)))
+    assert counted["unit"].is_unique
+    words, spelt = {}, {}
+    for text, held_out in pd.concat(batches).itertuples(index=False):
+        padded = b"\n" * ORDER + text.encode() + b"\n"
+        keys = [padded[i:i + ORDER + 1] for i in range(len(text) + 1)] + [b"\n" * (ORDER + 1)]
+        for found, units in ((words, text.split()), (spelt, [int.from_bytes(key, "big") for key in keys])):
+            for unit in units:
+                c, uses = found.get(unit, (0, 0))
+                found[unit] = c + (not held_out), uses + 1
+    rows = {unit: (c, uses) for unit, c, uses in counted.itertuples(index=False)}
+    assert {unit: n for unit, n in rows.items() if unit >= 0} == spelt
+    assert sorted(n for unit, n in rows.items() if unit < 0) == sorted(words.values())
+
+
 def test_contexts_across_words_predict_better_than_single_words(spark):
     """The phrases are made up; every line is new, but a word's neighbour tells which word follows."""
     rng = random.Random(3)
